@@ -6,6 +6,8 @@ other batches are never curated or quarantined; the line-level reports cover eve
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -274,3 +276,115 @@ def check_event_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         ForeignKey("batch_registered", ("batch_id",), batches, ("batch_id",)),
     ])
     return event_checks.unionByName(registered)
+
+
+def rebuild_event_partitions(spark: SparkSession, tables_dir: str, curated_path: str,
+                             dates: list[str]) -> DataFrame:
+    """Recompute the curated events of the UTC dates in ``dates`` from all committed lines and
+    replace exactly those ``event_date`` partitions of the table at ``curated_path``.
+
+    Partitions outside ``dates`` are left as they are, even when stale.  Dates that now have no
+    events end empty.  Returns the table read back.
+    """
+    ensure_utc(spark)
+    wanted = [F.to_date(F.lit(d)) for d in dates]
+    fresh = curated_events(spark, tables_dir).where(F.col("event_date").isin(*wanted))
+    table = f"__rebuild_{uuid.uuid4().hex[:12]}"
+    spark.catalog.createTable(table, path=curated_path, source="parquet")
+    try:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        target_cols = [c for c in spark.table(table).columns]
+        fresh.createOrReplaceTempView(f"{table}_fresh")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        cols = ", ".join(f"`{c}`" for c in target_cols)
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (event_date) SELECT {cols} FROM {table}_fresh")
+        # A date with no recomputed events gets an empty static-partition overwrite.
+        present = {str(r.event_date) for r in fresh.select("event_date").distinct().collect()}
+        data_cols = ", ".join(f"`{c}`" for c in target_cols if c != "event_date")
+        for d in dates:
+            if d not in present:
+                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (event_date = DATE '{d}') "
+                          f"SELECT {data_cols} FROM {table}_fresh WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.dropTempView(f"{table}_fresh")
+    return read_curated(spark, curated_path)
+
+
+LINE_ORDER = ["received_at", "batch_id", "file_name", "line_no"]
+
+
+class IncrementalLoader:
+    """Lands committed batches run by run into a versioned curated table.
+
+    ``state_root/v=N`` holds version N: ``events`` (the curated table plus the line key of each
+    chosen copy) and ``batches`` (every batch id processed so far).  A version counts once its
+    ``batches`` folder is committed, which happens last, so a run stopped at any point leaves
+    an uncommitted folder that the next run ignores; it then redoes that work under the next
+    free number.  Each version is written to a new folder, never over the one being read.
+    """
+
+    def __init__(self, spark: SparkSession, state_root: str):
+        self.spark = spark
+        self.root = state_root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def versions(self) -> list[int]:
+        if not self._exists(self.root):
+            return []
+        found = []
+        for status in self._fs.listStatus(self._path(self.root)):
+            name = status.getPath().getName()
+            if name.startswith("v=") and name[2:].isdigit() and self._exists(
+                    f"{self.root}/{name}/batches/_SUCCESS"):
+                found.append(int(name[2:]))
+        return sorted(found)
+
+    def current(self) -> DataFrame | None:
+        v = self.versions()
+        return self.spark.read.parquet(f"{self.root}/v={v[-1]}/events") if v else None
+
+    def run(self, lines: DataFrame, batches: DataFrame) -> DataFrame:
+        """Land the committed batches not processed yet and return the curated table."""
+        v = self.versions()
+        done = self.spark.read.parquet(f"{self.root}/v={v[-1]}/batches") if v else None
+        todo = committed_batch_ids(batches)
+        if done is not None:
+            todo = todo.join(done, "batch_id", "left_anti")
+        decoded = decode_lines(lines.join(todo, "batch_id", "left_semi"))
+        incoming = choose_latest_rows(decoded.where(F.col("status") == "ok"))
+        stored = self.current()
+        merged = incoming if stored is None else newest_per_event(stored.unionByName(incoming))
+        number = (v[-1] if v else 0) + 1
+        while self._exists(f"{self.root}/v={number}"):
+            number += 1
+        target = f"{self.root}/v={number}"
+        write_parquet(merged, f"{target}/events", partition_by=["event_date"], mode="errorifexists")
+        processed = todo if done is None else done.unionByName(todo)
+        write_parquet(processed.distinct(), f"{target}/batches", mode="errorifexists")
+        return read_curated(self.spark, f"{target}/events")
+
+
+def choose_latest_rows(decoded_ok: DataFrame) -> DataFrame:
+    """Curated rows plus the line key of the chosen copy (``file_name``, ``line_no``)."""
+    return newest_per_event(decoded_ok.withColumn("event_date", F.to_date("ts")).select(
+        *CURATED_COLUMNS, "file_name", "line_no"))
+
+
+def newest_per_event(rows: DataFrame) -> DataFrame:
+    """One row per event_id: the greatest by (received_at, batch_id, file_name, line_no)."""
+    payload = [c for c in CURATED_COLUMNS if c != "event_id"] + ["file_name", "line_no"]
+    best = F.max_by(F.struct(*payload), F.struct(*LINE_ORDER)).alias("b")
+    return rows.groupBy("event_id").agg(best).select("event_id", *[F.col(f"b.{c}").alias(c) for c in payload])
+
+
+def incremental_landing_load(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
+    """One scheduled run: land batches committed since the previous run into the curated table."""
+    ensure_utc(spark)
+    loader = IncrementalLoader(spark, state_root or new_run_dir(spark, "incremental"))
+    return loader.run(read_table(spark, tables_dir, "ingest_lines"), read_table(spark, tables_dir, "ingest_batches"))

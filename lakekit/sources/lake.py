@@ -85,3 +85,52 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mo
         )
     writer.parquet(path)
     return path
+
+
+class OwnedTable:
+    """A partitioned Parquet table whose folder this object created in the current run.
+
+    Only such a table may lose partitions: :meth:`drop_partitions` refuses to touch a folder
+    that existed before the object wrote it.  Partition folders are removed whole, so the
+    partitions that stay are not rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_col: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition_col = partition_col
+        self._fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._fs = self._fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.created = False
+
+    def write(self, df: DataFrame) -> OwnedTable:
+        """Write ``df`` partitioned by the partition column; a rewrite of the same data
+        replaces the partitions it holds (dynamic overwrite) instead of appending."""
+        if not self.created and self._fs.exists(self._fs_path):
+            raise FileExistsError(f"{self.path} exists; an owned table is written to a fresh folder")
+        write_parquet(df, self.path, [self.partition_col], mode="replace_partitions")
+        self.created = True
+        return self
+
+    def partition_values(self) -> list[str]:
+        """Partition values present on storage (one folder listing, no data read)."""
+        prefix = f"{self.partition_col}="
+        return sorted(
+            s.getPath().getName()[len(prefix):] for s in self._fs.listStatus(self._fs_path)
+            if s.isDirectory() and s.getPath().getName().startswith(prefix)
+        )
+
+    def drop_partitions(self, values: Sequence[str]) -> list[str]:
+        """Remove the listed partition folders of this table; returns those removed."""
+        if not self.created:
+            raise PermissionError(f"{self.path} was not created by this run")
+        jvm = self.spark.sparkContext._jvm
+        removed = []
+        for value in values:
+            folder = jvm.org.apache.hadoop.fs.Path(self._fs_path, f"{self.partition_col}={value}")
+            if self._fs.exists(folder) and self._fs.delete(folder, True):
+                removed.append(value)
+        return removed
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)

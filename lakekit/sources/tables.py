@@ -47,9 +47,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read raw table ``name`` as a file stream, oldest files first."""
+    """Read raw table ``name`` as a file stream, oldest files first.
+
+    The table may be one Parquet file or a folder of them; the path is given as a one-name
+    glob (``{name.parquet}``) because a file stream otherwise insists on a folder.
+    """
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(table_path(tables_dir, name))
+        .parquet(f"{tables_dir.rstrip('/')}/{{{name}.parquet}}")
     )
