@@ -6,8 +6,8 @@ WITH samples AS (
 ),
 series AS (SELECT *, labels['consumer_group'] AS consumer_group FROM samples),
 marked AS (
-  SELECT *, coalesce(value > 1000 AND NOT isnan(value), false) AS breach,
-         sum(CASE WHEN coalesce(value > 1000 AND NOT isnan(value), false) THEN 0 ELSE 1 END)
+  SELECT *, coalesce(value > 1000 AND NOT (CAST(value AS VARCHAR) ILIKE '%nan%'), false) AS breach,
+         sum(CASE WHEN coalesce(value > 1000 AND NOT (CAST(value AS VARCHAR) ILIKE '%nan%'), false) THEN 0 ELSE 1 END)
            OVER (PARTITION BY namespace, pod, consumer_group ORDER BY ts, value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode
   FROM series
 )

@@ -6,7 +6,7 @@ WITH samples AS (
 ),
 series AS (
   SELECT namespace, pod, metric, labels['code'] AS code, ts, value FROM samples
-  WHERE value IS NOT NULL AND NOT isnan(value)
+  WHERE value IS NOT NULL AND NOT (CAST(value AS VARCHAR) ILIKE '%nan%')
 ),
 pairs AS (
   SELECT *, lag(value) OVER (PARTITION BY namespace, pod, metric, code ORDER BY ts, value) AS prev FROM series

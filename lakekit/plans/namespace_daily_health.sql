@@ -7,7 +7,7 @@ WITH samples AS (
 p AS (SELECT namespace, CAST(ts AS DATE) AS day, count(DISTINCT pod_uid) AS pods_seen,
              count(*) FILTER (WHERE phase = 'Failed') AS failed_events FROM pod_events GROUP BY ALL),
 u AS (SELECT namespace, CAST(ts AS DATE) AS day,
-             avg(value) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)) AS up_ratio FROM samples GROUP BY ALL)
+             avg(value) FILTER (WHERE value IS NOT NULL AND NOT (CAST(value AS VARCHAR) ILIKE '%nan%')) AS up_ratio FROM samples GROUP BY ALL)
 SELECT coalesce(p.namespace, u.namespace) AS namespace, coalesce(p.day, u.day) AS day,
        coalesce(p.pods_seen, 0) AS pods_seen, coalesce(p.failed_events, 0) AS failed_events, u.up_ratio
 FROM p FULL OUTER JOIN u ON p.namespace = u.namespace AND p.day = u.day

@@ -7,8 +7,8 @@ WITH samples AS (
 SELECT make_timestamp(epoch_us(ts) // 300000000 * 300000000) AS window_start,
        make_timestamp(epoch_us(ts) // 300000000 * 300000000 + 300000000) AS window_end,
        namespace, metric,
-       count(*) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)) AS samples,
-       sum(value) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)) AS value_sum,
-       min(value) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)) AS value_min,
-       max(value) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)) AS value_max
+       count(*) FILTER (WHERE value IS NOT NULL AND NOT (CAST(value AS VARCHAR) ILIKE '%nan%')) AS samples,
+       sum(value) FILTER (WHERE value IS NOT NULL AND NOT (CAST(value AS VARCHAR) ILIKE '%nan%')) AS value_sum,
+       min(value) FILTER (WHERE value IS NOT NULL AND NOT (CAST(value AS VARCHAR) ILIKE '%nan%')) AS value_min,
+       max(value) FILTER (WHERE value IS NOT NULL AND NOT (CAST(value AS VARCHAR) ILIKE '%nan%')) AS value_max
 FROM samples GROUP BY ALL

@@ -6,6 +6,8 @@ Models read the curated events (landing output) through a warehouse table or a v
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,6 +80,11 @@ FROM (
 """
 
 
+def fresh_table_name(prefix: str) -> str:
+    """A table name no other run uses."""
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
 def _stage_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = curated_events(spark, tables_dir)
     events.createOrReplaceTempView("stg_events")
@@ -202,9 +209,13 @@ def append_new_batches(events: DataFrame, database: str, table: str, path: str)
 
 
 def load_events_warehouse(spark: SparkSession, tables_dir: str, database: str = WAREHOUSE_DB,
-                          table: str = EVENTS_TABLE) -> DataFrame:
-    """Load the curated events into the warehouse events table (idempotent per batch)."""
+                          table: str | None = None) -> DataFrame:
+    """Load the curated events into a warehouse events table (idempotent per batch).
+
+    Without ``table`` each run loads a table of its own, named ``events_<run>``.
+    """
     ensure_utc(spark)
+    table = table or fresh_table_name(EVENTS_TABLE)
     return append_new_batches(curated_events(spark, tables_dir).select(*CURATED_COLUMNS), database, table,
                               f"{new_run_dir(spark, 'warehouse')}/{table}")
 
@@ -248,9 +259,10 @@ def model_dag_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load fresh events, then run the warehouse models in dependency order with key tests
     after each; returns the run report (one row per model)."""
     ensure_utc(spark)
-    load_events_warehouse(spark, tables_dir)
+    table = fresh_table_name(EVENTS_TABLE)
+    load_events_warehouse(spark, tables_dir, WAREHOUSE_DB, table)
     models = [
-        Model("stg_events", f"SELECT * FROM {qualified(WAREHOUSE_DB, EVENTS_TABLE)}", "view",
+        Model("stg_events", f"SELECT * FROM {qualified(WAREHOUSE_DB, table)}", "view",
               tests=_key_tests("event_id")),
         Model("daily_activity", DAILY_ACTIVITY_SQL, "table", ["stg_events"],
               tests=_key_tests("event_date", "event_type")),
