@@ -52,7 +52,10 @@ def _get(path: str, spark_type: str) -> Column:
 
 def with_decoded_event(df, text_col: str = "body", keep_object: bool = False):
     """Append ``status`` and the decoded event columns, decoding ``text_col`` once per row."""
-    obj = df.withColumn("__obj", json_object(F.col(text_col)))
+    # The parse runs inside a one-row generator.  Filters on the status or the decoded fields
+    # then stay above it; otherwise the optimizer would copy the parse into every pushed-down
+    # filter and parse each line twice, the second time before any repartition.
+    obj = df.select("*", F.inline(F.array(F.struct(json_object(F.col(text_col)).alias("__obj")))))
     eid_t, uid_t, et_t, ts_t = _typ("$.event_id"), _typ("$.user_id"), _typ("$.event_type"), _typ("$.ts")
     ts_text = _get("$.ts", "string")
     typed = obj.select(

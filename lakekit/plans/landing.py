@@ -38,9 +38,20 @@ def committed_batch_ids(batches: DataFrame) -> DataFrame:
     return batches.where(F.col("committed_at").isNotNull()).select("batch_id").distinct()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the cluster's cores when its scan yields fewer tasks.
+
+    JSON decoding is CPU-bound; a landing table stored as a few large row groups would
+    otherwise be decoded by a few tasks.  A large input already has more splits than cores and
+    is left as it is, so at scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Ingest lines plus ``status`` and the decoded event fields (see ``functions.events``)."""
-    return with_decoded_event(lines, "body")
+    return with_decoded_event(spread(lines), "body")
 
 
 def committed_lines(lines: DataFrame, batches: DataFrame) -> DataFrame:
@@ -178,7 +189,7 @@ def batch_manifest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_event_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw event_type spelling in landing, its normalized form and whether it is accepted."""
     lines = read_table(spark, tables_dir, "ingest_lines").select("body")
-    decoded = with_decoded_event(lines, "body", keep_object=True)
+    decoded = with_decoded_event(spread(lines), "body", keep_object=True)
     raw = decoded.where(F.col("__obj").isNotNull()).select(raw_event_type().alias("raw_event_type"))
     return (
         raw.where(F.col("raw_event_type").isNotNull())
@@ -196,7 +207,7 @@ def raw_event_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schema_drift_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level JSON keys seen in landing bodies, flagged when outside the event schema."""
     lines = read_table(spark, tables_dir, "ingest_lines").select("body")
-    objects = lines.where(F.col("body").rlike(r"^\s*\{")).where(
+    objects = spread(lines).where(F.col("body").rlike(r"^\s*\{")).where(
         F.call_function("try_parse_json", F.col("body")).isNotNull())
     keys = objects.select(F.explode(F.array_distinct(F.json_object_keys("body"))).alias("key_name"))
     return keys.groupBy("key_name").agg(F.count(F.lit(1)).alias("lines")).select(
