@@ -159,7 +159,7 @@ def batch_manifest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("manifest_rows"),
         F.max(F.col("committed_at").isNotNull()).alias("committed"),
         F.max(F.struct(F.col("committed_at").isNotNull(), "created_at", "line_count")).alias("__pick"),
-        F.size(F.collect_set(F.struct(*batches.columns))).alias("__variants"),
+        F.count_distinct(F.struct(*batches.columns)).alias("__variants"),
     )
     landed = lines.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("actual_lines"),
