@@ -65,6 +65,11 @@ def _port_span(p: Column) -> Column:
 
 def rules_table(rules: DataFrame) -> DataFrame:
     """Enabled firewall rules as one row holding an array of parsed rules."""
+    return rules_table_rows(rules).agg(F.collect_list("r").alias("__rules")).withColumn("__one", F.lit(1))
+
+
+def rules_table_rows(rules: DataFrame) -> DataFrame:
+    """Enabled firewall rules, one parsed struct ``r`` per rule."""
     enabled = rules.where(~F.coalesce(F.col("disabled"), F.lit(False)))
     parsed = enabled.select(F.struct(
         F.col("priority").alias("priority"),
@@ -78,7 +83,62 @@ def rules_table(rules: DataFrame) -> DataFrame:
         F.transform(F.coalesce(F.col("ports"), F.array().cast("array<string>")), _port_span).alias("ports"),
         F.coalesce(F.col("target_tags"), F.array().cast("array<string>")).alias("tags"),
     ).alias("r"))
-    return parsed.agg(F.collect_list("r").alias("__rules")).withColumn("__one", F.lit(1))
+    return parsed
+
+
+def _rule_applies(r: Column, proto: Column, port: Column, tags: Column) -> Column:
+    """Protocol, port and target-tag conditions of parsed rule ``r`` for one flow."""
+    proto_ok = F.array_contains(r["protocols"], proto)
+    port_ok = (F.size(r["ports_text"]) == 0) | F.exists(r["ports"], lambda s: (port >= s["lo"]) & (port <= s["hi"]))
+    tag_ok = (F.size(r["tags"]) == 0) | F.arrays_overlap(r["tags"], tags)
+    return proto_ok & port_ok & tag_ok
+
+
+def _verdict(winner: Column, src_ip: Column) -> Column:
+    return (
+        F.when(~is_valid_ipv4(src_ip), "invalid")
+        .when(winner.isNull(), "unmatched")
+        .when(winner["action"] == "deny", "denied")
+        .otherwise("allowed")
+    )
+
+
+def _classify_by_join(flows: DataFrame, rules: DataFrame) -> DataFrame:
+    """The same labels for rule sets too large to broadcast.
+
+    Rules are exploded by source range and equi-joined to flows on the network number, one
+    join per prefix length present (at most 33), so no nested loop is planned.  Matching pairs
+    are reduced per flow to the winner and the number of distinct matching rules, then joined
+    back to the flows by ``flow_id`` (which must be unique).
+    """
+    parsed = rules_table_rows(rules).select("r", F.explode("r.nets").alias("n"))
+    prefixes = sorted((row.p for row in parsed.select(F.col("n.prefix").alias("p")).distinct().collect()),
+                      reverse=True)
+    keyed = flows.select("flow_id", ipv4_to_long(F.col("src_ip")).alias("__ip"),
+                         F.lower(F.trim(F.col("protocol"))).alias("__proto"), F.col("dst_port").alias("__port"),
+                         F.coalesce(F.col("target_tags"), F.array().cast("array<string>")).alias("__tags"))
+    pairs = None
+    for p in prefixes:
+        shift = 32 - p
+        side = parsed.where(F.col("n.prefix") == p).select("r", F.shiftright("n.net", shift).alias("__key"))
+        hit = keyed.join(side, F.shiftright(keyed["__ip"], shift) == side["__key"]).where(
+            F.coalesce(_rule_applies(F.col("r"), F.col("__proto"), F.col("__port"), F.col("__tags")), F.lit(False)))
+        hit = hit.select("flow_id", F.struct("r.priority", "r.deny_first", "r.rule_name", "r.action").alias("w"))
+        pairs = hit if pairs is None else pairs.unionByName(hit)
+    if pairs is None:
+        per_flow = keyed.select("flow_id").limit(0).select(
+            "flow_id", F.lit(None).cast("struct<priority:int,deny_first:int,rule_name:string,action:string>")
+            .alias("__win"), F.lit(0).alias("__n"))
+    else:
+        per_flow = pairs.distinct().groupBy("flow_id").agg(
+            F.min("w").alias("__win"), F.count(F.lit(1)).alias("__n"))
+    out = flows.join(per_flow, "flow_id", "left")
+    return out.select(
+        *[flows[c] for c in flows.columns],
+        _verdict(F.col("__win"), flows["src_ip"]).alias("verdict"),
+        F.col("__win.rule_name").alias("rule_name"),
+        F.coalesce(F.col("__n"), F.lit(0)).cast("int").alias("matches"),
+    )
 
 
 def classify_flows(flows: DataFrame, rules: DataFrame, rule_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -91,10 +151,11 @@ def classify_flows(flows: DataFrame, rules: DataFrame, rule_limit: int = BROADCA
     overlap the flow's.  The lowest priority wins, then deny before allow, then the name.
 
     The enabled rules travel as one broadcast row, so every flow is labelled where it is read,
-    in a single pass with no shuffle.
+    in a single pass with no shuffle.  Rule sets above ``rule_limit`` rows take a join-based
+    path instead (see :func:`_classify_by_join`).
     """
     if not fits_broadcast(rules, rule_limit):
-        raise ValueError(f"more than {rule_limit} firewall rules; raise rule_limit to classify")
+        return _classify_by_join(flows, rules)
     table = F.broadcast(rules_table(rules))
     ip = ipv4_to_long(F.col("src_ip"))
     proto = F.lower(F.trim(F.col("protocol")))
@@ -103,26 +164,16 @@ def classify_flows(flows: DataFrame, rules: DataFrame, rule_limit: int = BROADCA
 
     def matches(r: Column) -> Column:
         in_range = F.exists(r["nets"], lambda n: (ip >= n["lo"]) & (ip <= n["hi"]))
-        proto_ok = F.array_contains(r["protocols"], proto)
-        port_ok = (F.size(r["ports_text"]) == 0) | F.exists(
-            r["ports"], lambda s: (port >= s["lo"]) & (port <= s["hi"]))
-        tag_ok = (F.size(r["tags"]) == 0) | F.arrays_overlap(r["tags"], tags)
-        return F.coalesce(in_range & proto_ok & port_ok & tag_ok, F.lit(False))
+        return F.coalesce(in_range & _rule_applies(r, proto, port, tags), F.lit(False))
 
     labelled = flows.withColumn("__one", F.lit(1)).join(table, "__one", "left").withColumn(
         "__hit", F.filter(F.coalesce(F.col("__rules"), F.array()), matches))
     winner = F.array_min(F.transform(F.col("__hit"), lambda r: F.struct(
         r["priority"], r["deny_first"], r["rule_name"], r["action"])))
     labelled = labelled.withColumn("__win", winner)
-    verdict = (
-        F.when(~is_valid_ipv4(F.col("src_ip")), "invalid")
-        .when(F.col("__win").isNull(), "unmatched")
-        .when(F.col("__win.action") == "deny", "denied")
-        .otherwise("allowed")
-    )
     return labelled.select(
         *[F.col(c) for c in flows.columns],
-        verdict.alias("verdict"),
+        _verdict(F.col("__win"), F.col("src_ip")).alias("verdict"),
         F.col("__win.rule_name").alias("rule_name"),
         F.size("__hit").cast("int").alias("matches"),
     )

@@ -326,13 +326,16 @@ LINE_ORDER = ["received_at", "batch_id", "file_name", "line_no"]
 
 
 class IncrementalLoader:
-    """Lands committed batches run by run into a versioned curated table.
-
-    ``state_root/v=N`` holds version N: ``events`` (the curated table plus the line key of each
-    chosen copy) and ``batches`` (every batch id processed so far).  A version counts once its
-    ``batches`` folder is committed, which happens last, so a run stopped at any point leaves
-    an uncommitted folder that the next run ignores; it then redoes that work under the next
-    free number.  Each version is written to a new folder, never over the one being read.
+    """Lands committed batches run by run into a curated table versioned per event date.
+
+    Version N lives in ``state_root/v=N``: ``events`` holds only the event-date partitions that
+    run N rewrote, ``dates`` maps every current event date to the version owning it, and
+    ``batches`` lists every batch id processed so far.  ``batches`` is written last and its
+    commit marker makes the version count, so a run stopped at any point leaves a folder the
+    next run ignores and redoes under the next free number.  A run reads the event-id column
+    of the stored table to find the copies it replaces, and rewrites only the dates that gain
+    or lose rows; untouched dates stay in the version that wrote them.  Nothing is written over
+    data being read.
     """
 
     def __init__(self, spark: SparkSession, state_root: str):
@@ -356,29 +359,80 @@ class IncrementalLoader:
                 found.append(int(name[2:]))
         return sorted(found)
 
+    def _owners(self, version: int) -> dict[str, int]:
+        """Event date -> owning version (one row per date: table metadata, not data)."""
+        rows = self.spark.read.parquet(f"{self.root}/v={version}/dates").collect()
+        return {str(r.event_date): r.version for r in rows}
+
+    def _read(self, owners: dict[str, int]) -> DataFrame | None:
+        by_version: dict[int, list[str]] = {}
+        for day, version in owners.items():
+            by_version.setdefault(version, []).append(day)
+        parts = []
+        for version, days in sorted(by_version.items()):
+            base = f"{self.root}/v={version}/events"
+            parts.append(self.spark.read.option("basePath", base).parquet(
+                *[f"{base}/event_date={d}" for d in sorted(days)]))
+        if not parts:
+            return None
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
     def current(self) -> DataFrame | None:
         v = self.versions()
-        return self.spark.read.parquet(f"{self.root}/v={v[-1]}/events") if v else None
+        return self._read(self._owners(v[-1])) if v else None
+
+    def _written_days(self, folder: str) -> list[str]:
+        if not self._exists(folder):
+            return []
+        return [s.getPath().getName().split("=", 1)[1] for s in self._fs.listStatus(self._path(folder))
+                if s.isDirectory() and s.getPath().getName().startswith("event_date=")]
 
     def run(self, lines: DataFrame, batches: DataFrame) -> DataFrame:
         """Land the committed batches not processed yet and return the curated table."""
         v = self.versions()
+        owners = self._owners(v[-1]) if v else {}
         done = self.spark.read.parquet(f"{self.root}/v={v[-1]}/batches") if v else None
         todo = committed_batch_ids(batches)
         if done is not None:
             todo = todo.join(done, "batch_id", "left_anti")
         decoded = decode_lines(lines.join(todo, "batch_id", "left_semi"))
-        incoming = choose_latest_rows(decoded.where(F.col("status") == "ok"))
-        stored = self.current()
-        merged = incoming if stored is None else newest_per_event(stored.unionByName(incoming))
-        number = (v[-1] if v else 0) + 1
-        while self._exists(f"{self.root}/v={number}"):
-            number += 1
-        target = f"{self.root}/v={number}"
-        write_parquet(merged, f"{target}/events", partition_by=["event_date"], mode="errorifexists")
-        processed = todo if done is None else done.unionByName(todo)
-        write_parquet(processed.distinct(), f"{target}/batches", mode="errorifexists")
-        return read_curated(self.spark, f"{target}/events")
+        incoming = choose_latest_rows(decoded.where(F.col("status") == "ok")).persist(StorageLevel.MEMORY_AND_DISK)
+        stored = self._read(owners)
+        try:
+            if stored is None:
+                affected = [str(r.event_date) for r in incoming.select("event_date").distinct().collect()]
+                rows = incoming
+            else:
+                order = F.struct(*LINE_ORDER)
+                keys = stored.select("event_id", F.col("event_date").alias("old_date"), order.alias("old"))
+                met = incoming.select("event_id", "event_date", order.alias("new")).join(keys, "event_id", "left")
+                wins = met.where(F.col("old").isNull() | (F.col("new") > F.col("old")))
+                days = wins.select("event_date").union(
+                    wins.where(F.col("old").isNotNull()).select(F.col("old_date").alias("event_date"))).distinct()
+                affected = [str(r.event_date) for r in days.collect()]
+                winners = incoming.join(wins.select("event_id"), "event_id", "left_semi")
+                touched = stored.where(F.col("event_date").isin(*[F.to_date(F.lit(d)) for d in affected]))
+                rows = newest_per_event(touched.unionByName(winners)) if affected else winners
+            number = (v[-1] if v else 0) + 1
+            while self._exists(f"{self.root}/v={number}"):
+                number += 1
+            target = f"{self.root}/v={number}"
+            if affected:
+                write_parquet(rows, f"{target}/events", partition_by=["event_date"], mode="errorifexists")
+            owners = {d: o for d, o in owners.items() if d not in set(affected)}
+            owners.update({d: number for d in self._written_days(f"{target}/events")})
+            self.spark.createDataFrame(sorted(owners.items()), "event_date string, version int").select(
+                F.to_date("event_date").alias("event_date"), "version").write.parquet(f"{target}/dates")
+            processed = todo if done is None else done.unionByName(todo)
+            write_parquet(processed.distinct(), f"{target}/batches", mode="errorifexists")
+        finally:
+            incoming.unpersist()
+        if not owners:
+            return incoming.select(*CURATED_COLUMNS).limit(0)
+        return self.current().select(*CURATED_COLUMNS)
 
 
 def choose_latest_rows(decoded_ok: DataFrame) -> DataFrame:

@@ -142,3 +142,16 @@ def test_audit_claims(spark):
     got = {r.token_id: r.verdict for r in audit_claims(tokens, "own", "own/repo").collect()}
     assert got == {1: "accepted", 2: "wrong_owner", 3: "wrong_owner", 4: "wrong_repository", 5: "invalid",
                    6: "invalid", 7: "invalid", 8: "invalid", 9: "invalid"}
+
+
+def test_large_rule_sets_take_the_join_path_with_equal_labels(spark):
+    rules = spark.createDataFrame(RULES, RULE_SCHEMA)
+    rng = random.Random(5)
+    protos = ["tcp", "udp", "TCP", "icmp", "6"]
+    flows = spark.createDataFrame([
+        (i, rng.choice(["10.1.1.1", "8.8.8.8", "172.16.5.5", "bad", None, "172.31.255.255"]), rng.choice(protos),
+         rng.choice([None, 22, 23, 80, 8085, 9000]), rng.choice([None, [], ["web"], ["x", "web"]]))
+        for i in range(400)], FLOW_SCHEMA)
+    small = sorted(classify_flows(flows, rules).collect())
+    large = sorted(classify_flows(flows, rules, rule_limit=2).collect())
+    assert small == large
