@@ -302,11 +302,12 @@ def rebuild_event_partitions(spark: SparkSession, tables_dir: str, curated_path:
     fresh = curated_events(spark, tables_dir).where(F.col("event_date").isin(*wanted))
     table = f"__rebuild_{uuid.uuid4().hex[:12]}"
     spark.catalog.createTable(table, path=curated_path, source="parquet")
+    mode_key = "spark.sql.sources.partitionOverwriteMode"
+    previous_mode = spark.conf.get(mode_key)
     try:
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
         target_cols = [c for c in spark.table(table).columns]
         fresh.createOrReplaceTempView(f"{table}_fresh")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        spark.conf.set(mode_key, "dynamic")
         cols = ", ".join(f"`{c}`" for c in target_cols)
         spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (event_date) SELECT {cols} FROM {table}_fresh")
         # A date with no recomputed events gets an empty static-partition overwrite.
@@ -317,6 +318,7 @@ def rebuild_event_partitions(spark: SparkSession, tables_dir: str, curated_path:
                 spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (event_date = DATE '{d}') "
                           f"SELECT {data_cols} FROM {table}_fresh WHERE false")
     finally:
+        spark.conf.set(mode_key, previous_mode)
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.catalog.dropTempView(f"{table}_fresh")
     return read_curated(spark, curated_path)
