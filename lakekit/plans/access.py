@@ -96,3 +96,14 @@ def ci_actor_summary(spark: SparkSession, tables_dir: str, owner: str = TRUSTED_
         F.max("issued_at").alias("last_issued"),
         F.count_distinct("repository").alias("repositories"),
     )
+
+
+def access_denials_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Denied audited calls per method, resource and access verdict, with the number of distinct
+    workloads; denials of granted roles point at policy or propagation problems."""
+    audited = _audited(spark, tables_dir, "namespace", "k8s_sa", "method", "resource", "role", "status")
+    denied = audited.where(F.col("status") == "PERMISSION_DENIED")
+    return denied.groupBy("method", "resource", "verdict").agg(
+        F.count(F.lit(1)).alias("denied"),
+        F.count_distinct(F.struct("namespace", "k8s_sa")).alias("workloads"),
+    )

@@ -168,3 +168,28 @@ def missing_watched_namespaces(spark: SparkSession, tables_dir: str) -> DataFram
         "day", F.explode(F.array(*[F.lit(n) for n in WATCHED_NAMESPACES])).alias("namespace"))
     seen = events.where(F.col("namespace").isin(*WATCHED_NAMESPACES)).distinct()
     return grid.join(seen, ["day", "namespace"], "left_anti")
+
+
+def pod_crash_reasons_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed pod reports per namespace, UTC day, reason and first line of the message, to spot
+    repeated crash causes; multi-line crash messages are grouped by their first line."""
+    ensure_utc(spark)
+    failed = read_table(spark, tables_dir, "pod_events").where(F.col("phase") == "Failed")
+    first_line = F.substring_index(F.col("message"), "\n", 1)
+    return failed.groupBy("namespace", F.to_date("ts").alias("day"), "reason", first_line.alias("first_line")).agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.count_distinct("pod_uid").alias("pods"),
+        F.max("restart_count").alias("max_restarts"),
+    )
+
+
+def consumer_lag_by_topic_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly consumer lag per topic and consumer group: numeric samples (repeats once), the
+    largest and the average lag."""
+    lag = tm.distinct_samples(_samples(spark, tables_dir).where(F.col("metric") == "consumer_lag_messages"))
+    numeric = lag.where(tm.is_number(F.col("value")))
+    return numeric.groupBy(
+        F.col("labels").getItem("topic").alias("topic"),
+        F.col("labels").getItem("consumer_group").alias("consumer_group"),
+        F.date_trunc("hour", "ts").alias("hour"),
+    ).agg(F.count(F.lit(1)).alias("samples"), F.max("value").alias("max_lag"), F.avg("value").alias("avg_lag"))
