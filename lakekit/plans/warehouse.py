@@ -131,6 +131,30 @@ def approx_daily_users(spark: SparkSession, tables_dir: str, lg_config_k: int =
     )
 
 
+def event_value_outliers(spark: SparkSession, tables_dir: str, low: float = 0.0,
+                         high: float = 1000.0) -> DataFrame:
+    """Per event date and client family: curated events, events with a value, and how many
+    values fall below ``low`` or above ``high`` (the bounds themselves are in range), with the
+    smallest and largest value.  Only groups with at least one outlier are reported.
+
+    One aggregation with map-side partial counts, so a hot client family costs no more than
+    its share of the scan.  Values come from JSON numbers, so they are never NaN.
+    """
+    events = curated_events(spark, tables_dir)
+    value = F.col("value")
+    below = value < F.lit(low)
+    above = value > F.lit(high)
+    report = events.groupBy("event_date", client_family().alias("client_family")).agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count(value).alias("n_valued"),
+        F.count_if(below).alias("n_below"),
+        F.count_if(above).alias("n_above"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+    )
+    return report.where((F.col("n_below") + F.col("n_above")) > 0)
+
+
 def approx_value_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Median, 95th and 99th percentile of value per event type from mergeable GK summaries
     (rank error at most n / accuracy)."""
