@@ -7,13 +7,14 @@ import time
 from pyspark.sql import functions as F
 
 from lakekit.plans.landing import CURATED_COLUMNS, IncrementalLoader, curated_events
+from lakekit.session import shared_root
 from lakekit.sources.tables import read_table
 
 
 def test_runs_converge_to_full_landing(spark, sf001):
     lines = read_table(spark, sf001, "ingest_lines")
     batches = read_table(spark, sf001, "ingest_batches")
-    loader = IncrementalLoader(spark, f"{spark.conf.get('spark.checkpoint.dir')}/inc-{time.time_ns()}")
+    loader = IncrementalLoader(spark, f"{shared_root(spark)}/inc-{time.time_ns()}")
     cuts = batches.agg(F.percentile_approx("committed_at", [0.3, 0.7]).alias("c")).first().c
 
     def committed_by(cut):

@@ -8,6 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from lakekit.session import shared_root
 from lakekit.sources.lake import land_batch, read_zone, write_zone
 from lakekit.sources.warehouse import SchemaMismatch, load_table, read_table
 
@@ -15,7 +16,7 @@ SCHEMA = "event_id long, ts timestamp, note string"
 
 
 def _root(spark):
-    return f"{spark.conf.get('spark.checkpoint.dir')}/lake-{time.time_ns()}"
+    return f"{shared_root(spark)}/lake-{time.time_ns()}"
 
 
 def test_landing_batches_are_create_only_and_uncommitted_ones_skipped(spark):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakekit.operators.models import Model, dependency_order, run_dag
 from lakekit.plans.landing import CURATED_COLUMNS, curated_events
 from lakekit.plans.warehouse import append_new_batches, model_dag_run, run_sql_model
+from lakekit.session import shared_root
 from lakekit.sources.warehouse import SchemaMismatch
 
 
@@ -19,7 +20,7 @@ def _name(prefix):
 
 def test_load_by_name_skips_loaded_batches_and_refuses_drift(spark, sf0001):
     events = curated_events(spark, sf0001).select(*CURATED_COLUMNS)
-    table, root = _name("events"), spark.conf.get("spark.checkpoint.dir")
+    table, root = _name("events"), shared_root(spark)
     first_batch = events.agg(F.min("batch_id")).first()[0]
     part = events.where(F.col("batch_id") == first_batch)
     loaded = append_new_batches(part.select(*reversed(CURATED_COLUMNS)), "wh_test", table, f"{root}/{table}")
@@ -42,7 +43,7 @@ def test_dependency_order_and_cycles():
 
 
 def test_failed_tests_skip_downstream_models(spark):
-    root = f"{spark.conf.get('spark.checkpoint.dir')}/{_name('dag')}"
+    root = f"{shared_root(spark)}/{_name('dag')}"
 
     def always_fails(df):
         return spark.createDataFrame([("t", 1, 1, False)], "check_name string, total_rows long, failed_rows long, passed boolean")
