@@ -128,7 +128,8 @@ def top_memory_pods_daily(spark: SparkSession, tables_dir: str, n: int = 5) -> D
     mem = _samples(spark, tables_dir).where(
         (F.col("metric") == "container_memory_working_set_bytes") & tm.is_number(F.col("value")))
     peaks = mem.groupBy(F.to_date("ts").alias("day"), "namespace", "pod").agg(F.max("value").alias("peak_bytes"))
-    # After the aggregation a day holds one row per pod, so ranking within a day stays small.
+    # Spark keeps a partial top n per day in every task before the shuffle by day (a partial
+    # window group limit), so a day moves at most n rows per task however many pods it has.
     rank = F.row_number().over(Window.partitionBy("day").orderBy(
         F.col("peak_bytes").desc(), F.col("namespace"), F.col("pod")))
     return peaks.withColumn("rank", rank.cast("int")).where(F.col("rank") <= n).select(

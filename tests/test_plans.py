@@ -35,3 +35,10 @@ def test_range_labels_are_broadcast_hash_joins(spark, sf0001):
 def test_curated_events_parse_once(spark, sf0001):
     plan = physical(landing.curated_events(spark, sf0001))
     assert plan.count("parseJson") == 1
+
+
+def test_daily_top_pods_limit_before_the_shuffle_by_day(spark, sf0001):
+    plan = physical(telemetry.top_memory_pods_daily(spark, sf0001))
+    by_day = plan.index("Exchange hashpartitioning(day")
+    partial = [line for line in plan.splitlines() if "WindowGroupLimit" in line and "Partial" in line]
+    assert partial and plan.index(partial[0]) > by_day
