@@ -194,3 +194,22 @@ def consumer_lag_by_topic_hourly(spark: SparkSession, tables_dir: str) -> DataFr
         F.col("labels").getItem("consumer_group").alias("consumer_group"),
         F.date_trunc("hour", "ts").alias("hour"),
     ).agg(F.count(F.lit(1)).alias("samples"), F.max("value").alias("max_lag"), F.avg("value").alias("avg_lag"))
+
+
+def metric_arrival_delay(spark: SparkSession, tables_dir: str, allowance_seconds: int = 600) -> DataFrame:
+    """How late metric samples arrive, per hour of sample time and namespace.
+
+    A repeated sample counts once, at its first arrival.  Delay is ``received_at - ts``;
+    ``late_samples`` are those later than the allowance (the ten minutes the streaming rollup
+    waits), which a live rollup may leave out, and ``early_samples`` those received before their
+    own timestamp (scraper clock skew).  Tells whether the streaming allowance fits the feed.
+    """
+    samples = tm.distinct_samples(_samples(spark, tables_dir))
+    delay = F.unix_micros("received_at") - F.unix_micros("ts")
+    return samples.groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "namespace").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.count_if(delay > allowance_seconds * 1_000_000).alias("late_samples"),
+        F.count_if(delay < 0).alias("early_samples"),
+        (F.avg(delay) / 1e6).alias("avg_delay_seconds"),
+        (F.max(delay) / 1e6).alias("max_delay_seconds"),
+    )

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -81,3 +83,39 @@ def test_sessions_gap_of_exactly_thirty_minutes_continues(spark):
     df = spark.createDataFrame(ev, "event_id long, user_id long, ts timestamp, event_type string, value double")
     got = sorted((r.user_id, r.session_start, r.events, r.submits, r.total_value) for r in sessionize(df).collect())
     assert got == [(1, T0, 2, 1, 1.0), (1, T0 + dt.timedelta(minutes=60, seconds=1), 2, 1, 2.0), (2, T0, 1, 0, None)]
+
+
+def test_arrival_delay_counts_repeats_once_at_first_arrival(spark, tmp_path):
+    from lakekit.plans.telemetry import metric_arrival_delay
+    from lakekit.sources.tables import SCHEMAS
+
+    utc = dt.timezone.utc
+    noon = dt.datetime(2026, 11, 1, 12, tzinfo=utc)
+
+    def at(seconds, micros=0):
+        return noon + dt.timedelta(seconds=seconds, microseconds=micros)
+
+    def sample(ts, received, namespace="a", job="x", value=1.0):
+        return (ts, namespace, "p", "c", "up", {"job": job}, value, received)
+
+    rows = [
+        sample(at(0), at(5)),
+        sample(at(0), at(1800)),                   # the same sample again, arriving later
+        sample(at(0), at(3), job="y"),             # other labels: another sample
+        sample(at(15), at(615)),                   # exactly at the allowance: not late
+        sample(at(30), at(630, 1)),                # one microsecond past it: late
+        sample(at(3585), at(3584), value=float("nan")),  # received before its timestamp
+        sample(at(45), at(46), value=None),
+        sample(at(3600), at(3600 + 6 * 3600)),     # next hour, six hours late
+        sample(at(0), at(2), namespace="b"),
+    ]
+    spark.createDataFrame(rows, SCHEMAS["metric_samples"]).write.parquet(f"{tmp_path}/metric_samples.parquet")
+    got = {(r.hour_start.replace(tzinfo=None), r.namespace): (r.samples, r.late_samples, r.early_samples,
+                                                               r.avg_delay_seconds, r.max_delay_seconds)
+           for r in metric_arrival_delay(spark, str(tmp_path)).collect()}
+    hour = noon.replace(tzinfo=None)
+    assert got == {
+        (hour, "a"): (6, 1, 1, pytest.approx((5 + 3 + 600 + 600.000001 - 1 + 1) / 6, abs=1e-9), 600.000001),
+        (hour + dt.timedelta(hours=1), "a"): (1, 1, 0, 21600.0, 21600.0),
+        (hour, "b"): (1, 0, 0, 2.0, 2.0),
+    }
