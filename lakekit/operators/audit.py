@@ -103,13 +103,37 @@ def _verdict(winner: Column, src_ip: Column) -> Column:
     )
 
 
-def _classify_by_join(flows: DataFrame, rules: DataFrame) -> DataFrame:
-    """The same labels for rule sets too large to broadcast.
+WINNER_TYPE = "struct<priority:int,deny_first:int,rule_name:string,action:string>"
+
+
+def _with_broadcast_hits(flows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Flows with ``__hit`` (the matching parsed rules) and ``__win`` (the winner's
+    ``(priority, deny_first, rule_name, action)``), the rules joined as one broadcast row."""
+    table = F.broadcast(rules_table(rules))
+    # Address, protocol and tags are computed once per flow, before the join, instead of inside
+    # the per-rule lambdas where they would be evaluated for every rule and range.
+    keyed = flows.select(
+        "*", ipv4_to_long(F.col("src_ip")).alias("__ip"), F.lower(F.trim(F.col("protocol"))).alias("__proto"),
+        F.coalesce(F.col("target_tags"), F.array().cast("array<string>")).alias("__tags"), F.lit(1).alias("__one"))
+    ip, proto, port, tags = F.col("__ip"), F.col("__proto"), F.col("dst_port"), F.col("__tags")
+
+    def matches(r: Column) -> Column:
+        in_range = F.exists(r["nets"], lambda n: (ip >= n["lo"]) & (ip <= n["hi"]))
+        return F.coalesce(in_range & _rule_applies(r, proto, port, tags), F.lit(False))
+
+    labelled = keyed.join(table, "__one", "left").withColumn(
+        "__hit", F.filter(F.coalesce(F.col("__rules"), F.array()), matches))
+    winner = F.array_min(F.transform(F.col("__hit"), lambda r: F.struct(
+        r["priority"], r["deny_first"], r["rule_name"], r["action"])))
+    return labelled.withColumn("__win", winner)
+
+
+def _matching_pairs(flows: DataFrame, rules: DataFrame) -> DataFrame | None:
+    """Distinct ``(flow_id, w)`` pairs of flows and the enabled rules matching them, where ``w``
+    is the rule's ``(priority, deny_first, rule_name, action)``; None without any source range.
 
     Rules are exploded by source range and equi-joined to flows on the network number, one
-    join per prefix length present (at most 33), so no nested loop is planned.  Matching pairs
-    are reduced per flow to the winner and the number of distinct matching rules, then joined
-    back to the flows by ``flow_id`` (which must be unique).
+    join per prefix length present (at most 33), so no nested loop is planned.
     """
     parsed = rules_table_rows(rules).select("r", F.explode("r.nets").alias("n"))
     prefixes = sorted((row.p for row in parsed.select(F.col("n.prefix").alias("p")).distinct().collect()),
@@ -125,13 +149,22 @@ def _classify_by_join(flows: DataFrame, rules: DataFrame) -> DataFrame:
             F.coalesce(_rule_applies(F.col("r"), F.col("__proto"), F.col("__port"), F.col("__tags")), F.lit(False)))
         hit = hit.select("flow_id", F.struct("r.priority", "r.deny_first", "r.rule_name", "r.action").alias("w"))
         pairs = hit if pairs is None else pairs.unionByName(hit)
+    return None if pairs is None else pairs.distinct()
+
+
+def _classify_by_join(flows: DataFrame, rules: DataFrame) -> DataFrame:
+    """The same labels for rule sets too large to broadcast.
+
+    Matching pairs (:func:`_matching_pairs`) are reduced per flow to the winner and the number
+    of distinct matching rules, then joined back to the flows by ``flow_id`` (which must be
+    unique).
+    """
+    pairs = _matching_pairs(flows, rules)
     if pairs is None:
-        per_flow = keyed.select("flow_id").limit(0).select(
-            "flow_id", F.lit(None).cast("struct<priority:int,deny_first:int,rule_name:string,action:string>")
-            .alias("__win"), F.lit(0).alias("__n"))
+        per_flow = flows.select("flow_id").limit(0).select(
+            "flow_id", F.lit(None).cast(WINNER_TYPE).alias("__win"), F.lit(0).alias("__n"))
     else:
-        per_flow = pairs.distinct().groupBy("flow_id").agg(
-            F.min("w").alias("__win"), F.count(F.lit(1)).alias("__n"))
+        per_flow = pairs.groupBy("flow_id").agg(F.min("w").alias("__win"), F.count(F.lit(1)).alias("__n"))
     out = flows.join(per_flow, "flow_id", "left")
     return out.select(
         *[flows[c] for c in flows.columns],
@@ -156,21 +189,7 @@ def classify_flows(flows: DataFrame, rules: DataFrame, rule_limit: int = BROADCA
     """
     if not fits_broadcast(rules, rule_limit):
         return _classify_by_join(flows, rules)
-    table = F.broadcast(rules_table(rules))
-    ip = ipv4_to_long(F.col("src_ip"))
-    proto = F.lower(F.trim(F.col("protocol")))
-    port = F.col("dst_port")
-    tags = F.coalesce(F.col("target_tags"), F.array().cast("array<string>"))
-
-    def matches(r: Column) -> Column:
-        in_range = F.exists(r["nets"], lambda n: (ip >= n["lo"]) & (ip <= n["hi"]))
-        return F.coalesce(in_range & _rule_applies(r, proto, port, tags), F.lit(False))
-
-    labelled = flows.withColumn("__one", F.lit(1)).join(table, "__one", "left").withColumn(
-        "__hit", F.filter(F.coalesce(F.col("__rules"), F.array()), matches))
-    winner = F.array_min(F.transform(F.col("__hit"), lambda r: F.struct(
-        r["priority"], r["deny_first"], r["rule_name"], r["action"])))
-    labelled = labelled.withColumn("__win", winner)
+    labelled = _with_broadcast_hits(flows, rules)
     return labelled.select(
         *[F.col(c) for c in flows.columns],
         _verdict(F.col("__win"), F.col("src_ip")).alias("verdict"),
@@ -179,6 +198,32 @@ def classify_flows(flows: DataFrame, rules: DataFrame, rule_limit: int = BROADCA
     )
 
 
+def flow_rule_matches(flows: DataFrame, rules: DataFrame, rule_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """One row per flow and enabled rule matching it (rules as in :func:`classify_flows`): the
+    flow's columns, ``rule_name`` and ``won`` (the rule decides the flow's verdict).
+
+    Flows matching no rule give no row.  Small rule sets travel as one broadcast row, so the
+    flow log is never shuffled; larger ones take the per-prefix equi-joins and join the pairs
+    with each flow's winner on ``flow_id`` (which must be unique).
+    """
+    if fits_broadcast(rules, rule_limit):
+        labelled = _with_broadcast_hits(flows, rules)
+        # explode_outer, then a filter on its output: a plain explode lets the optimizer add a
+        # non-empty filter below it that evaluates the rule matching a second time.
+        exploded = labelled.select(*[F.col(c) for c in flows.columns], F.explode_outer("__hit").alias("__r"),
+                                   "__win").where(F.col("__r").isNotNull())
+        return exploded.select(*flows.columns, F.col("__r.rule_name").alias("rule_name"),
+                               (F.col("__r.rule_name") == F.col("__win.rule_name")).alias("won"))
+    pairs = _matching_pairs(flows, rules)
+    if pairs is None:
+        return flows.limit(0).select(*flows.columns, F.lit(None).cast("string").alias("rule_name"),
+                                     F.lit(None).cast("boolean").alias("won"))
+    winners = pairs.groupBy("flow_id").agg(F.min("w").alias("__win"))
+    joined = flows.join(pairs.join(winners, "flow_id"), "flow_id")
+    return joined.select(*[flows[c] for c in flows.columns], F.col("w.rule_name").alias("rule_name"),
+                         (F.col("w") == F.col("__win")).alias("won"))
+
+
 def audit_access(log: DataFrame, accounts: DataFrame) -> DataFrame:
     """Append ``account`` and ``verdict`` to every audited call.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.ipv4 import is_valid_ipv4
 from lakekit.operators.audit import classify_flows as classify
-from lakekit.operators.audit import label_ip
+from lakekit.operators.audit import flow_rule_matches, label_ip
 from lakekit.session import ensure_utc
 from lakekit.sources.tables import read_table
 
@@ -99,3 +99,31 @@ def invalid_flow_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     flows = read_table(spark, tables_dir, "flow_logs").select("src_ip", "bytes", "start_time")
     return flows.where(~is_valid_ipv4(F.col("src_ip"))).groupBy("src_ip").agg(
         F.count(F.lit(1)).alias("flows"), F.sum("bytes").alias("bytes"), F.min("start_time").alias("first_seen"))
+
+
+def firewall_rule_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every firewall rule with the flows it matched, the flows it decided (won), their bytes
+    and the first and last matched flow start; rules never hit are candidates for removal.
+
+    Disabled rules are listed with zero hits.  Counts are one aggregation per rule over the
+    (flow, matching rule) pairs, combined map-side, so a rule matching most flows stays cheap.
+    """
+    ensure_utc(spark)
+    flows = read_table(spark, tables_dir, "flow_logs").select(
+        "flow_id", "start_time", "src_ip", "protocol", "dst_port", "target_tags", "bytes")
+    rules = read_table(spark, tables_dir, "firewall_rules")
+    hits = flow_rule_matches(flows, rules).groupBy("rule_name").agg(
+        F.count(F.lit(1)).alias("flows_matched"),
+        F.count_if("won").alias("flows_won"),
+        F.sum(F.when(F.col("won"), F.col("bytes"))).alias("bytes_won"),
+        F.min("start_time").alias("first_hit"),
+        F.max("start_time").alias("last_hit"),
+    )
+    listed = rules.select("rule_name", "priority", F.lower("action").alias("action"), "disabled")
+    return listed.join(hits, "rule_name", "left").select(
+        "rule_name", "priority", "action", "disabled",
+        F.coalesce("flows_matched", F.lit(0)).alias("flows_matched"),
+        F.coalesce("flows_won", F.lit(0)).alias("flows_won"),
+        F.coalesce("bytes_won", F.lit(0)).cast("bigint").alias("bytes_won"),
+        "first_hit", "last_hit",
+    )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakekit.functions.ipv4 import ipv4_to_long, is_valid_ipv4, parse_cidr
-from lakekit.operators.audit import audit_access, audit_claims, classify_flows, label_ip
+from lakekit.operators.audit import audit_access, audit_claims, classify_flows, flow_rule_matches, label_ip
 
 
 def test_validity_cases(spark):
@@ -155,3 +155,21 @@ def test_large_rule_sets_take_the_join_path_with_equal_labels(spark):
     small = sorted(classify_flows(flows, rules).collect())
     large = sorted(classify_flows(flows, rules, rule_limit=2).collect())
     assert small == large
+
+
+def test_rule_matches_agree_across_paths_and_with_the_verdicts(spark):
+    rules = spark.createDataFrame(RULES, RULE_SCHEMA)
+    rng = random.Random(11)
+    flows = spark.createDataFrame([
+        (i, rng.choice(["10.1.1.1", "8.8.8.8", "172.16.5.5", "bad", None, "172.31.255.255"]),
+         rng.choice(["tcp", "udp", " TCP ", "icmp"]), rng.choice([None, 22, 23, 80, 8085, 9000]),
+         rng.choice([None, [], ["web"], ["x", "web"]]))
+        for i in range(300)], FLOW_SCHEMA)
+    small = sorted(flow_rule_matches(flows, rules).select("flow_id", "rule_name", "won").collect())
+    large = sorted(flow_rule_matches(flows, rules, rule_limit=2).select("flow_id", "rule_name", "won").collect())
+    assert small == large and small
+    verdicts = {r.flow_id: (r.rule_name, r.matches) for r in classify_flows(flows, rules).collect()}
+    for flow_id, (winner, matches) in verdicts.items():
+        mine = [r for r in small if r.flow_id == flow_id]
+        assert len(mine) == matches
+        assert [r.rule_name for r in mine if r.won] == ([winner] if winner else [])
