@@ -104,6 +104,10 @@ def _verdict(winner: Column, src_ip: Column) -> Column:
 
 
 WINNER_TYPE = "struct<priority:int,deny_first:int,rule_name:string,action:string>"
+# Prefixes shorter than this many bits have at most 2^bits network numbers; their range joins
+# are salted over this many buckets so one network number does not land in one task.
+SHORT_PREFIX_BITS = 16
+SHORT_PREFIX_SALT = 64
 
 
 def _with_broadcast_hits(flows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -133,7 +137,10 @@ def _matching_pairs(flows: DataFrame, rules: DataFrame) -> DataFrame | None:
     is the rule's ``(priority, deny_first, rule_name, action)``; None without any source range.
 
     Rules are exploded by source range and equi-joined to flows on the network number, one
-    join per prefix length present (at most 33), so no nested loop is planned.
+    join per prefix length present (at most 33), so no nested loop is planned.  A short prefix
+    has few network numbers (``0.0.0.0/0`` has one), so its join would send most flows to a
+    few tasks; there flows are spread over ``SHORT_PREFIX_SALT`` buckets by a hash of
+    ``flow_id`` and those rules are copied once per bucket.
     """
     parsed = rules_table_rows(rules).select("r", F.explode("r.nets").alias("n"))
     prefixes = sorted((row.p for row in parsed.select(F.col("n.prefix").alias("p")).distinct().collect()),
@@ -145,7 +152,14 @@ def _matching_pairs(flows: DataFrame, rules: DataFrame) -> DataFrame | None:
     for p in prefixes:
         shift = 32 - p
         side = parsed.where(F.col("n.prefix") == p).select("r", F.shiftright("n.net", shift).alias("__key"))
-        hit = keyed.join(side, F.shiftright(keyed["__ip"], shift) == side["__key"]).where(
+        on = F.shiftright(keyed["__ip"], shift) == side["__key"]
+        left = keyed
+        if p < SHORT_PREFIX_BITS:
+            side = side.select("*", F.explode(F.sequence(F.lit(0), F.lit(SHORT_PREFIX_SALT - 1))).alias("__salt"))
+            left = keyed.select("*", F.pmod(F.xxhash64("flow_id"), F.lit(SHORT_PREFIX_SALT)).cast("int").alias(
+                "__fsalt"))
+            on = (F.shiftright(left["__ip"], shift) == side["__key"]) & (left["__fsalt"] == side["__salt"])
+        hit = left.join(side, on).where(
             F.coalesce(_rule_applies(F.col("r"), F.col("__proto"), F.col("__port"), F.col("__tags")), F.lit(False)))
         hit = hit.select("flow_id", F.struct("r.priority", "r.deny_first", "r.rule_name", "r.action").alias("w"))
         pairs = hit if pairs is None else pairs.unionByName(hit)

@@ -42,3 +42,18 @@ def test_daily_top_pods_limit_before_the_shuffle_by_day(spark, sf0001):
     by_day = plan.index("Exchange hashpartitioning(day")
     partial = [line for line in plan.splitlines() if "WindowGroupLimit" in line and "Partial" in line]
     assert partial and plan.index(partial[0]) > by_day
+
+
+def test_large_rule_sets_join_short_prefixes_on_a_salt(spark):
+    from lakekit.operators.audit import classify_flows
+
+    rules = spark.createDataFrame(
+        [("any-web", 1000, "allow", ["0.0.0.0/0"], ["tcp"], ["80"], [], False),
+         ("internal", 1000, "allow", ["10.1.2.0/24"], ["tcp"], [], [], False)],
+        "rule_name string, priority int, action string, source_ranges array<string>, protocols array<string>, "
+        "ports array<string>, target_tags array<string>, disabled boolean")
+    flows = spark.createDataFrame([(1, "10.1.2.3", "tcp", 80, None)],
+                                  "flow_id long, src_ip string, protocol string, dst_port int, target_tags array<string>")
+    plan = physical(classify_flows(flows, rules, rule_limit=1))
+    assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+    assert "__fsalt" in plan and "__salt" in plan
