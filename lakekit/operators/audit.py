@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 from lakekit.functions.ipv4 import ipv4_to_long, is_valid_ipv4, parse_cidr
 from lakekit.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small, fits_broadcast
 
+# Prefixes shorter than this many bits have at most 2^bits network numbers: a range table
+# grouped by network then has at most that many rows, and joins to ungrouped rules are salted
+# over SHORT_PREFIX_SALT buckets so one network number does not land in one task.
+SHORT_PREFIX_BITS = 16
+SHORT_PREFIX_SALT = 64
+
 
 def parsed_ranges(ranges: DataFrame, name_col: str = "range_name", cidr_col: str = "cidr") -> DataFrame:
     """``(range_name, prefix, net)`` for every well-formed CIDR (host bits cleared)."""
@@ -41,7 +47,8 @@ def label_ip(df: DataFrame, ip_col: str, ranges: DataFrame, name_col: str = "ran
         # One name per network of this length: the smallest name breaks ties.
         table = ranges_p.where(F.col("prefix") == p).groupBy(
             F.shiftright("net", shift).alias(f"__key{p}")).agg(F.min("range_name").alias(f"__name{p}"))
-        if small:
+        # A table of p-bit networks has at most 2^p rows, so short prefixes are always broadcast.
+        if small or p < SHORT_PREFIX_BITS:
             table = F.broadcast(table)
         out = out.join(table, F.shiftright(out["__ip"], shift) == table[f"__key{p}"], "left").drop(f"__key{p}")
         names.append((p, F.col(f"__name{p}")))
@@ -104,10 +111,6 @@ def _verdict(winner: Column, src_ip: Column) -> Column:
 
 
 WINNER_TYPE = "struct<priority:int,deny_first:int,rule_name:string,action:string>"
-# Prefixes shorter than this many bits have at most 2^bits network numbers; their range joins
-# are salted over this many buckets so one network number does not land in one task.
-SHORT_PREFIX_BITS = 16
-SHORT_PREFIX_SALT = 64
 
 
 def _with_broadcast_hits(flows: DataFrame, rules: DataFrame) -> DataFrame:
