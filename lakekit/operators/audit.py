@@ -27,19 +27,21 @@ def parsed_ranges(ranges: DataFrame, name_col: str = "range_name", cidr_col: str
 
 
 def label_ip(df: DataFrame, ip_col: str, ranges: DataFrame, name_col: str = "range_name",
-             cidr_col: str = "cidr") -> DataFrame:
+             cidr_col: str = "cidr", range_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Append ``valid``, ``range_name`` and ``prefix_len``: the most specific range containing
     the address in ``ip_col`` (ties on prefix length go to the smallest name).
 
     For each prefix length present among the ranges, the address is shifted right to its
     network number and equi-joined to the ranges of that length; the longest matching prefix
     wins.  Joins are equality joins (hash joins, never a nested loop) and the range table is
-    broadcast when its measured size allows.  Invalid addresses get null labels.
+    broadcast when it has at most ``range_limit`` rows; prefixes shorter than
+    ``SHORT_PREFIX_BITS`` are broadcast whatever the table size.  Invalid addresses get null
+    labels.
     """
     ranges_p = parsed_ranges(ranges, name_col, cidr_col)
     # At most 33 distinct values (prefix lengths 0..32), whatever the size of the range table.
     prefixes = sorted((r.prefix for r in ranges_p.select("prefix").distinct().collect()), reverse=True)
-    small = fits_broadcast(ranges_p)
+    small = fits_broadcast(ranges_p, range_limit)
     out = df.withColumn("__ip", ipv4_to_long(F.col(ip_col)))
     names = []
     for p in prefixes:

@@ -61,6 +61,20 @@ def test_label_ip_most_specific(spark, ranges):
     }
 
 
+
+def test_label_ip_large_range_tables_give_the_same_labels(spark, ranges):
+    flows = spark.createDataFrame(
+        [(1, "10.32.0.5"), (2, "10.200.0.1"), (3, "8.8.8.8"), (4, "192.168.1.200"), (5, "10.32.16.0"),
+         (6, "bad"), (7, None), (8, "10.32.15.255")],
+        "flow_id long, src_ip string")
+    small = label_ip(flows, "src_ip", ranges)
+    large = label_ip(flows, "src_ip", ranges, range_limit=1)
+    assert sorted(small.collect()) == sorted(large.collect())
+    hinted = label_ip(flows, "src_ip", ranges, range_limit=1)._jdf.queryExecution().optimizedPlan().toString()
+    # The /0 and /8 tables stay broadcast whatever the limit; the /20 and /24 ones lose the hint.
+    assert hinted.count("strategy=broadcast") == 2
+    assert "NestedLoop" not in large._jdf.queryExecution().executedPlan().toString()
+
 def test_label_ip_keeps_rows_with_repeated_addresses(spark, ranges):
     flows = spark.createDataFrame([(i, "10.32.0.5") for i in range(50)], "flow_id long, src_ip string")
     assert label_ip(flows, "src_ip", ranges).count() == 50
