@@ -184,6 +184,26 @@ def pod_crash_reasons_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def node_daily_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per node and UTC day: pod reports, distinct pods, failed reports (phase exactly
+    'Failed'), distinct pods that failed and the highest restart count, to spot bad nodes.
+
+    Reports are first combined per pod, then per node, so both distinct counts come from one
+    row per (node, day, pod) instead of two expanded distinct aggregations.
+    """
+    ensure_utc(spark)
+    events = read_table(spark, tables_dir, "pod_events")
+    per_pod = events.groupBy("node", F.to_date("ts").alias("day"), "pod_uid").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("phase") == "Failed").alias("failed"),
+        F.max("restart_count").alias("restarts"))
+    return per_pod.groupBy("node", "day").agg(
+        F.sum("events").cast("bigint").alias("events"),
+        F.count(F.lit(1)).alias("pods"),
+        F.sum("failed").cast("bigint").alias("failed_events"),
+        F.count_if(F.col("failed") > 0).alias("failed_pods"),
+        F.max("restarts").alias("max_restarts"))
+
 def consumer_lag_by_topic_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly consumer lag per topic and consumer group: numeric samples (repeats once), the
     largest and the average lag."""
