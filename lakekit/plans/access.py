@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.operators.audit import audit_access as resolve_access
-from lakekit.operators.audit import audit_claims
+from lakekit.operators.audit import audit_claims, label_ip
 from lakekit.operators.quality import AcceptedValues, Condition, ForeignKey, NotNull, Unique, check_quality
 from lakekit.session import ensure_utc
 from lakekit.sources.tables import read_table
@@ -107,3 +107,22 @@ def access_denials_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("denied"),
         F.count_distinct(F.struct("namespace", "k8s_sa")).alias("workloads"),
     )
+
+
+def access_calls_by_caller_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and workload, audited calls grouped by the most specific configured range
+    holding the caller address: calls, distinct caller addresses and denied calls.
+
+    Workload identity calls are expected from the pod network; calls from node or outside
+    ranges point at credentials used outside the workload.  An invalid caller address has a
+    null range.  The range table is a broadcast lookup, so the log is labelled where it is read.
+    """
+    ensure_utc(spark)
+    log = read_table(spark, tables_dir, "access_audit").select("ts", "namespace", "k8s_sa", "status", "caller_ip")
+    labelled = label_ip(log, "caller_ip", read_table(spark, tables_dir, "ip_ranges"))
+    return labelled.groupBy(F.to_date("ts").alias("day"), "namespace", "k8s_sa",
+                            F.col("range_name").alias("caller_range")).agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_distinct("caller_ip").alias("callers"),
+        F.count_if(F.col("status") == "PERMISSION_DENIED").alias("denied_calls"),
+    )
