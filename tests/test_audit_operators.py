@@ -187,3 +187,42 @@ def test_rule_matches_agree_across_paths_and_with_the_verdicts(spark):
         mine = [r for r in small if r.flow_id == flow_id]
         assert len(mine) == matches
         assert [r.rule_name for r in mine if r.won] == ([winner] if winner else [])
+
+
+def test_calls_by_caller_range_cover_outside_and_malformed_callers(spark, tmp_path):
+    import datetime as dt
+
+    from oracle import differences, reference_sql
+
+    from lakekit.plans.access import access_calls_by_caller_range
+    from lakekit.sources.tables import SCHEMAS
+
+    day = dt.datetime(2026, 11, 2, 9, tzinfo=dt.timezone.utc)
+    nxt = day + dt.timedelta(days=1)
+    # Made-up audit rows: pod, node, outside and malformed callers, and a call without namespace.
+    calls = [
+        (1, day, "spark", "ksa-spark", "jobs.insert", "t", "roles/x", "OK", "10.36.0.5"),
+        (2, day, "spark", "ksa-spark", "jobs.insert", "t", "roles/x", "PERMISSION_DENIED", "10.36.0.5"),
+        (3, day, "spark", "ksa-spark", "jobs.insert", "t", "roles/x", "OK", "10.32.0.9"),
+        (4, day, "spark", "ksa-spark", "jobs.insert", "t", "roles/x", "OK", "8.8.8.8"),
+        (5, day, "spark", "ksa-spark", "jobs.insert", "t", "roles/x", "OK", "999.1.1.1"),
+        (6, day, "spark", "ksa-spark", "jobs.insert", "t", "roles/x", "OK", "10.36.0.5 "),
+        (7, day, None, "ksa-x", "jobs.insert", "t", "roles/x", "OK", "10.36.0.6"),
+        (8, nxt, "spark", "ksa-spark", "jobs.insert", "t", "roles/x", "OK", "10.36.0.7"),
+    ]
+    spark.createDataFrame(calls, SCHEMAS["access_audit"]).write.parquet(f"{tmp_path}/access_audit.parquet")
+    spark.createDataFrame([("pods", "10.36.0.0/14"), ("nodes", "10.32.0.0/20"), ("internal", "10.0.0.0/8"),
+                           ("any", "0.0.0.0/0")], SCHEMAS["ip_ranges"]).write.parquet(f"{tmp_path}/ip_ranges.parquet")
+    out = access_calls_by_caller_range(spark, str(tmp_path))
+    got = {(r.day, r.namespace, r.k8s_sa, r.caller_range): (r.calls, r.callers, r.denied_calls) for r in out.collect()}
+    d0, d1 = day.date(), nxt.date()
+    assert got == {
+        (d0, "spark", "ksa-spark", "pods"): (2, 1, 1),
+        (d0, "spark", "ksa-spark", "nodes"): (1, 1, 0),
+        (d0, "spark", "ksa-spark", "any"): (1, 1, 0),
+        (d0, "spark", "ksa-spark", None): (2, 2, 0),
+        (d0, None, "ksa-x", "pods"): (1, 1, 0),
+        (d1, "spark", "ksa-spark", "pods"): (1, 1, 0),
+    }
+    problems = differences(out, str(tmp_path), reference_sql("access_calls_by_caller_range"))
+    assert not problems, "\n".join(problems)
