@@ -57,3 +57,8 @@ def test_large_rule_sets_join_short_prefixes_on_a_salt(spark):
     plan = physical(classify_flows(flows, rules, rule_limit=1))
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
     assert "__fsalt" in plan and "__salt" in plan
+
+
+def test_node_failures_count_distinct_pods_without_expanding_rows(spark, sf0001):
+    plan = physical(telemetry.node_daily_failures(spark, sf0001))
+    assert "Expand" not in plan and plan.count("Exchange hashpartitioning") == 2
