@@ -226,3 +226,21 @@ def test_calls_by_caller_range_cover_outside_and_malformed_callers(spark, tmp_pa
     }
     problems = differences(out, str(tmp_path), reference_sql("access_calls_by_caller_range"))
     assert not problems, "\n".join(problems)
+
+
+def test_join_path_long_and_short_prefixes_match_the_broadcast_path(spark):
+    rules = spark.createDataFrame([
+        ("host", 100, "deny", ["10.1.1.1/32"], ["tcp"], [], [], False),
+        ("subnet", 200, "allow", ["10.1.1.0/24", "172.16.9.0/24"], ["tcp", "udp"], ["22", "80-90"], [], False),
+        ("site", 300, "allow", ["10.1.0.0/16"], ["tcp"], [], ["web"], False),
+        ("everyone", 400, "deny", ["0.0.0.0/0"], ["udp"], [], [], False),
+    ], RULE_SCHEMA)
+    rng = random.Random(23)
+    flows = spark.createDataFrame([
+        (i, rng.choice(["10.1.1.1", "10.1.1.2", "10.1.2.3", "172.16.9.9", "8.8.8.8", "bad"]),
+         rng.choice(["tcp", "udp"]), rng.choice([None, 22, 85, 443]), rng.choice([None, ["web"]]))
+        for i in range(300)], FLOW_SCHEMA)
+    assert sorted(classify_flows(flows, rules).collect()) == sorted(classify_flows(flows, rules, rule_limit=1).collect())
+    small = sorted(flow_rule_matches(flows, rules).select("flow_id", "rule_name", "won").collect())
+    large = sorted(flow_rule_matches(flows, rules, rule_limit=1).select("flow_id", "rule_name", "won").collect())
+    assert small == large and {r.rule_name for r in small} == {"host", "subnet", "site", "everyone"}
