@@ -72,7 +72,10 @@ class KneserNeyModel:
             if n == 1:  # every symbol gets a probability, seen or not
                 seen = np.bincount(grams, weights=seen, minlength=SYMBOLS)
                 grams = np.arange(SYMBOLS)
-            taken = _discounts(seen)[np.minimum(seen, 3).astype(np.int64)]
+            discounts = _discounts(seen)
+            if n > 2:  # seen once, perhaps only in the text that is judged: no evidence
+                discounts[1] = 1
+            taken = discounts[np.minimum(seen, 3).astype(np.int64)]
             contexts, at = np.unique(grams >> SYMBOL_BITS, return_inverse=True)
             total = np.maximum(np.bincount(at, weights=seen), 1e-9)
             backoff = np.maximum(np.bincount(at, weights=taken) / total, 1e-9)

@@ -23,8 +23,9 @@ OWN_LANGUAGES = 15
 #: more for short texts, whose perplexity varies more: sqrt(1 + SHORT_WORDS / words) times as many.
 BAND_WIDTH = 10.0
 SHORT_WORDS = 100
-#: No band is narrower than this, in log10 perplexity.
-LEAST_SPREAD = 0.01
+#: Least reach of a band below and above the median, in log10 perplexity.  Above, it holds texts in
+#: another language than stated, which are no noise.
+LEAST_BELOW, LEAST_ABOVE = 0.1, 0.45
 SYMBOLS_BYTES = b"#*$%&|<>"
 _MIX = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
 
@@ -153,14 +154,14 @@ def judge_quality(documents: DataFrame) -> DataFrame:
         usual.join(F.broadcast(middle), "language_group")
         .groupBy("language_group", "middle")
         .agg(F.percentile_approx(F.abs(F.col("log10_perplexity") - F.col("middle")), 0.5, 10000).alias("deviation"))
-        .withColumn("reach", BAND_WIDTH * F.greatest(1.4826 * F.col("deviation"), F.lit(LEAST_SPREAD)))
+        .withColumn("reach", BAND_WIDTH * 1.4826 * F.col("deviation"))
         .select("language_group", "middle", "reach")
     )
-    reach = F.col("reach") * F.sqrt(1 + SHORT_WORDS / F.greatest("n_words", F.lit(1)))
+    shortness = F.sqrt(1 + SHORT_WORDS / F.greatest("n_words", F.lit(1)))
     return (
         measured.join(F.broadcast(spread), "language_group", "left")
-        .withColumn("perplexity_low", F.col("middle") - reach)
-        .withColumn("perplexity_high", F.col("middle") + reach)
+        .withColumn("perplexity_low", F.col("middle") - shortness * F.greatest("reach", F.lit(LEAST_BELOW)))
+        .withColumn("perplexity_high", F.col("middle") + shortness * F.greatest("reach", F.lit(LEAST_ABOVE)))
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("log10_perplexity").between(F.col("perplexity_low"), F.col("perplexity_high")), F.lit(True)))
         .drop("language_group", "middle", "reach")
     )
