@@ -36,7 +36,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces of all documents with their places in training sequences."""
-    return sequence_packing.pack_documents(docs, load_vocabulary(tokenizer_file("byte_bpe_50k.json")), keep_ids=True)
+    return sequence_packing.pack_documents(docs, load_vocabulary(tokenizer_file("byte_bpe_50k.json")))
 
 
 STAGES = [

@@ -175,6 +175,16 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
+def keep_first_of_group(documents: DataFrame) -> DataFrame:
+    """One document of each group, with all its columns; rows repeated in doc_id and text become one.
+
+    Documents without doc_id all stay.
+    """
+    kept = group_near_duplicates(documents).where("kept and doc_id is not null").select("doc_id").distinct()
+    chosen = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return chosen.unionByName(documents.where("doc_id is null"))
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near duplicates of every document."""
     return group_near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -7,6 +7,8 @@ it stands noise, far below it text that only repeats stock phrases.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -71,8 +73,8 @@ def _count_grams(batches):
 
     sizes: dict[int, int] = {}
     for batch in batches:
-        for group, text in zip(batch["language_group"].to_pylist(), batch["text"], strict=True):
-            for codes in gram_codes((text.as_py() or "").encode("utf-8", "surrogatepass")):
+        for group, data in zip(batch["language_group"].to_pylist(), batch["data"], strict=True):
+            for codes in gram_codes(data.as_py() or b""):
                 waiting.setdefault(group, []).append(codes)
                 sizes[group] = sizes.get(group, 0) + len(codes)
                 if sizes[group] > GRAMS * 2:
@@ -90,81 +92,103 @@ def _count_grams(batches):
             )
 
 
-def train_models(documents: DataFrame) -> dict[int, KneserNeyModel]:
-    """One model per language group, from n-gram counts over all documents.
+@dataclass
+class QualityModel:
+    """Language models and perplexity bands by language group.
+
+    languages: languages with a group of their own; groups are their places, all others share the next.
+    bands: median of log10 perplexity and the reach of the band to either side, for long texts.
+    """
 
-    At most ``(OWN_LANGUAGES + 1) * 2**20`` counts reach the driver, whatever the corpus holds.
+    languages: dict[str | None, int]
+    models: dict[int, KneserNeyModel]
+    bands: dict[int, tuple[float, float]]
+
+    def judge(self, lang: str | None, text: str | None) -> tuple:
+        """Counts of a text, base_failed, log10 perplexity, band and kept."""
+        counts = text_counts(text)
+        n_words, repeated = counts[0], counts[-1]
+        failed = n_words < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n_words
+        data = (text or "").encode("utf-8", "surrogatepass")
+        group = self.languages.get(lang, len(self.languages))
+        if not data or group not in self.bands:
+            return *counts, failed, None, None, None, not failed
+        perplexity = -self.models[group].text_log10(data) / len(data)
+        middle, reach = self.bands[group]
+        width = (1 + SHORT_WORDS / max(n_words, 1)) ** 0.5
+        low, high = middle - width * max(reach, LEAST_BELOW), middle + width * max(reach, LEAST_ABOVE)
+        return *counts, failed, perplexity, low, high, not failed and low <= perplexity <= high
+
+
+def fit_quality(documents: DataFrame) -> QualityModel:
+    """Language models and bands from all documents (text, lang).
+
+    The driver receives at most ``(OWN_LANGUAGES + 1) * 2**20`` counts, whatever the corpus holds.
     """
+    top = documents.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(OWN_LANGUAGES).collect()
+    languages = {row["lang"]: place for place, row in enumerate(top)}
+    group = F.lit(len(languages))
+    for lang, place in languages.items():
+        group = F.when(F.col("lang").eqNullSafe(F.lit(lang)), place).otherwise(group)
+    grouped = documents.select(group.cast("int").alias("language_group"), F.encode("text", "utf-8").alias("data"))
     counts = (
-        documents.select("language_group", "text")
-        .mapInArrow(_count_grams, "language_group int, gram int, n long")
+        grouped.mapInArrow(_count_grams, "language_group int, gram int, n long")
         .groupBy("language_group", "gram")
         .agg(F.sum("n").alias("n"))
         .toPandas()
     )
-    return {int(g): KneserNeyModel(rows["gram"].to_numpy(), rows["n"].to_numpy()) for g, rows in counts.groupby("language_group")}
+    models = {int(g): KneserNeyModel(rows["gram"].to_numpy(), rows["n"].to_numpy()) for g, rows in counts.groupby("language_group")}
+    shared = documents.sparkSession.sparkContext.broadcast(models)
 
+    def score(batches):
+        for batch in batches:
+            pairs = zip(batch["language_group"].to_pylist(), batch["data"].to_pylist(), strict=True)
+            scores = [-shared.value[group].text_log10(data) / len(data) if data else None for group, data in pairs]
+            yield pa.RecordBatch.from_arrays([batch["language_group"], pa.array(scores, pa.float64())], ["language_group", "score"])
 
-def with_language_group(documents: DataFrame) -> DataFrame:
-    """Adds language_group: the rank of the language by documents, or OWN_LANGUAGES for the others."""
-    top = documents.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(OWN_LANGUAGES).collect()
-    group = F.lit(OWN_LANGUAGES)
-    for rank, row in enumerate(top):
-        group = F.when(F.col("lang").eqNullSafe(F.lit(row["lang"])), rank).otherwise(group)
-    return documents.withColumn("language_group", group.cast("int"))
+    quartiles = grouped.mapInArrow(score, "language_group int, score double").groupBy("language_group")
+    found = quartiles.agg(F.percentile_approx("score", [0.25, 0.5, 0.75], 10000).alias("q")).collect()
+    bands = {r["language_group"]: (r["q"][1], BAND_WIDTH * (r["q"][2] - r["q"][0]) / 1.349) for r in found if r["q"]}
+    return QualityModel(languages, models, bands)
 
 
-def judge_quality(documents: DataFrame) -> DataFrame:
-    """Judges every document; needs columns doc_id, text and lang, and ignores all others.
+def judge_quality(documents: DataFrame, model: QualityModel | None = None) -> DataFrame:
+    """Judges every document by a model, which is fitted to them if none is given.
 
-    Returns one row per input row: doc_id, lang, n_words, word_chars,
-    n_symbols, n_dup_lines, n_repeat_words, base_failed, log10_perplexity (null without text),
-    perplexity_low and perplexity_high (the band), and kept.  A null text counts as no words and is
-    rejected; a null language is a language of its own.  Repeated rows are judged alike.
+    Returns one row per input row: doc_id, lang, n_words, word_chars, n_symbols, n_dup_lines,
+    n_repeat_words, base_failed, log10_perplexity, perplexity_low and perplexity_high (the band; null
+    without text) and kept.  Needs doc_id, text and lang and ignores other columns.  A null text
+    counts as no words and is rejected; a null language is a language of its own.
     """
-    spark = documents.sparkSession
-    grouped = with_language_group(documents.select("doc_id", "text", "lang"))
-    models = spark.sparkContext.broadcast(train_models(grouped))
+    shared = documents.sparkSession.sparkContext.broadcast(model or fit_quality(documents))
+    doc_id = documents.schema["doc_id"].dataType.simpleString()
+    schema = (
+        f"doc_id {doc_id}, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
+        " base_failed boolean, log10_perplexity double, perplexity_low double, perplexity_high double, kept boolean"
+    )
 
-    def measure(batches):
+    def judge(batches):
+        types = [pa.int64()] * 5 + [pa.bool_()] + [pa.float64()] * 3 + [pa.bool_()]
+        names = [field.split()[0] for field in schema.split(",")]
         for batch in batches:
-            rows, scores = [], []
-            for group, text in zip(batch["language_group"].to_pylist(), batch["text"], strict=True):
-                text = text.as_py() or ""
-                rows.append(text_counts(text))
-                data = text.encode("utf-8", "surrogatepass")
-                scores.append(-models.value[group].text_log10(data) / len(data) if data else None)
-            counts = [pa.array(column, pa.int64()) for column in zip(*rows, strict=True)] if rows else [pa.array([], pa.int64())] * 5
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["lang"], batch["language_group"], *counts, pa.array(scores, pa.float64())],
-                ["doc_id", "lang", "language_group", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log10_perplexity"],
-            )
+            rows = [shared.value.judge(lang, text.as_py()) for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True)]
+            columns = zip(*rows, strict=True) if rows else [()] * len(types)
+            found = [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], *found], names)
 
-    doc_id = documents.schema["doc_id"].dataType.simpleString()
-    measured = grouped.mapInArrow(
-        measure,
-        f"doc_id {doc_id}, lang string, language_group int, n_words long, word_chars long, n_symbols long,"
-        " n_dup_lines long, n_repeat_words long, log10_perplexity double",
-    ).checkpoint()
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    measured = measured.withColumn("base_failed", failed)
-    usual = measured.where(~F.col("base_failed"))
-    middle = usual.groupBy("language_group").agg(F.percentile_approx("log10_perplexity", 0.5, 10000).alias("middle"))
-    spread = (
-        usual.join(F.broadcast(middle), "language_group")
-        .groupBy("language_group", "middle")
-        .agg(F.percentile_approx(F.abs(F.col("log10_perplexity") - F.col("middle")), 0.5, 10000).alias("deviation"))
-        .withColumn("reach", BAND_WIDTH * 1.4826 * F.col("deviation"))
-        .select("language_group", "middle", "reach")
-    )
-    shortness = F.sqrt(1 + SHORT_WORDS / F.greatest("n_words", F.lit(1)))
-    return (
-        measured.join(F.broadcast(spread), "language_group", "left")
-        .withColumn("perplexity_low", F.col("middle") - shortness * F.greatest("reach", F.lit(LEAST_BELOW)))
-        .withColumn("perplexity_high", F.col("middle") + shortness * F.greatest("reach", F.lit(LEAST_ABOVE)))
-        .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("log10_perplexity").between(F.col("perplexity_low"), F.col("perplexity_high")), F.lit(True)))
-        .drop("language_group", "middle", "reach")
-    )
+    return documents.select("doc_id", "lang", "text").mapInArrow(judge, schema)
+
+
+def keep_good(documents: DataFrame, model: QualityModel | None = None) -> DataFrame:
+    """The documents that the rules keep, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model or fit_quality(documents))
+
+    def choose(batches):
+        for batch in batches:
+            pairs = zip(batch["lang"].to_pylist(), batch["text"], strict=True)
+            yield batch.filter(pa.array([shared.value.judge(lang, text.as_py())[-1] for lang, text in pairs], pa.bool_()))
+
+    return documents.mapInArrow(choose, documents.schema)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
