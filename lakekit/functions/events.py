@@ -24,7 +24,7 @@ ACCEPTED_EVENT_TYPES = ("view", "submit", "review", "reward", "error", "signup")
 # Top-level keys of the event schema.
 EXPECTED_EVENT_KEYS = ("event_id", "user_id", "event_type", "ts", "value", "props")
 
-ISO_8601_UTC_OR_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+ISO_8601_UTC_OR_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 
 DECODED_FIELDS = (
     ("event_id", "bigint"),
@@ -37,9 +37,28 @@ DECODED_FIELDS = (
     ("note", "string"),
 )
 
+# Stands after the text when it is parsed, so that text after its first value is noticed.
+_END = "end of the text"
+
+
 def json_object(text: Column) -> Column:
-    """The text parsed as a variant when it is a JSON object, else null."""
-    return F.when(text.rlike(r"^\s*\{"), F.call_function("try_parse_json", text))
+    """The text parsed as a variant when all of it is one JSON object, else null.
+
+    The JSON parser ignores what follows the first value.  The text is therefore parsed as the first
+    item of an array whose second item must be the end marker.
+    """
+    items = F.when(text.rlike(r"^\s*\{"), F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))))
+
+    def only_object(parsed: Column) -> Column:
+        ends = F.call_function("try_variant_get", parsed, F.lit("$[1]"), F.lit("string")) == _END
+        return F.when(ends, F.call_function("variant_get", parsed, F.lit("$[0]"), F.lit("variant")))
+
+    return F.get(F.transform(F.array(items), only_object), 0)  # the lambda lets the text be parsed once
+
+
+def trim_space(text: Column) -> Column:
+    """The text without white space of any kind around it."""
+    return F.regexp_replace(text, r"^\s+|\s+\z", "")
 
 
 def _typ(path: str) -> Column:
@@ -83,7 +102,7 @@ def with_decoded_event(df, text_col: str = "body", keep_object: bool = False):
         "status",
         F.when(ok, _get("$.event_id", "bigint")).alias("event_id"),
         F.when(ok, _get("$.user_id", "bigint")).alias("user_id"),
-        F.when(ok, F.lower(F.trim(_get("$.event_type", "string")))).alias("event_type"),
+        F.when(ok, normalize_event_type(_get("$.event_type", "string"))).alias("event_type"),
         F.when(ok, F.col("__ts")).alias("ts"),
         F.when(ok & (value_t.isin("BIGINT", "DOUBLE", "FLOAT") | value_t.startswith("DECIMAL")),
                _get("$.value", "double")).alias("value"),
@@ -100,7 +119,7 @@ def raw_event_type() -> Column:
 
 
 def normalize_event_type(c: Column) -> Column:
-    return F.lower(F.trim(c))
+    return F.lower(trim_space(c))
 
 
 def is_accepted_event_type(c: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4_PATTERN = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+IPV4_PATTERN = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 FULL_MASK = 0xFFFFFFFF
 
 
@@ -42,7 +42,7 @@ def prefix_mask(prefix: Column) -> Column:
 def parse_cidr(text: Column) -> Column:
     """``struct(net, prefix, lo, hi)`` for CIDR text, null when malformed."""
     addr = F.substring_index(text, "/", 1)
-    prefix = F.when(text.rlike(r"^[^/]+/([0-9]|[12][0-9]|3[0-2])$"),
+    prefix = F.when(text.rlike(r"^[^/]+/([0-9]|[12][0-9]|3[0-2])\z"),
                     F.substring_index(text, "/", -1).cast("int"))
     ip = ipv4_to_long(addr)
     mask = prefix_mask(prefix)

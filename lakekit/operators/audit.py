@@ -10,15 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakekit.functions.events import json_object
 from lakekit.functions.ipv4 import ipv4_to_long, is_valid_ipv4, parse_cidr
 from lakekit.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small, fits_broadcast
 
-# Prefixes shorter than this many bits have at most 2^bits network numbers: a range table
-# grouped by network then has at most that many rows, and joins to ungrouped rules are salted
-# over SHORT_PREFIX_SALT buckets so one network number does not land in one task.
-SHORT_PREFIX_BITS = 16
-SHORT_PREFIX_SALT = 64
-
 
 def parsed_ranges(ranges: DataFrame, name_col: str = "range_name", cidr_col: str = "cidr") -> DataFrame:
     """``(range_name, prefix, net)`` for every well-formed CIDR (host bits cleared)."""
@@ -34,9 +29,7 @@ def label_ip(df: DataFrame, ip_col: str, ranges: DataFrame, name_col: str = "ran
     For each prefix length present among the ranges, the address is shifted right to its
     network number and equi-joined to the ranges of that length; the longest matching prefix
     wins.  Joins are equality joins (hash joins, never a nested loop) and the range table is
-    broadcast when it has at most ``range_limit`` rows; prefixes shorter than
-    ``SHORT_PREFIX_BITS`` are broadcast whatever the table size.  Invalid addresses get null
-    labels.
+    broadcast when it has at most ``range_limit`` rows.  Invalid addresses get null labels.
     """
     ranges_p = parsed_ranges(ranges, name_col, cidr_col)
     # At most 33 distinct values (prefix lengths 0..32), whatever the size of the range table.
@@ -49,8 +42,7 @@ def label_ip(df: DataFrame, ip_col: str, ranges: DataFrame, name_col: str = "ran
         # One name per network of this length: the smallest name breaks ties.
         table = ranges_p.where(F.col("prefix") == p).groupBy(
             F.shiftright("net", shift).alias(f"__key{p}")).agg(F.min("range_name").alias(f"__name{p}"))
-        # A table of p-bit networks has at most 2^p rows, so short prefixes are always broadcast.
-        if small or p < SHORT_PREFIX_BITS:
+        if small:
             table = F.broadcast(table)
         out = out.join(table, F.shiftright(out["__ip"], shift) == table[f"__key{p}"], "left").drop(f"__key{p}")
         names.append((p, F.col(f"__name{p}")))
@@ -66,33 +58,29 @@ def label_ip(df: DataFrame, ip_col: str, ranges: DataFrame, name_col: str = "ran
 
 def _port_span(p: Column) -> Column:
     """``struct(lo, hi)`` for a port text ``n`` or ``a-b`` (null when malformed)."""
-    ok = p.rlike(r"^[0-9]+(-[0-9]+)?$")
+    ok = p.rlike(r"^[0-9]+(-[0-9]+)?\z")
     return F.when(ok, F.struct(
         F.substring_index(p, "-", 1).try_cast("int").alias("lo"),
         F.substring_index(p, "-", -1).try_cast("int").alias("hi")))
 
 
-def rules_table(rules: DataFrame) -> DataFrame:
-    """Enabled firewall rules as one row holding an array of parsed rules."""
-    return rules_table_rows(rules).agg(F.collect_list("r").alias("__rules")).withColumn("__one", F.lit(1))
-
-
-def rules_table_rows(rules: DataFrame) -> DataFrame:
-    """Enabled firewall rules, one parsed struct ``r`` per rule."""
-    enabled = rules.where(~F.coalesce(F.col("disabled"), F.lit(False)))
-    parsed = enabled.select(F.struct(
+def parsed_rules(rules: DataFrame) -> DataFrame:
+    """Enabled firewall rules, one row per rule and source range: a parsed struct ``r``, the range's ``prefix`` and ``net``."""
+    enabled = rules.where(~F.coalesce(F.col("disabled"), F.lit(False))).groupBy(*rules.columns).agg(
+        F.count(F.lit(1)).cast("int").alias("copies"))
+    nets = F.filter(F.transform(F.coalesce(F.col("source_ranges"), F.array()), parse_cidr), lambda c: c.isNotNull())
+    parsed = enabled.select(F.explode(nets).alias("n"), F.struct(
         F.col("priority").alias("priority"),
         F.when(F.lower(F.col("action")) == "deny", 0).otherwise(1).alias("deny_first"),
         F.col("rule_name").alias("rule_name"),
         F.lower(F.col("action")).alias("action"),
-        F.filter(F.transform(F.coalesce(F.col("source_ranges"), F.array()), parse_cidr),
-                 lambda c: c.isNotNull()).alias("nets"),
+        F.col("copies").alias("copies"),
         F.transform(F.coalesce(F.col("protocols"), F.array()), lambda x: F.lower(F.trim(x))).alias("protocols"),
         F.coalesce(F.col("ports"), F.array().cast("array<string>")).alias("ports_text"),
         F.transform(F.coalesce(F.col("ports"), F.array().cast("array<string>")), _port_span).alias("ports"),
         F.coalesce(F.col("target_tags"), F.array().cast("array<string>")).alias("tags"),
     ).alias("r"))
-    return parsed
+    return parsed.select("r", "n.prefix", "n.net")
 
 
 def _rule_applies(r: Column, proto: Column, port: Column, tags: Column) -> Column:
@@ -112,88 +100,39 @@ def _verdict(winner: Column, src_ip: Column) -> Column:
     )
 
 
-WINNER_TYPE = "struct<priority:int,deny_first:int,rule_name:string,action:string>"
-
-
-def _with_broadcast_hits(flows: DataFrame, rules: DataFrame) -> DataFrame:
+def _with_hits(flows: DataFrame, rules: DataFrame) -> DataFrame:
     """Flows with ``__hit`` (the matching parsed rules) and ``__win`` (the winner's
-    ``(priority, deny_first, rule_name, action)``), the rules joined as one broadcast row."""
-    table = F.broadcast(rules_table(rules))
-    # Address, protocol and tags are computed once per flow, before the join, instead of inside
-    # the per-rule lambdas where they would be evaluated for every rule and range.
-    keyed = flows.select(
-        "*", ipv4_to_long(F.col("src_ip")).alias("__ip"), F.lower(F.trim(F.col("protocol"))).alias("__proto"),
-        F.coalesce(F.col("target_tags"), F.array().cast("array<string>")).alias("__tags"), F.lit(1).alias("__one"))
-    ip, proto, port, tags = F.col("__ip"), F.col("__proto"), F.col("dst_port"), F.col("__tags")
-
-    def matches(r: Column) -> Column:
-        in_range = F.exists(r["nets"], lambda n: (ip >= n["lo"]) & (ip <= n["hi"]))
-        return F.coalesce(in_range & _rule_applies(r, proto, port, tags), F.lit(False))
-
-    labelled = keyed.join(table, "__one", "left").withColumn(
-        "__hit", F.filter(F.coalesce(F.col("__rules"), F.array()), matches))
-    winner = F.array_min(F.transform(F.col("__hit"), lambda r: F.struct(
-        r["priority"], r["deny_first"], r["rule_name"], r["action"])))
-    return labelled.withColumn("__win", winner)
-
+    ``(priority, deny_first, rule_name, action)``).
 
-def _matching_pairs(flows: DataFrame, rules: DataFrame) -> DataFrame | None:
-    """Distinct ``(flow_id, w)`` pairs of flows and the enabled rules matching them, where ``w``
-    is the rule's ``(priority, deny_first, rule_name, action)``; None without any source range.
-
-    Rules are exploded by source range and equi-joined to flows on the network number, one
-    join per prefix length present (at most 33), so no nested loop is planned.  A short prefix
-    has few network numbers (``0.0.0.0/0`` has one), so its join would send most flows to a
-    few tasks; there flows are spread over ``SHORT_PREFIX_SALT`` buckets by a hash of
-    ``flow_id`` and those rules are copied once per bucket.
+    Rules are grouped into one row per source network.  For each prefix length present (at most
+    33) the flow's address is shifted to its network number and joined to that table, so a flow
+    meets only rules whose range holds its address, and keeps those whose other conditions fit.
+    Flows are never aggregated, so this works on a stream too.
     """
-    parsed = rules_table_rows(rules).select("r", F.explode("r.nets").alias("n"))
-    prefixes = sorted((row.p for row in parsed.select(F.col("n.prefix").alias("p")).distinct().collect()),
-                      reverse=True)
-    keyed = flows.select("flow_id", ipv4_to_long(F.col("src_ip")).alias("__ip"),
-                         F.lower(F.trim(F.col("protocol"))).alias("__proto"), F.col("dst_port").alias("__port"),
-                         F.coalesce(F.col("target_tags"), F.array().cast("array<string>")).alias("__tags"))
-    pairs = None
+    ranges = parsed_rules(rules)
+    prefixes = sorted(row.prefix for row in ranges.select("prefix").distinct().collect())
+    small = fits_broadcast(ranges)
+    out = flows.select(
+        "*", ipv4_to_long(F.col("src_ip")).alias("__ip"), F.lower(F.trim(F.col("protocol"))).alias("__proto"),
+        F.coalesce(F.col("target_tags"), F.array().cast("array<string>")).alias("__tags"))
     for p in prefixes:
         shift = 32 - p
-        side = parsed.where(F.col("n.prefix") == p).select("r", F.shiftright("n.net", shift).alias("__key"))
-        on = F.shiftright(keyed["__ip"], shift) == side["__key"]
-        left = keyed
-        if p < SHORT_PREFIX_BITS:
-            side = side.select("*", F.explode(F.sequence(F.lit(0), F.lit(SHORT_PREFIX_SALT - 1))).alias("__salt"))
-            left = keyed.select("*", F.pmod(F.xxhash64("flow_id"), F.lit(SHORT_PREFIX_SALT)).cast("int").alias(
-                "__fsalt"))
-            on = (F.shiftright(left["__ip"], shift) == side["__key"]) & (left["__fsalt"] == side["__salt"])
-        hit = left.join(side, on).where(
-            F.coalesce(_rule_applies(F.col("r"), F.col("__proto"), F.col("__port"), F.col("__tags")), F.lit(False)))
-        hit = hit.select("flow_id", F.struct("r.priority", "r.deny_first", "r.rule_name", "r.action").alias("w"))
-        pairs = hit if pairs is None else pairs.unionByName(hit)
-    return None if pairs is None else pairs.distinct()
-
-
-def _classify_by_join(flows: DataFrame, rules: DataFrame) -> DataFrame:
-    """The same labels for rule sets too large to broadcast.
-
-    Matching pairs (:func:`_matching_pairs`) are reduced per flow to the winner and the number
-    of distinct matching rules, then joined back to the flows by ``flow_id`` (which must be
-    unique).
-    """
-    pairs = _matching_pairs(flows, rules)
-    if pairs is None:
-        per_flow = flows.select("flow_id").limit(0).select(
-            "flow_id", F.lit(None).cast(WINNER_TYPE).alias("__win"), F.lit(0).alias("__n"))
-    else:
-        per_flow = pairs.groupBy("flow_id").agg(F.min("w").alias("__win"), F.count(F.lit(1)).alias("__n"))
-    out = flows.join(per_flow, "flow_id", "left")
-    return out.select(
-        *[flows[c] for c in flows.columns],
-        _verdict(F.col("__win"), flows["src_ip"]).alias("verdict"),
-        F.col("__win.rule_name").alias("rule_name"),
-        F.coalesce(F.col("__n"), F.lit(0)).cast("int").alias("matches"),
-    )
-
-
-def classify_flows(flows: DataFrame, rules: DataFrame, rule_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+        table = ranges.where(F.col("prefix") == p).groupBy(F.shiftright("net", shift).alias("__net")).agg(
+            F.collect_set("r").alias("__rules"))
+        table = F.broadcast(table) if small else table
+        joined = out.join(table, F.shiftright(out["__ip"], shift) == table["__net"], "left")
+        fits = F.filter("__rules", lambda r: F.coalesce(
+            _rule_applies(r, F.col("__proto"), F.col("dst_port"), F.col("__tags")), F.lit(False)))
+        out = joined.select(*out.columns, F.coalesce(fits, F.array()).alias(f"__hit{p}"))
+    hits = F.array_distinct(F.concat(*[F.col(f"__hit{p}") for p in prefixes])) if prefixes else F.array().cast(
+        f"array<{ranges.schema['r'].dataType.simpleString()}>")
+    repeated = F.flatten(F.transform(hits, lambda r: F.array_repeat(r, r["copies"])))  # as often as the rule is listed
+    hit = out.select(*flows.columns, repeated.alias("__hit"))
+    return hit.withColumn("__win", F.array_min(F.transform("__hit", lambda r: F.struct(
+        r["priority"], r["deny_first"], r["rule_name"], r["action"]))))
+
+
+def classify_flows(flows: DataFrame, rules: DataFrame) -> DataFrame:
     """Append ``verdict`` (allowed, denied, unmatched, invalid), ``rule_name`` (the winner) and
     ``matches`` (matching enabled rules) to every flow.
 
@@ -201,15 +140,8 @@ def classify_flows(flows: DataFrame, rules: DataFrame, rule_limit: int = BROADCA
     lower-cased) is listed, the port is listed or inside a listed ``a-b`` range (an empty list
     means any port; a null port matches only an empty list) and the target tags are empty or
     overlap the flow's.  The lowest priority wins, then deny before allow, then the name.
-
-    The enabled rules travel as one broadcast row, so every flow is labelled where it is read,
-    in a single pass with no shuffle.  Rule sets above ``rule_limit`` rows take a join-based
-    path instead (see :func:`_classify_by_join`).
     """
-    if not fits_broadcast(rules, rule_limit):
-        return _classify_by_join(flows, rules)
-    labelled = _with_broadcast_hits(flows, rules)
-    return labelled.select(
+    return _with_hits(flows, rules).select(
         *[F.col(c) for c in flows.columns],
         _verdict(F.col("__win"), F.col("src_ip")).alias("verdict"),
         F.col("__win.rule_name").alias("rule_name"),
@@ -217,30 +149,18 @@ def classify_flows(flows: DataFrame, rules: DataFrame, rule_limit: int = BROADCA
     )
 
 
-def flow_rule_matches(flows: DataFrame, rules: DataFrame, rule_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def flow_rule_matches(flows: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per flow and enabled rule matching it (rules as in :func:`classify_flows`): the
     flow's columns, ``rule_name`` and ``won`` (the rule decides the flow's verdict).
 
-    Flows matching no rule give no row.  Small rule sets travel as one broadcast row, so the
-    flow log is never shuffled; larger ones take the per-prefix equi-joins and join the pairs
-    with each flow's winner on ``flow_id`` (which must be unique).
+    Flows matching no rule give no row.
     """
-    if fits_broadcast(rules, rule_limit):
-        labelled = _with_broadcast_hits(flows, rules)
-        # explode_outer, then a filter on its output: a plain explode lets the optimizer add a
-        # non-empty filter below it that evaluates the rule matching a second time.
-        exploded = labelled.select(*[F.col(c) for c in flows.columns], F.explode_outer("__hit").alias("__r"),
-                                   "__win").where(F.col("__r").isNotNull())
-        return exploded.select(*flows.columns, F.col("__r.rule_name").alias("rule_name"),
-                               (F.col("__r.rule_name") == F.col("__win.rule_name")).alias("won"))
-    pairs = _matching_pairs(flows, rules)
-    if pairs is None:
-        return flows.limit(0).select(*flows.columns, F.lit(None).cast("string").alias("rule_name"),
-                                     F.lit(None).cast("boolean").alias("won"))
-    winners = pairs.groupBy("flow_id").agg(F.min("w").alias("__win"))
-    joined = flows.join(pairs.join(winners, "flow_id"), "flow_id")
-    return joined.select(*[flows[c] for c in flows.columns], F.col("w.rule_name").alias("rule_name"),
-                         (F.col("w") == F.col("__win")).alias("won"))
+    # explode_outer, then a filter on its output: a plain explode lets the optimizer add a
+    # non-empty filter below it that evaluates the rule matching a second time.
+    exploded = _with_hits(flows, rules).select(
+        *[F.col(c) for c in flows.columns], F.explode_outer("__hit").alias("__r"), "__win").where(F.col("__r").isNotNull())
+    return exploded.select(*flows.columns, F.col("__r.rule_name").alias("rule_name"),
+                           (F.col("__r.rule_name") == F.col("__win.rule_name")).alias("won"))
 
 
 def audit_access(log: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -278,8 +198,7 @@ def audit_claims(tokens: DataFrame, owner: str, repository: str, claims_col: str
     are JSON strings) and a ``verdict``: ``invalid`` (not a JSON object or a claim missing),
     ``wrong_owner``, ``wrong_repository`` or ``accepted``.  Comparisons are exact."""
     text = F.col(claims_col)
-    obj = F.when(text.rlike(r"^\s*\{"), F.call_function("try_parse_json", text))
-    with_obj = tokens.withColumn("__obj", obj)
+    with_obj = tokens.withColumn("__obj", json_object(text))
 
     def claim(name: str) -> Column:
         path = F.lit(f"$.{name}")

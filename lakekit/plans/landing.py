@@ -16,13 +16,14 @@ from lakekit.functions.events import (
     ACCEPTED_EVENT_TYPES,
     EXPECTED_EVENT_KEYS,
     is_accepted_event_type,
+    json_object,
     normalize_event_type,
     raw_event_type,
     with_decoded_event,
 )
 from lakekit.operators.quality import AcceptedValues, ForeignKey, InRange, NotNull, Unique, check_quality
 from lakekit.session import ensure_utc, new_run_dir
-from lakekit.sources.lake import write_parquet
+from lakekit.sources.lake import next_version, write_parquet
 from lakekit.sources.tables import read_table
 
 LINE_KEY = ["batch_id", "file_name", "line_no"]
@@ -38,20 +39,9 @@ def committed_batch_ids(batches: DataFrame) -> DataFrame:
     return batches.where(F.col("committed_at").isNotNull()).select("batch_id").distinct()
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over the cluster's cores when its scan yields fewer tasks.
-
-    JSON decoding is CPU-bound; a landing table stored as a few large row groups would
-    otherwise be decoded by a few tasks.  A large input already has more splits than cores and
-    is left as it is, so at scale this adds no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Ingest lines plus ``status`` and the decoded event fields (see ``functions.events``)."""
-    return with_decoded_event(spread(lines), "body")
+    return with_decoded_event(lines, "body")
 
 
 def committed_lines(lines: DataFrame, batches: DataFrame) -> DataFrame:
@@ -87,8 +77,8 @@ def curated_events_from(lines: DataFrame, batches: DataFrame) -> DataFrame:
 
 def curated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return curated_events_from(read_table(spark, tables_dir, "ingest_lines"),
-                               read_table(spark, tables_dir, "ingest_batches"))
+    batches = read_table(spark, tables_dir, "ingest_batches")
+    return curated_events_from(read_table(spark, tables_dir, "ingest_lines"), batches)
 
 
 def parse_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,8 +97,8 @@ def quarantine_rows(decoded_committed: DataFrame) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Committed lines that cannot be decoded, written to their own quarantine table."""
     ensure_utc(spark)
-    lines = read_table(spark, tables_dir, "ingest_lines")
     batches = read_table(spark, tables_dir, "ingest_batches")
+    lines = read_table(spark, tables_dir, "ingest_lines")
     out_dir = out_dir or new_run_dir(spark, "quarantine")
     path = write_parquet(quarantine_rows(decode_lines(committed_lines(lines, batches))),
                          f"{out_dir}/quarantine", mode="overwrite")
@@ -116,24 +106,18 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def land_events(lines: DataFrame, batches: DataFrame, lake_root: str) -> tuple[str, str]:
-    """Land committed batches into ``lake_root``: quarantine undecodable lines and write the
-    deduplicated curated events partitioned by event_date.
+    """Land committed batches as a new version under ``lake_root``: the undecodable lines in
+    quarantine, and the deduplicated curated events partitioned by event_date.  Returns both paths.
 
-    Both writes overwrite (curated replaces its event_date partitions dynamically), so a rerun
-    or a restart after a failure converges to the same tables without duplicates.
+    Every run computes and publishes both tables whole, so an event that moved to another date
+    leaves nothing behind.  Decoded lines are written once and both tables built from them.
     """
-    decoded = decode_lines(committed_lines(lines, batches)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        quarantine = write_parquet(quarantine_rows(decoded), f"{lake_root}/quarantine/app_events",
-                                   mode="overwrite")
-        curated = write_parquet(
-            choose_latest_copies(decoded.where(F.col("status") == "ok")),
-            f"{lake_root}/curated/app_events",
-            partition_by=["event_date"],
-            mode="replace_partitions",
-        )
-    finally:
-        decoded.unpersist()
+    spark = lines.sparkSession
+    version = next_version(spark, lake_root)
+    decoded = spark.read.parquet(write_parquet(decode_lines(committed_lines(lines, batches)), f"{version}/decoded"))
+    quarantine = write_parquet(quarantine_rows(decoded), f"{version}/quarantine")
+    curated = write_parquet(
+        choose_latest_copies(decoded.where(F.col("status") == "ok")), f"{version}/curated", partition_by=["event_date"])
     return curated, quarantine
 
 
@@ -145,16 +129,16 @@ def land_api_batches(spark: SparkSession, tables_dir: str, lake_root: str | None
     """Land committed API batches and return the curated events read back from the lake."""
     ensure_utc(spark)
     lake_root = lake_root or new_run_dir(spark, "lake")
-    lines = read_table(spark, tables_dir, "ingest_lines")
     batches = read_table(spark, tables_dir, "ingest_batches")
+    lines = read_table(spark, tables_dir, "ingest_lines")
     curated, _ = land_events(lines, batches, lake_root)
     return read_curated(spark, curated)
 
 
 def batch_manifest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch id, the manifest against the lines that actually landed, with a status."""
-    lines = read_table(spark, tables_dir, "ingest_lines")
     batches = read_table(spark, tables_dir, "ingest_batches")
+    lines = read_table(spark, tables_dir, "ingest_lines")
     manifest = batches.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("manifest_rows"),
         F.max(F.col("committed_at").isNotNull()).alias("committed"),
@@ -189,7 +173,7 @@ def batch_manifest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_event_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw event_type spelling in landing, its normalized form and whether it is accepted."""
     lines = read_table(spark, tables_dir, "ingest_lines").select("body")
-    decoded = with_decoded_event(spread(lines), "body", keep_object=True)
+    decoded = with_decoded_event(lines, "body", keep_object=True)
     raw = decoded.where(F.col("__obj").isNotNull()).select(raw_event_type().alias("raw_event_type"))
     return (
         raw.where(F.col("raw_event_type").isNotNull())
@@ -207,8 +191,7 @@ def raw_event_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schema_drift_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level JSON keys seen in landing bodies, flagged when outside the event schema."""
     lines = read_table(spark, tables_dir, "ingest_lines").select("body")
-    objects = spread(lines).where(F.col("body").rlike(r"^\s*\{")).where(
-        F.call_function("try_parse_json", F.col("body")).isNotNull())
+    objects = lines.where(json_object(F.col("body")).isNotNull())
     keys = objects.select(F.explode(F.array_distinct(F.json_object_keys("body"))).alias("key_name"))
     return keys.groupBy("key_name").agg(F.count(F.lit(1)).alias("lines")).select(
         "key_name", "lines", F.col("key_name").isin(*EXPECTED_EVENT_KEYS).alias("expected")
@@ -229,28 +212,27 @@ def line_errors_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_row_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per committed batch: lines = ok + quarantined, and ok = curated + superseded."""
-    lines = read_table(spark, tables_dir, "ingest_lines")
+    """Per committed batch: lines = ok + quarantined, and ok = curated + superseded.
+
+    Batches without lines have zeros.
+    """
     batches = read_table(spark, tables_dir, "ingest_batches")
+    lines = read_table(spark, tables_dir, "ingest_lines")
     decoded = decode_lines(committed_lines(lines, batches))
-    ok = decoded.where(F.col("status") == "ok")
-    # The chosen copy per event id, identified by its line key.
-    chosen = ok.groupBy("event_id").agg(
-        F.max(F.struct("received_at", "batch_id", "file_name", "line_no")).alias("k")
-    ).select("k.batch_id", "k.file_name", "k.line_no").withColumn("__chosen", F.lit(1))
-    marked = decoded.join(chosen, LINE_KEY, "left")
-    return marked.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("status") == "ok").alias("ok"),
-        F.count_if(F.col("status") != "ok").alias("quarantined"),
-        F.count(F.col("__chosen")).alias("curated"),
-    ).withColumn("superseded", F.col("ok") - F.col("curated"))
+    per_batch = decoded.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("status") == "ok").alias("ok"))
+    chosen = decoded.where(F.col("status") == "ok").groupBy("event_id").agg(
+        F.max(F.struct("received_at", "batch_id", "file_name", "line_no")).alias("k"))
+    curated = chosen.groupBy(F.col("k.batch_id").alias("batch_id")).agg(F.count(F.lit(1)).alias("curated"))
+    all_batches = committed_batch_ids(batches).join(per_batch, "batch_id", "left").join(curated, "batch_id", "left").na.fill(0)
+    return all_batches.select(
+        "batch_id", "lines", "ok", (F.col("lines") - F.col("ok")).alias("quarantined"), "curated",
+        (F.col("ok") - F.col("curated")).alias("superseded"))
 
 
 def duplicate_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event ids on two or more decoded committed lines, and whether the copies disagree."""
-    lines = read_table(spark, tables_dir, "ingest_lines")
     batches = read_table(spark, tables_dir, "ingest_batches")
+    lines = read_table(spark, tables_dir, "ingest_lines")
     ok = decode_lines(committed_lines(lines, batches)).where(F.col("status") == "ok")
     content = F.struct(*[c for c in EVENT_FIELDS if c != "event_id"])
     return (
@@ -274,8 +256,8 @@ def duplicate_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_event_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five quality checks over decoded committed events, before deduplication."""
-    lines = read_table(spark, tables_dir, "ingest_lines")
     batches = read_table(spark, tables_dir, "ingest_batches")
+    lines = read_table(spark, tables_dir, "ingest_lines")
     ok = decode_lines(committed_lines(lines, batches)).where(F.col("status") == "ok")
     event_checks = check_quality(ok, [
         NotNull("value_not_null", "value"),
@@ -299,7 +281,9 @@ def rebuild_event_partitions(spark: SparkSession, tables_dir: str, curated_path:
     """
     ensure_utc(spark)
     wanted = [F.to_date(F.lit(d)) for d in dates]
-    fresh = curated_events(spark, tables_dir).where(F.col("event_date").isin(*wanted))
+    staged = write_parquet(
+        curated_events(spark, tables_dir).where(F.col("event_date").isin(*wanted)), f"{new_run_dir(spark, 'rebuild')}/events")
+    fresh = spark.read.parquet(staged)
     table = f"__rebuild_{uuid.uuid4().hex[:12]}"
     spark.catalog.createTable(table, path=curated_path, source="parquet")
     mode_key = "spark.sql.sources.partitionOverwriteMode"
@@ -451,7 +435,11 @@ def newest_per_event(rows: DataFrame) -> DataFrame:
 
 
 def incremental_landing_load(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
-    """One scheduled run: land batches committed since the previous run into the curated table."""
+    """One scheduled run: land batches committed since the previous run into the curated table.
+
+    The manifest is listed before the lines, so a batch that arrives in between waits for the next run.
+    """
     ensure_utc(spark)
     loader = IncrementalLoader(spark, state_root or new_run_dir(spark, "incremental"))
-    return loader.run(read_table(spark, tables_dir, "ingest_lines"), read_table(spark, tables_dir, "ingest_batches"))
+    batches = read_table(spark, tables_dir, "ingest_batches")
+    return loader.run(read_table(spark, tables_dir, "ingest_lines"), batches)

@@ -7,14 +7,12 @@ That reduction is one aggregation with map-side partial results, not a sort per
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.operators.reconcile import delete_keys, diff_snapshots, find_missing, insert_missing, upsert
 from lakekit.session import new_run_dir
-from lakekit.sources.lake import write_parquet
+from lakekit.sources.lake import committed_versions, next_version, write_parquet
 from lakekit.sources.tables import read_table
 
 KEY = ["address"]
@@ -124,26 +122,11 @@ def duplicate_resource_addresses(spark: SparkSession, tables_dir: str) -> DataFr
     ).where(F.col("rows") > 1)
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and re.fullmatch(r"v=[0-9]+", name) and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    return sorted(versions)
-
-
 def merge_desired_state(state: DataFrame, desired: DataFrame, actual: DataFrame) -> DataFrame:
-    """The next state version: declared rows win, undeclared rows are deleted unless the
-    snapshot diff blocks their deletion."""
-    blocked = plan_changes(desired, actual).where(F.col("action") == "blocked").select(*KEY)
-    kept = state.join(blocked, KEY, "left_semi")
+    """The next state version: declared rows win, and only rows that the snapshot diff deletes
+    leave the stored state."""
+    deleted = plan_changes(desired, actual).where(F.col("action") == "delete").select(*KEY)
+    kept = state.join(deleted, KEY, "left_anti")
     return upsert(kept.select(*STATE_COLUMNS), _with_origin(desired, "desired"), KEY)
 
 
@@ -157,20 +140,11 @@ def apply_desired_state(spark: SparkSession, tables_dir: str, state_root: str |
     """
     state_root = (state_root or new_run_dir(spark, "state")).rstrip("/")
     desired, actual = _sides(spark, tables_dir)
-    versions = _committed_versions(spark, state_root)
+    versions = committed_versions(spark, state_root)
     if not versions:
         write_parquet(_with_origin(actual, "actual"), f"{state_root}/v=1", mode="errorifexists")
         versions = [1]
     state = spark.read.parquet(f"{state_root}/v={versions[-1]}")
-    number = versions[-1] + 1
-    while _exists(spark, f"{state_root}/v={number}"):
-        number += 1
-    target = f"{state_root}/v={number}"
+    target = next_version(spark, state_root)
     write_parquet(merge_desired_state(state, desired, actual), target, mode="errorifexists")
     return spark.read.parquet(target).select(*STATE_COLUMNS)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

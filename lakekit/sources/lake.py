@@ -7,9 +7,11 @@ Curated zones are Parquet, partitioned by a date column, and rewritten partition
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
 
 JSON_TIME_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -36,6 +38,9 @@ def read_zone(spark: SparkSession, root: str, zone: str, dataset: str, schema=No
         return spark.read.parquet(path)
     if schema is None:
         raise ValueError("landing reads need an explicit schema")
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else StructType(list(schema.fields))
+    if "_corrupt_record" not in schema.names:
+        schema = schema.add("_corrupt_record", StringType())
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     committed = [
@@ -87,6 +92,29 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mo
     return path
 
 
+def _version_folders(spark: SparkSession, root: str) -> dict[int, bool]:
+    """Version numbers under ``root``, and whether each has its success marker."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {}
+    for status in fs.listStatus(path) if fs.exists(path) else []:
+        name = status.getPath().getName()
+        if status.isDirectory() and re.fullmatch(r"v=[0-9]+", name):
+            found[int(name[2:])] = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    return found
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers N of the finished tables ``root/v=N``, in order."""
+    return sorted(number for number, done in _version_folders(spark, root).items() if done)
+
+
+def next_version(spark: SparkSession, root: str) -> str:
+    """The folder ``root/v=N`` after all that exist, finished or not."""
+    return f"{root.rstrip('/')}/v={max(_version_folders(spark, root), default=0) + 1}"
+
+
 class OwnedTable:
     """A partitioned Parquet table whose folder this object created in the current run.
 

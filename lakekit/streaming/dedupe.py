@@ -65,5 +65,6 @@ def dedupe_topic_events(spark: SparkSession, tables_dir: str, root: str | None =
     ensure_utc(spark)
     root = (root or new_run_dir(spark, "topic-dedupe")).rstrip("/")
     decoded = decode_records(stream_table(spark, tables_dir, "topic_records", files_per_trigger))
-    run_to_update_log(dedupe_events(decoded, horizon_hours), f"{root}/updates", f"{root}/checkpoint")
-    return merge_windows(read_update_log(spark, f"{root}/updates", ["event_id", "window_start"]))
+    keys = ["event_id", "window_start"]
+    run_to_update_log(dedupe_events(decoded, horizon_hours), f"{root}/updates", f"{root}/checkpoint", keys)
+    return merge_windows(read_update_log(spark, f"{root}/updates", keys))

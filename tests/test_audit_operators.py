@@ -71,8 +71,7 @@ def test_label_ip_large_range_tables_give_the_same_labels(spark, ranges):
     large = label_ip(flows, "src_ip", ranges, range_limit=1)
     assert sorted(small.collect()) == sorted(large.collect())
     hinted = label_ip(flows, "src_ip", ranges, range_limit=1)._jdf.queryExecution().optimizedPlan().toString()
-    # The /0 and /8 tables stay broadcast whatever the limit; the /20 and /24 ones lose the hint.
-    assert hinted.count("strategy=broadcast") == 2
+    assert "strategy=broadcast" not in hinted
     assert "NestedLoop" not in large._jdf.queryExecution().executedPlan().toString()
 
 def test_label_ip_keeps_rows_with_repeated_addresses(spark, ranges):
@@ -151,27 +150,53 @@ def test_audit_claims(spark):
         (7, '{"sub": "s", "repository": "own/repo", "repository_owner": "own"}'),
         (8, "[1, 2]"),
         (9, ""),
+        (10, good + " junk"),
+        (11, good + good),
+        (12, f" {good}\n"),
     ]
     tokens = spark.createDataFrame(rows, "token_id long, claims string")
     got = {r.token_id: r.verdict for r in audit_claims(tokens, "own", "own/repo").collect()}
     assert got == {1: "accepted", 2: "wrong_owner", 3: "wrong_owner", 4: "wrong_repository", 5: "invalid",
-                   6: "invalid", 7: "invalid", 8: "invalid", 9: "invalid"}
-
-
-def test_large_rule_sets_take_the_join_path_with_equal_labels(spark):
-    rules = spark.createDataFrame(RULES, RULE_SCHEMA)
+                   6: "invalid", 7: "invalid", 8: "invalid", 9: "invalid", 10: "invalid", 11: "invalid", 12: "accepted"}
+
+
+def plain_label(flow, rules):
+    """Matching rules and winner of one flow, rule by rule."""
+    _, ip, proto, port, tags = flow
+    try:
+        address = ipaddress.IPv4Address(ip)
+    except ValueError:
+        return "invalid", None, 0
+    hits = []
+    for name, priority, action, ranges, protocols, ports, targets, disabled in rules:
+        spans = [tuple(map(int, (p.split("-") * 2)[:2])) for p in ports]
+        if (not disabled and any(address in ipaddress.ip_network(r) for r in ranges) and proto.strip().lower() in protocols
+                and (not ports or port is not None and any(a <= port <= b for a, b in spans))
+                and (not targets or set(targets) & set(tags or []))):
+            hits.append((priority, action != "deny", name, action))
+    if not hits:
+        return "unmatched", None, 0
+    return {"deny": "denied", "allow": "allowed"}[min(hits)[3]], min(hits)[2], len(hits)
+
+
+@pytest.mark.parametrize("extra", [0, 3000])
+def test_labels_match_a_plain_check_of_every_rule(spark, extra):
     rng = random.Random(5)
-    protos = ["tcp", "udp", "TCP", "icmp", "6"]
-    flows = spark.createDataFrame([
-        (i, rng.choice(["10.1.1.1", "8.8.8.8", "172.16.5.5", "bad", None, "172.31.255.255"]), rng.choice(protos),
-         rng.choice([None, 22, 23, 80, 8085, 9000]), rng.choice([None, [], ["web"], ["x", "web"]]))
-        for i in range(400)], FLOW_SCHEMA)
-    small = sorted(classify_flows(flows, rules).collect())
-    large = sorted(classify_flows(flows, rules, rule_limit=2).collect())
-    assert small == large
+    rules = [
+        ("host", 100, "deny", ["10.1.1.1/32"], ["tcp"], [], [], False),
+        ("subnet", 200, "allow", ["10.1.1.0/24", "172.16.9.0/24", "10.1.0.0/16"], ["tcp", "udp"], ["22", "80-90"], [], False),
+        ("site", 300, "allow", ["10.1.0.0/16"], ["tcp"], [], ["web"], False),
+        ("off", 1, "deny", ["0.0.0.0/0"], ["tcp"], [], [], True),
+        ("everyone", 400, "deny", ["0.0.0.0/0"], ["udp"], [], [], False),
+    ] + [(f"r{i}", 500 + i % 7, rng.choice(["allow", "deny"]), [f"10.{i % 5}.{i % 250}.0/24"], ["tcp"], [], [], False) for i in range(extra)]
+    flows = [
+        (i, rng.choice(["10.1.1.1", "10.1.1.2", "10.1.2.3", "172.16.9.9", "8.8.8.8", "bad", "10.1.1.1\n", None]),
+         rng.choice(["tcp", " UDP "]), rng.choice([None, 22, 85, 443]), rng.choice([None, [], ["web"]])) for i in range(200)]
+    found = classify_flows(spark.createDataFrame(flows, FLOW_SCHEMA), spark.createDataFrame(rules, RULE_SCHEMA)).collect()
+    assert {r.flow_id: (r.verdict, r.rule_name, r.matches) for r in found} == {f[0]: plain_label(f, rules) for f in flows}
 
 
-def test_rule_matches_agree_across_paths_and_with_the_verdicts(spark):
+def test_rule_matches_agree_with_the_verdicts(spark):
     rules = spark.createDataFrame(RULES, RULE_SCHEMA)
     rng = random.Random(11)
     flows = spark.createDataFrame([
@@ -180,8 +205,7 @@ def test_rule_matches_agree_across_paths_and_with_the_verdicts(spark):
          rng.choice([None, [], ["web"], ["x", "web"]]))
         for i in range(300)], FLOW_SCHEMA)
     small = sorted(flow_rule_matches(flows, rules).select("flow_id", "rule_name", "won").collect())
-    large = sorted(flow_rule_matches(flows, rules, rule_limit=2).select("flow_id", "rule_name", "won").collect())
-    assert small == large and small
+    assert small
     verdicts = {r.flow_id: (r.rule_name, r.matches) for r in classify_flows(flows, rules).collect()}
     for flow_id, (winner, matches) in verdicts.items():
         mine = [r for r in small if r.flow_id == flow_id]
@@ -226,21 +250,3 @@ def test_calls_by_caller_range_cover_outside_and_malformed_callers(spark, tmp_pa
     }
     problems = differences(out, str(tmp_path), reference_sql("access_calls_by_caller_range"))
     assert not problems, "\n".join(problems)
-
-
-def test_join_path_long_and_short_prefixes_match_the_broadcast_path(spark):
-    rules = spark.createDataFrame([
-        ("host", 100, "deny", ["10.1.1.1/32"], ["tcp"], [], [], False),
-        ("subnet", 200, "allow", ["10.1.1.0/24", "172.16.9.0/24"], ["tcp", "udp"], ["22", "80-90"], [], False),
-        ("site", 300, "allow", ["10.1.0.0/16"], ["tcp"], [], ["web"], False),
-        ("everyone", 400, "deny", ["0.0.0.0/0"], ["udp"], [], [], False),
-    ], RULE_SCHEMA)
-    rng = random.Random(23)
-    flows = spark.createDataFrame([
-        (i, rng.choice(["10.1.1.1", "10.1.1.2", "10.1.2.3", "172.16.9.9", "8.8.8.8", "bad"]),
-         rng.choice(["tcp", "udp"]), rng.choice([None, 22, 85, 443]), rng.choice([None, ["web"]]))
-        for i in range(300)], FLOW_SCHEMA)
-    assert sorted(classify_flows(flows, rules).collect()) == sorted(classify_flows(flows, rules, rule_limit=1).collect())
-    small = sorted(flow_rule_matches(flows, rules).select("flow_id", "rule_name", "won").collect())
-    large = sorted(flow_rule_matches(flows, rules, rule_limit=1).select("flow_id", "rule_name", "won").collect())
-    assert small == large and {r.rule_name for r in small} == {"host", "subnet", "site", "everyone"}

@@ -36,3 +36,12 @@ def test_statuses(spark):
     assert got[1].value is None
     assert (got[2].value, got[2].task_id, got[2].lang, got[2].note) == (12.5, 9, "de", "café")
     assert got[3].event_id is None and got[3].ts is None
+
+
+def test_text_around_the_object_and_white_space(spark):
+    """Bodies made up for the test."""
+    good = '{"event_id": 1, "user_id": 2, "event_type": "\\t View\\n", "ts": "2026-11-02T09:00:00Z"}'
+    bodies = [good, f" {good}\n", good + " junk", good + good, good + "," + good, good + "]", good.replace("00Z", "00Z\\n"), "{}", "[{}]"]
+    rows = with_decoded_event(spark.createDataFrame(list(enumerate(bodies)), "i int, body string")).orderBy("i").collect()
+    assert [r.status for r in rows] == ["ok", "ok", *["malformed"] * 4, "missing_field", "missing_field", "malformed"]
+    assert rows[0].event_type == rows[1].event_type == "view"

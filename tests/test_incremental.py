@@ -6,7 +6,8 @@ import time
 
 from pyspark.sql import functions as F
 
-from lakekit.plans.landing import CURATED_COLUMNS, IncrementalLoader, curated_events
+from lakekit.plans import landing
+from lakekit.plans.landing import CURATED_COLUMNS, IncrementalLoader, curated_events, land_api_batches, landing_row_accounting
 from lakekit.session import shared_root
 from lakekit.sources.tables import read_table
 
@@ -31,3 +32,52 @@ def test_runs_converge_to_full_landing(spark, sf001):
     assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
     partial = IncrementalLoader(spark, f"{loader.root}-fresh").run(lines, committed_by(cuts[0]))
     assert sorted(first.collect()) == sorted(partial.collect())
+
+
+def _tables(spark, folder, lines, batches):
+    """Small made-up landing tables; a line is (batch, line number, received minute, event id, event day)."""
+    body = '{"event_id": %d, "user_id": 1, "event_type": "view", "ts": "2026-11-%02dT00:00:00Z"}'
+    rows = [(b, "f", n, f"2026-11-09 00:{m:02d}:00", "c", body % (e, d)) for b, n, m, e, d in lines]
+    spark.createDataFrame(rows, "batch_id string, file_name string, line_no int, received_at string, client string, body string").withColumn(
+        "received_at", F.to_timestamp("received_at")).write.mode("append").parquet(f"{folder}/ingest_lines.parquet")
+    stamp = F.to_timestamp(F.lit("2026-11-09"))
+    spark.createDataFrame([(b,) for b in batches], "batch_id string").select(
+        "batch_id", stamp.alias("created_at"), stamp.alias("committed_at"), F.lit(1).alias("file_count"), F.lit(1).alias("line_count"),
+    ).write.mode("append").parquet(f"{folder}/ingest_batches.parquet")
+
+
+def test_an_event_that_moves_to_another_date_is_landed_once(spark, tmp_path):
+    _tables(spark, tmp_path, [("a", 1, 1, 7, 2)], ["a"])
+    land_api_batches(spark, str(tmp_path), f"{tmp_path}/lake")
+    _tables(spark, tmp_path, [("b", 1, 2, 7, 5)], ["b"])
+    rows = land_api_batches(spark, str(tmp_path), f"{tmp_path}/lake").collect()
+    assert [(r.event_id, str(r.event_date)) for r in rows] == [(7, "2026-11-05")]
+
+
+def test_batches_without_lines_are_accounted_for(spark, tmp_path):
+    _tables(spark, tmp_path, [("a", 1, 1, 7, 2), ("b", 1, 2, 7, 2)], ["a", "b", "empty"])
+    rows = landing_row_accounting(spark, str(tmp_path)).orderBy("batch_id").collect()
+    assert [tuple(r) for r in rows] == [("a", 1, 1, 0, 0, 1), ("b", 1, 1, 0, 1, 0), ("empty", 0, 0, 0, 0, 0)]
+
+
+def test_a_batch_between_the_reads_waits_for_the_next_run(spark, tmp_path, monkeypatch):
+    _tables(spark, tmp_path, [("a", 1, 1, 7, 2)], ["a"])
+    read, late = landing.read_table, []
+
+    def read_and_add(spark, folder, name):
+        found = read(spark, folder, name)
+        if not late:
+            late.append(name)
+            _tables(spark, tmp_path, [("b", 1, 2, 8, 2)], ["b"])
+        return found
+
+    monkeypatch.setattr(landing, "read_table", read_and_add)
+    state = f"{tmp_path}/state"
+    landing.incremental_landing_load(spark, str(tmp_path), state)
+    assert {r.event_id for r in landing.incremental_landing_load(spark, str(tmp_path), state).collect()} == {7, 8}
+
+
+def test_planning_curated_events_runs_no_job(spark, sf001):
+    before = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    curated_events(spark, sf001)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) == before

@@ -44,7 +44,7 @@ def test_daily_top_pods_limit_before_the_shuffle_by_day(spark, sf0001):
     assert partial and plan.index(partial[0]) > by_day
 
 
-def test_large_rule_sets_join_short_prefixes_on_a_salt(spark):
+def test_rules_are_joined_by_network(spark):
     from lakekit.operators.audit import classify_flows
 
     rules = spark.createDataFrame(
@@ -54,9 +54,9 @@ def test_large_rule_sets_join_short_prefixes_on_a_salt(spark):
         "ports array<string>, target_tags array<string>, disabled boolean")
     flows = spark.createDataFrame([(1, "10.1.2.3", "tcp", 80, None)],
                                   "flow_id long, src_ip string, protocol string, dst_port int, target_tags array<string>")
-    plan = physical(classify_flows(flows, rules, rule_limit=1))
+    plan = physical(classify_flows(flows, rules))
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
-    assert "__fsalt" in plan and "__salt" in plan
+    assert plan.count("BroadcastHashJoin") == 2 and "Exchange hashpartitioning(flow_id" not in plan
 
 
 def test_node_failures_count_distinct_pods_without_expanding_rows(spark, sf0001):

@@ -89,3 +89,14 @@ def test_quality_on_empty_subject_passes(spark):
     df = spark.createDataFrame([], "id long, kind string")
     out = check_quality(df, [NotNull("nn", "kind"), Unique("uq", "id")]).collect()
     assert all(r.passed and r.total_rows == 0 for r in out)
+
+
+def test_state_keeps_protected_rows_that_both_snapshots_lack(spark):
+    from lakekit.plans.resources import merge_desired_state
+
+    def rows(*addresses):
+        return spark.createDataFrame([(a, t, {"k": "v"}) for a, t in addresses], "address string, resource_type string, attributes map<string,string>")
+
+    state = rows(("old", "google_storage_bucket"), ("gone", "x"), ("stays", "google_storage_bucket")).selectExpr("*", "'actual' AS origin")
+    merged = merge_desired_state(state, rows(("new", "x")), rows(("gone", "x"), ("stays", "google_storage_bucket")))
+    assert {r.address for r in merged.collect()} == {"old", "stays", "new"}
