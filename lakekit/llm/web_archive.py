@@ -50,7 +50,7 @@ def record(headers: dict[str, str], block: bytes) -> bytes:
     """One WARC record as a compressed member."""
     headers = headers | {"WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": str(len(block))}
     lines = "".join(f"{name}: {' '.join(value.split())}\r\n" for name, value in headers.items())
-    packer = zlib.compressobj(4, wbits=31)
+    packer = zlib.compressobj(1, wbits=31)
     return packer.compress(VERSION + b"\r\n" + lines.encode("utf-8") + b"\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
@@ -270,7 +270,7 @@ def read_archives(files: DataFrame) -> DataFrame:
 
     schema = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("gap_reason", pa.string()), *((n, pa.string()) for n in _FIELDS), ("payload", pa.binary())])
     texts = "".join(f", {name} string" for name in _FIELDS)
-    names = files.select("file").repartition(F.col("file"))
+    names = files.select("file").repartition(max(1, files.count()))  # a task each: names are small, files are not
     return names.mapInArrow(read, f"file string, offset long, length long, gap_reason string{texts}, payload binary")
 
 
