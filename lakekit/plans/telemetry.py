@@ -233,3 +233,25 @@ def metric_arrival_delay(spark: SparkSession, tables_dir: str, allowance_seconds
         (F.avg(delay) / 1e6).alias("avg_delay_seconds"),
         (F.max(delay) / 1e6).alias("max_delay_seconds"),
     )
+
+
+def lag_breach_pod_failures(spark: SparkSession, tables_dir: str, lookback_minutes: int = 15) -> DataFrame:
+    """Per episode of high consumer lag, the pod failures in its namespace shortly before and during it.
+
+    Episodes are laid out over the hours they touch and meet failures by namespace and hour.
+    """
+    keys = ["namespace", "pod", "consumer_group", "start_ts", "end_ts"]
+    episodes = consumer_lag_breaches(spark, tables_dir).select(*keys)
+    begin = F.col("start_ts") - F.expr(f"INTERVAL {int(lookback_minutes)} MINUTES")
+    hours = F.sequence(F.date_trunc("hour", begin), F.date_trunc("hour", "end_ts"), F.expr("INTERVAL 1 HOUR"))
+    spread = episodes.select(*keys, begin.alias("begin"), F.explode(hours).alias("hour"))
+    failed = read_table(spark, tables_dir, "pod_events").where(F.col("phase") == "Failed").select(
+        "namespace", F.date_trunc("hour", "ts").alias("hour"), "ts", "pod_uid", F.col("pod").alias("failed_pod"))
+    related = spread.join(failed, ["namespace", "hour"]).where(F.col("ts").between(F.col("begin"), F.col("end_ts")))
+    counts = related.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("failures"), F.count_distinct("pod_uid").alias("failed_pods"),
+        F.count_if(F.col("failed_pod") == F.col("pod")).alias("own_failures"), F.min("ts").alias("first_failure_ts"))
+    same = [F.col(f"e.{k}").eqNullSafe(F.col(f"c.{k}")) for k in keys]
+    return episodes.alias("e").join(counts.alias("c"), same, "left").select(
+        *[F.col(f"e.{k}") for k in keys], *[F.coalesce(c, F.lit(0)).alias(c) for c in ("failures", "failed_pods", "own_failures")],
+        "first_failure_ts")

@@ -19,6 +19,7 @@ from lakekit.session import ensure_utc, new_run_dir
 from lakekit.sources.warehouse import (
     check_same_columns,
     ensure_database,
+    load_table,
     qualified,
 )
 
@@ -322,3 +323,21 @@ def reconcile_events(expected: DataFrame, actual: DataFrame, key: str = "event_i
                    F.when(status == "changed", diffs).otherwise(F.array().cast("array<string>")).alias(
                        "changed_columns"))
     return out.where(F.col("status").isNotNull())
+
+
+def contributor_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse model: of the contributors who started in a week, how many were active in each later one.
+
+    Weeks start on Monday (UTC).  Each contributor is reduced to the set of their active weeks first.
+    """
+    ensure_utc(spark)
+    week = F.to_date(F.date_trunc("week", "ts"))
+    people = curated_events(spark, tables_dir).groupBy("user_id").agg(F.collect_set(week).alias("weeks"))
+    first = F.array_min("weeks")
+    active = people.select(first.alias("cohort_week"), F.explode("weeks").alias("week")).groupBy(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_number")).agg(F.count(F.lit(1)).alias("active"))
+    sizes = people.groupBy(first.alias("cohort_week")).agg(F.count(F.lit(1)).alias("contributors"))
+    model = active.join(sizes, "cohort_week").select(
+        "cohort_week", "week_number", "contributors", "active", (F.col("active") / F.col("contributors")).alias("retention"))
+    folder = new_run_dir(spark, "retention")
+    return load_table(model, WAREHOUSE_DB, f"contributor_retention_{uuid.uuid4().hex[:12]}", f"{folder}/table", mode="overwrite")
