@@ -23,8 +23,9 @@ from lakekit.functions.events import (
 )
 from lakekit.operators.quality import AcceptedValues, ForeignKey, InRange, NotNull, Unique, check_quality
 from lakekit.session import ensure_utc, new_run_dir
+from lakekit.sources.batches import finish_batches, land_batches, read_batches
 from lakekit.sources.lake import next_version, write_parquet
-from lakekit.sources.tables import read_table
+from lakekit.sources.tables import SCHEMAS, read_table
 
 LINE_KEY = ["batch_id", "file_name", "line_no"]
 EVENT_FIELDS = ["event_id", "user_id", "event_type", "ts", "value", "task_id", "lang", "note"]
@@ -135,6 +136,17 @@ def land_api_batches(spark: SparkSession, tables_dir: str, lake_root: str | None
     return read_curated(spark, curated)
 
 
+def land_batch_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write all ingest lines as batch files, mark the committed batches and read those back."""
+    ensure_utc(spark)
+    root = root or new_run_dir(spark, "batches")
+    lines = read_table(spark, tables_dir, "ingest_lines")
+    committed = committed_batch_ids(read_table(spark, tables_dir, "ingest_batches"))
+    land_batches(lines, root)
+    finish_batches(lines.select("batch_id").distinct().join(committed, "batch_id", "left_semi"), root)
+    return read_batches(spark, root, SCHEMAS["ingest_lines"])
+
+
 def batch_manifest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch id, the manifest against the lines that actually landed, with a status."""
     batches = read_table(spark, tables_dir, "ingest_batches")

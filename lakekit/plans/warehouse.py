@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakekit.functions.events import ACCEPTED_EVENT_TYPES
 from lakekit.operators.models import Model, run_dag, run_model
 from lakekit.operators.quality import NotNull, Unique, check_quality
 from lakekit.operators.series import hour_bucket, with_neighbour, with_running_sum
@@ -21,6 +22,7 @@ from lakekit.sources.warehouse import (
     ensure_database,
     load_table,
     qualified,
+    read_table,
 )
 
 WAREHOUSE_DB = "warehouse"
@@ -245,6 +247,45 @@ def load_events_warehouse(spark: SparkSession, tables_dir: str, database: str =
                               f"{new_run_dir(spark, 'warehouse')}/{table}")
 
 
+def publish_dates(staged: DataFrame, database: str, table: str, path: str, max_bad_share: float) -> DataFrame:
+    """Replace the dates of a published table by those staged rows whose date passes the checks.
+
+    An event is bad if its type is not accepted or its value is null or outside 0 to 1000.  A date
+    passes if at most ``max_bad_share`` of its events are bad; all its rows are then published.
+    Other dates of the published table stay as they are.  Returns one row per staged date.
+    """
+    spark, name = staged.sparkSession, qualified(database, table)
+    ensure_database(spark, database)
+    if not spark.catalog.tableExists(f"{database}.{table}"):
+        staged.limit(0).write.format("parquet").partitionBy("event_date").option("path", path).saveAsTable(name)
+    good = F.col("event_type").isin(*ACCEPTED_EVENT_TYPES) & F.col("value").between(0, 1000)
+    checked = staged.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(~F.coalesce(good, F.lit(False))).alias("bad_events"),
+    ).withColumn("passed", F.col("bad_events") / F.col("events") <= max_bad_share)
+    passing = staged.join(checked.where("passed"), "event_date", "left_semi").select(*spark.table(name).columns)
+    mode_key = "spark.sql.sources.partitionOverwriteMode"
+    previous_mode = spark.conf.get(mode_key)
+    try:
+        spark.conf.set(mode_key, "dynamic")
+        passing.hint("rebalance", "event_date").write.mode("overwrite").insertInto(name)
+    finally:
+        spark.conf.set(mode_key, previous_mode)
+    published = read_table(spark, database, table, ["event_date"]).groupBy("event_date").agg(F.count(F.lit(1)).alias("published_rows"))
+    return checked.join(published, "event_date", "left").na.fill(0, ["published_rows"])
+
+
+def publish_checked_dates(spark: SparkSession, tables_dir: str, max_bad_share: float = 0.025,
+                          table: str | None = None) -> DataFrame:
+    """Stage the curated events in the warehouse, check each date there and publish the dates that pass.
+
+    Without ``table`` each run publishes to a table of its own.
+    """
+    ensure_utc(spark)
+    folder = new_run_dir(spark, "publish")
+    staged = load_table(curated_events(spark, tables_dir), WAREHOUSE_DB, fresh_table_name("staged_events"), f"{folder}/staged")
+    return publish_dates(staged, WAREHOUSE_DB, table or fresh_table_name("published_events"), f"{folder}/published", max_bad_share)
+
+
 def run_sql_model(spark: SparkSession, tables_dir: str, sql: str | None = None,
                   name: str = "client_daily_events", materialize: str = "table") -> DataFrame:
     """Load events into the warehouse, then materialize an arbitrary SELECT over it.
