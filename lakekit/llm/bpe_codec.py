@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from array import array
+from collections.abc import Iterable
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 
@@ -138,12 +139,15 @@ class BpeCodec:
         slot = self.whole.slot(data)
         return [self.ids_by_slot[slot]] if slot >= 0 else self.merge_bytes(data)
 
+    def encode_words(self, text: str) -> list[bytes]:
+        """Token ids of each word of a text, as bytes of 32-bit numbers."""
+        return list(map(self._words.__getitem__, words_with_space(text))) if text else []
+
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; special tokens written out in it are ordinary text."""
-        words = words_with_space(text) if text else []
-        return array("i", b"".join(map(self._words.__getitem__, words))).tolist()
+        return array("i", b"".join(self.encode_words(text))).tolist()
 
-    def decode(self, ids: list[int]) -> bytes:
+    def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
@@ -183,13 +187,15 @@ def digest_round_trip(documents: DataFrame, codec: BpeCodec) -> DataFrame:
 
     def digest(batches):
         codec = shared.value
-        decimal = {i: b"%d" % i for i in codec.tokens}
+        # Equal runs of ids are written out and decoded once; joined they are those of the text.
+        decimal = PerWord(lambda ids: b"".join([b"%d," % i for i in array("i", ids)]))
+        content = PerWord(lambda ids: codec.decode(array("i", ids)))
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                ids = codec.encode(text.as_py() or "")
-                joined = b",".join(map(decimal.__getitem__, ids))
-                rows.append((len(ids), hashlib.sha256(joined).hexdigest(), hashlib.sha256(codec.decode(ids)).hexdigest()))
+                ids = codec.encode_words(text.as_py() or "")
+                listed, decoded = b"".join(map(decimal.__getitem__, ids)), b"".join(map(content.__getitem__, ids))
+                rows.append((listed.count(b","), hashlib.sha256(listed[:-1]).hexdigest(), hashlib.sha256(decoded).hexdigest()))
             counts, encoded, decoded = zip(*rows, strict=True) if rows else ([], [], [])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(np.array(counts, np.int64)), pa.array(encoded, pa.string()), pa.array(decoded, pa.string())],
