@@ -1,47 +1,47 @@
 """Character n-gram language model with modified Kneser-Ney smoothing.
 
-Text is read as UTF-8 bytes folded to 32 symbols, so a model of order 4 has at most 2**20 n-grams
-whatever the corpus holds: Spark counts them over all documents, the driver smooths them, and the
-result is small enough to broadcast.  N-grams and their log probabilities are kept in sorted arrays
-of packed codes, one pair per order, and looked up by binary search with back-off.
+Text is read as UTF-16 units in lower case, so that the letters of every script count for
+themselves and an n-gram of order 4 is one 64-bit number.  Spark counts the n-grams over all
+documents and the driver smooths them.  N-grams and their log probabilities are kept in sorted
+arrays, one pair per order, which grow with the wording of the corpus, and are looked up by binary
+search with back-off.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
-
 import numpy as np
 
 ORDER = 4
-SYMBOL_BITS = 5
+SYMBOL_BITS = 16
 SYMBOLS = 1 << SYMBOL_BITS
-GRAMS = 1 << (ORDER * SYMBOL_BITS)
-#: Texts are folded in pieces of this many bytes, which bounds memory for very long ones.
-PIECE_BYTES = 1 << 22
+SPACE = 32
+#: The n-gram of spaces only.
+SPACES = 0x0020_0020_0020_0020
+#: Texts are read in pieces of this many units, which bounds memory for very long ones.
+PIECE_UNITS = 1 << 22
 
 
 def _symbol_table() -> np.ndarray:
-    """Symbol of each byte: white space, letters without case, digits, punctuation, other, UTF-8."""
-    table = np.full(256, 29, np.int32)
-    table[list(b" \t\n\r\x0b\x0c")] = 0
-    for i in range(26):
-        table[[97 + i, 65 + i]] = 1 + i
-    table[48:58] = 27
-    table[list(b".,;:!?'\"()-")] = 28
-    table[0x80:0xC0] = 31
-    table[0xC0:] = 30
+    """Symbol of each UTF-16 unit: its lower case if that is one unit, and the space for white space."""
+    table = np.arange(SYMBOLS, dtype=np.uint64)
+    for unit in range(SYMBOLS):
+        lower = chr(unit).lower()
+        if len(lower) == 1:
+            table[unit] = ord(lower)
+    table[9:14] = SPACE
     return table
 
 
 SYMBOL_OF = _symbol_table()
 
 
-def gram_codes(data: bytes):
-    """Packed codes of the n-grams that end at each byte of a text, in pieces; it starts after spaces."""
-    for start in range(0, len(data), PIECE_BYTES):
-        lead = min(start, ORDER - 1)
-        part = np.frombuffer(data, np.uint8, min(PIECE_BYTES, len(data) - start) + lead, start - lead)
-        symbols = np.concatenate([np.zeros(ORDER - 1 - lead, np.int32), SYMBOL_OF[part]])
+def gram_codes(text: str):
+    """Packed codes of the n-grams that end at each unit of a text, in pieces; it starts after spaces."""
+    units = np.frombuffer(text.encode("utf-16-le", "surrogatepass"), "<u2")
+    before = np.full(ORDER - 1, SPACE, np.uint64)
+    for start in range(0, len(units), PIECE_UNITS):
+        symbols = np.concatenate([before, SYMBOL_OF[units[start : start + PIECE_UNITS]]])
+        before = symbols[1 - ORDER :]
         n = len(symbols) - ORDER + 1
         codes = symbols[:n]
         for i in range(1, ORDER):
@@ -62,27 +62,22 @@ class KneserNeyModel:
 
     def __init__(self, codes: np.ndarray, counts: np.ndarray):
         order = np.argsort(codes)
-        by_order = {ORDER: (codes[order].astype(np.int64), counts[order].astype(np.int64))}
+        by_order = {ORDER: (codes[order], counts[order])}
         for n in range(ORDER - 1, 0, -1):  # below the top, the number of distinct symbols to the left
             by_order[n] = np.unique(by_order[n + 1][0] & ((1 << (n * SYMBOL_BITS)) - 1), return_counts=True)
         self.grams, self.log_p, self.contexts, self.log_backoff = {}, {}, {}, {}
-        below_codes, below_p = np.zeros(1, np.int64), np.full(1, 1 / SYMBOLS)
+        below_codes, below_p = np.zeros(1, np.uint64), np.full(1, 1 / SYMBOLS)
         for n in range(1, ORDER + 1):
             grams, seen = by_order[n]
-            if n == 1:  # every symbol gets a probability, seen or not
-                seen = np.bincount(grams, weights=seen, minlength=SYMBOLS)
-                grams = np.arange(SYMBOLS)
             discounts = _discounts(seen)
-            if n > 2:  # seen once, perhaps only in the text that is judged: no evidence
-                discounts[1] = 1
-            taken = discounts[np.minimum(seen, 3).astype(np.int64)]
+            taken = discounts[np.minimum(seen, 3)]
             contexts, at = np.unique(grams >> SYMBOL_BITS, return_inverse=True)
-            total = np.maximum(np.bincount(at, weights=seen), 1e-9)
+            total = np.bincount(at, weights=seen)
             backoff = np.maximum(np.bincount(at, weights=taken) / total, 1e-9)
             suffix = grams & ((1 << ((n - 1) * SYMBOL_BITS)) - 1)
             p = (seen - taken) / total[at] + backoff[at] * below_p[np.searchsorted(below_codes, suffix)]
-            self.grams[n], self.log_p[n] = grams.astype(np.int32), np.log10(p).astype(np.float32)
-            self.contexts[n], self.log_backoff[n] = contexts.astype(np.int32), np.log10(backoff).astype(np.float32)
+            self.grams[n], self.log_p[n] = grams, np.log10(p).astype(np.float32)
+            self.contexts[n], self.log_backoff[n] = contexts, np.log10(backoff).astype(np.float32)
             below_codes, below_p = grams, p
 
     def log10(self, codes: np.ndarray) -> np.ndarray:
@@ -95,17 +90,34 @@ class KneserNeyModel:
             hit = self.grams[n][at] == codes
             found[open_at[hit]] += self.log_p[n][at[hit]]
             codes, open_at = codes[~hit], open_at[~hit]
+            if not len(codes):
+                return found
             context = codes >> SYMBOL_BITS
             at = np.minimum(np.searchsorted(self.contexts[n], context), len(self.contexts[n]) - 1)
             known = self.contexts[n][at] == context
             found[open_at[known]] += self.log_backoff[n][at[known]]
+        found[open_at] -= np.log10(SYMBOLS)
         return found
 
-    @cached_property
-    def every_gram(self) -> np.ndarray:
-        """Log10 probabilities by code, looked up once for all texts that a worker scores."""
-        return self.log10(np.arange(GRAMS)).astype(np.float32)
-
-    def text_log10(self, data: bytes) -> float:
-        """Log10 probability of a whole text."""
-        return sum(float(self.every_gram[codes].sum(dtype=np.float64)) for codes in gram_codes(data))
+    def text_log10(self, text: str) -> tuple[float, int]:
+        """Log10 probability of a whole text, and its number of units."""
+        sums = [(float(self.log10(codes).sum()), len(codes)) for codes in gram_codes(text)]
+        return sum(s for s, _ in sums), sum(n for _, n in sums)
+
+    def perplexities(self, text: str) -> list[float]:
+        """Log10 perplexity of the first 1, 2, 4, ... words of a text, and of all of it in place of the last."""
+        total, words, units, found = 0.0, 0, 0, []
+        for codes in gram_codes(text):
+            sums = np.cumsum(self.log10(codes))
+            symbols = codes & (SYMBOLS - 1)
+            starts = np.flatnonzero((symbols != SPACE) & ((codes >> SYMBOL_BITS) & (SYMBOLS - 1) == SPACE))
+            while (place := (1 << len(found)) - words) < len(starts):
+                end = int(starts[place])
+                found.append(-(total + (float(sums[end - 1]) if end else 0)) / (units + end))
+            total, words, units = total + float(sums[-1]), words + len(starts), units + len(codes)
+        return [*found[: length_class(words)], -total / units] if units else []
+
+
+def length_class(words: int) -> int:
+    """Texts of 1, 2 to 3, 4 to 7, ... words are of class 0, 1, 2, ..."""
+    return max(words, 1).bit_length() - 1

@@ -14,20 +14,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.llm.language_model import GRAMS, KneserNeyModel, gram_codes
+from lakekit.llm.language_model import SPACES, KneserNeyModel, gram_codes
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
-#: Languages with a model and band of their own; documents in all others share one more.
-OWN_LANGUAGES = 15
 #: A band reaches this many robust standard deviations to either side of a language's median, and
 #: more for short texts, whose perplexity varies more: sqrt(1 + SHORT_WORDS / words) times as many.
 BAND_WIDTH = 10.0
 SHORT_WORDS = 100
 #: Least reach of a band below and above the median, in log10 perplexity.  Above, it holds texts in
-#: another language than stated, which are no noise.
-LEAST_BELOW, LEAST_ABOVE = 0.1, 0.45
+#: another language than stated, which lie about 0.8 above it; random letters lie at least 1.05 above.
+LEAST_BELOW, LEAST_ABOVE = 0.1, 1.0
+#: N-grams that one task counts before it passes them on.
+HELD_GRAMS = 1 << 22
 SYMBOLS_BYTES = b"#*$%&|<>"
 _MIX = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
 
@@ -62,94 +62,83 @@ def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
 
 
 def _count_grams(batches):
-    """Counts of each n-gram per language group in one partition."""
-    totals: dict[int, np.ndarray] = {}
-    waiting: dict[int, list[np.ndarray]] = {}
+    """Occurrences of each n-gram per language in one partition, and the texts that hold it."""
+    waiting: dict[str | None, list[tuple[np.ndarray, np.ndarray]]] = {}
+    held = 0
+
+    def rows():
+        for lang, parts in waiting.items():
+            grams, at = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+            n = np.bincount(at, np.concatenate([c for _, c in parts])).astype(np.int64)
+            columns = [grams.view(np.int64), n, np.bincount(at)]
+            for start in range(0, len(grams), 1 << 16):
+                own = [pa.array(c[start : start + (1 << 16)]) for c in columns]
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(own[0]), pa.string()), *own], ["lang", "gram", "n", "texts"])
+        waiting.clear()
 
-    def add(group: int) -> None:
-        if group not in totals:
-            totals[group] = np.zeros(GRAMS, np.int64)
-        totals[group] += np.bincount(np.concatenate(waiting.pop(group)), minlength=GRAMS)
-
-    sizes: dict[int, int] = {}
     for batch in batches:
-        for group, data in zip(batch["language_group"].to_pylist(), batch["data"], strict=True):
-            for codes in gram_codes(data.as_py() or b""):
-                waiting.setdefault(group, []).append(codes)
-                sizes[group] = sizes.get(group, 0) + len(codes)
-                if sizes[group] > GRAMS * 2:
-                    add(group)
-                    sizes[group] = 0
-    for group in list(waiting):
-        add(group)
-    for group, counts in totals.items():
-        seen = np.flatnonzero(counts)
-        for at in range(0, len(seen), 1 << 16):
-            part = seen[at : at + (1 << 16)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(part), group, np.int32)), pa.array(part.astype(np.int32)), pa.array(counts[part])],
-                ["language_group", "gram", "n"],
-            )
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
+            parts = [np.unique(codes, return_counts=True) for codes in gram_codes(text.as_py() or "")]
+            if len(parts) > 1:
+                grams, at = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+                parts = [(grams, np.bincount(at, np.concatenate([c for _, c in parts])))]
+            # the n-gram of spaces gives every language a model, whatever its texts share
+            waiting.setdefault(lang, [(np.array([SPACES], np.uint64), np.ones(1))]).extend(parts)
+            held += sum(len(g) for g, _ in parts)
+            if held > HELD_GRAMS:
+                yield from rows()
+                held = 0
+    yield from rows()
 
 
 @dataclass
 class QualityModel:
-    """Language models and perplexity bands by language group.
+    """Language models and perplexity bands by language.
 
-    languages: languages with a group of their own; groups are their places, all others share the next.
     bands: median of log10 perplexity and the reach of the band to either side, for long texts.
     """
 
-    languages: dict[str | None, int]
-    models: dict[int, KneserNeyModel]
-    bands: dict[int, tuple[float, float]]
+    models: dict[str | None, KneserNeyModel]
+    bands: dict[str | None, tuple[float, float]]
 
     def judge(self, lang: str | None, text: str | None) -> tuple:
         """Counts of a text, base_failed, log10 perplexity, band and kept."""
         counts = text_counts(text)
         n_words, repeated = counts[0], counts[-1]
         failed = n_words < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n_words
-        data = (text or "").encode("utf-8", "surrogatepass")
-        group = self.languages.get(lang, len(self.languages))
-        if not data or group not in self.bands:
+        if not text or lang not in self.bands:
             return *counts, failed, None, None, None, not failed
-        perplexity = -self.models[group].text_log10(data) / len(data)
-        middle, reach = self.bands[group]
+        total, units = self.models[lang].text_log10(text)
+        perplexity, (middle, reach) = -total / units, self.bands[lang]
         width = (1 + SHORT_WORDS / max(n_words, 1)) ** 0.5
         low, high = middle - width * max(reach, LEAST_BELOW), middle + width * max(reach, LEAST_ABOVE)
         return *counts, failed, perplexity, low, high, not failed and low <= perplexity <= high
 
 
 def fit_quality(documents: DataFrame) -> QualityModel:
-    """Language models and bands from all documents (text, lang).
+    """Language models and bands from all documents (text, lang), for every language that occurs.
 
-    The driver receives at most ``(OWN_LANGUAGES + 1) * 2**20`` counts, whatever the corpus holds.
+    An n-gram that only one text holds is left out, or noise would speak for itself.  The driver
+    receives the others of each language with their counts.
     """
-    top = documents.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(OWN_LANGUAGES).collect()
-    languages = {row["lang"]: place for place, row in enumerate(top)}
-    group = F.lit(len(languages))
-    for lang, place in languages.items():
-        group = F.when(F.col("lang").eqNullSafe(F.lit(lang)), place).otherwise(group)
-    grouped = documents.select(group.cast("int").alias("language_group"), F.encode("text", "utf-8").alias("data"))
-    counts = (
-        grouped.mapInArrow(_count_grams, "language_group int, gram int, n long")
-        .groupBy("language_group", "gram")
-        .agg(F.sum("n").alias("n"))
-        .toPandas()
-    )
-    models = {int(g): KneserNeyModel(rows["gram"].to_numpy(), rows["n"].to_numpy()) for g, rows in counts.groupby("language_group")}
+    texts = documents.select("lang", "text")
+    counts = texts.mapInArrow(_count_grams, "lang string, gram long, n long, texts long").groupBy("lang", "gram")
+    counts = counts.agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")).where((F.col("texts") > 1) | (F.col("gram") == SPACES)).drop("texts").toArrow()
+    langs = counts["lang"].combine_chunks().dictionary_encode("encode")
+    grams, times, place = counts["gram"].to_numpy().view(np.uint64), counts["n"].to_numpy(), langs.indices.to_numpy()
+    models = {lang: KneserNeyModel(grams[place == i], times[place == i]) for i, lang in enumerate(langs.dictionary.to_pylist())}
     shared = documents.sparkSession.sparkContext.broadcast(models)
 
     def score(batches):
         for batch in batches:
-            pairs = zip(batch["language_group"].to_pylist(), batch["data"].to_pylist(), strict=True)
-            scores = [-shared.value[group].text_log10(data) / len(data) if data else None for group, data in pairs]
-            yield pa.RecordBatch.from_arrays([batch["language_group"], pa.array(scores, pa.float64())], ["language_group", "score"])
-
-    quartiles = grouped.mapInArrow(score, "language_group int, score double").groupBy("language_group")
-    found = quartiles.agg(F.percentile_approx("score", [0.25, 0.5, 0.75], 10000).alias("q")).collect()
-    bands = {r["language_group"]: (r["q"][1], BAND_WIDTH * (r["q"][2] - r["q"][0]) / 1.349) for r in found if r["q"]}
-    return QualityModel(languages, models, bands)
+            pairs = zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True)
+            totals = [shared.value[lang].text_log10(text) if text else None for lang, text in pairs]
+            scores = pa.array([-t[0] / t[1] if t else None for t in totals], pa.float64())
+            yield pa.RecordBatch.from_arrays([batch["lang"], scores], ["lang", "score"])
+
+    found = texts.mapInArrow(score, "lang string, score double").groupBy("lang").agg(F.percentile_approx("score", [0.25, 0.5, 0.75], 10000).alias("q")).collect()
+    bands = {r["lang"]: (r["q"][1], BAND_WIDTH * (r["q"][2] - r["q"][0]) / 1.349) for r in found if r["q"]}
+    return QualityModel(models, bands)
 
 
 def judge_quality(documents: DataFrame, model: QualityModel | None = None) -> DataFrame:
