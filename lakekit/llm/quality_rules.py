@@ -14,18 +14,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.llm.language_model import SPACES, KneserNeyModel, gram_codes
+from lakekit.llm.language_model import SPACES, KneserNeyModel, gram_codes, length_class
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
-#: A band reaches this many robust standard deviations to either side of a language's median, and
-#: more for short texts, whose perplexity varies more: sqrt(1 + SHORT_WORDS / words) times as many.
+#: A band reaches this many robust standard deviations of texts of equal length to either side of
+#: their median.
 BAND_WIDTH = 10.0
-SHORT_WORDS = 100
 #: Least reach of a band below and above the median, in log10 perplexity.  Above, it holds texts in
 #: another language than stated, which lie about 0.8 above it; random letters lie at least 1.05 above.
 LEAST_BELOW, LEAST_ABOVE = 0.1, 1.0
+#: Texts from which a band is measured, or half of a language's texts if it has fewer than twice as
+#: many; lengths with fewer take the band of the next shorter ones.
+BAND_TEXTS = 20
 #: N-grams that one task counts before it passes them on.
 HELD_GRAMS = 1 << 22
 SYMBOLS_BYTES = b"#*$%&|<>"
@@ -95,11 +97,11 @@ def _count_grams(batches):
 class QualityModel:
     """Language models and perplexity bands by language.
 
-    bands: median of log10 perplexity and the reach of the band to either side, for long texts.
+    bands: by length class of the texts, the median of log10 perplexity and its robust standard deviation.
     """
 
     models: dict[str | None, KneserNeyModel]
-    bands: dict[str | None, tuple[float, float]]
+    bands: dict[str | None, list[tuple[float, float]]]
 
     def judge(self, lang: str | None, text: str | None) -> tuple:
         """Counts of a text, base_failed, log10 perplexity, band and kept."""
@@ -109,9 +111,9 @@ class QualityModel:
         if not text or lang not in self.bands:
             return *counts, failed, None, None, None, not failed
         total, units = self.models[lang].text_log10(text)
-        perplexity, (middle, reach) = -total / units, self.bands[lang]
-        width = (1 + SHORT_WORDS / max(n_words, 1)) ** 0.5
-        low, high = middle - width * max(reach, LEAST_BELOW), middle + width * max(reach, LEAST_ABOVE)
+        perplexity, bands = -total / units, self.bands[lang]
+        middle, deviation = bands[min(length_class(n_words), len(bands) - 1)]
+        low, high = middle - max(BAND_WIDTH * deviation, LEAST_BELOW), middle + max(BAND_WIDTH * deviation, LEAST_ABOVE)
         return *counts, failed, perplexity, low, high, not failed and low <= perplexity <= high
 
 
@@ -119,7 +121,8 @@ def fit_quality(documents: DataFrame) -> QualityModel:
     """Language models and bands from all documents (text, lang), for every language that occurs.
 
     An n-gram that only one text holds is left out, or noise would speak for itself.  The driver
-    receives the others of each language with their counts.
+    receives the others of each language with their counts.  Long texts also show how the perplexity
+    of shorter ones varies, by their first 1, 2, 4, ... words.
     """
     texts = documents.select("lang", "text")
     counts = texts.mapInArrow(_count_grams, "lang string, gram long, n long, texts long").groupBy("lang", "gram")
@@ -131,13 +134,23 @@ def fit_quality(documents: DataFrame) -> QualityModel:
 
     def score(batches):
         for batch in batches:
-            pairs = zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True)
-            totals = [shared.value[lang].text_log10(text) if text else None for lang, text in pairs]
-            scores = pa.array([-t[0] / t[1] if t else None for t in totals], pa.float64())
-            yield pa.RecordBatch.from_arrays([batch["lang"], scores], ["lang", "score"])
-
-    found = texts.mapInArrow(score, "lang string, score double").groupBy("lang").agg(F.percentile_approx("score", [0.25, 0.5, 0.75], 10000).alias("q")).collect()
-    bands = {r["lang"]: (r["q"][1], BAND_WIDTH * (r["q"][2] - r["q"][0]) / 1.349) for r in found if r["q"]}
+            langs, classes, scores = [], [], []
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
+                if text := text.as_py():
+                    found = shared.value[lang].perplexities(text)
+                    langs += [lang] * len(found)
+                    classes += range(len(found))
+                    scores += found
+            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(classes, pa.int32()), pa.array(scores, pa.float64())], ["lang", "length", "score"])
+
+    lengths = texts.mapInArrow(score, "lang string, length int, score double").groupBy("lang", "length")
+    found = lengths.agg(F.count("*").alias("texts"), F.percentile_approx("score", [0.25, 0.5, 0.75], 10000).alias("q")).collect()
+    bands: dict[str | None, list[tuple[float, float]]] = {}
+    least: dict[str | None, float] = {}
+    for row in sorted(found, key=lambda r: r["length"]):
+        own = bands.setdefault(row["lang"], [])
+        if row["texts"] >= least.setdefault(row["lang"], min(BAND_TEXTS, row["texts"] / 2)):
+            own.append((row["q"][1], (row["q"][2] - row["q"][0]) / 1.349))
     return QualityModel(models, bands)
 
 
