@@ -1,8 +1,7 @@
 """Token counts of whole documents without their token ids.
 
-Each distinct word is encoded once and only its number of tokens is kept; a document's count is the
-sum over its word frequencies.  The join of frequencies and counts happens where the documents are
-read, so nothing is shuffled.
+A document's count is the sum over its word frequencies.  Every worker encodes the words that it meets
+and keeps their numbers of tokens for later documents, up to a limit, so nothing is shuffled.
 """
 
 from __future__ import annotations
