@@ -32,10 +32,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts in order, and where the words of each text start, with their end."""
+def word_hashes(column: pa.Array, separates: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in order, and where the words of each text start, with their end.
+
+    ``separates`` tells for each byte whether it stands between words.
+    """
     data, texts = text_bytes(column)
-    inside = ~_IS_SPACE[data]
+    inside = ~separates[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     cuts = texts[:-1][texts[:-1] < len(data)]
