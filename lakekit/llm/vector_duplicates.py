@@ -9,7 +9,9 @@ carries its quantisation error; only the choice of lists is approximate.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,11 @@ SAMPLE = 20_000
 SUBSPACES, CODEWORDS = 8, 256
 #: Vectors per list aimed at, and the most lists, a broadcast of 4096 vectors.
 LIST_SIZE, MOST_LISTS = 500, 4096
-#: How far from a list's border, as a Euclidean distance of unit vectors, a vector still looks into
-#: it.  Linked vectors are at most 0.45 apart, of which little points at any one border.
-REACH = 0.3
+#: Linked unit vectors are at most this far apart.
+FURTHEST = math.sqrt(2 - 2 * COSINE)
+#: How far from a list's border a vector still looks into it, in standard deviations of what a step of
+#: that length covers in any one direction.
+REACH = 2.0
 #: Vectors of a list that go to one task as a block.
 BLOCK_VECTORS = 4096
 
@@ -64,7 +68,8 @@ class ProductQuantiser:
         distance = squares - 2 * units @ self.centres.T
         own = np.argmin(distance, axis=1)
         to_border = (distance - distance[np.arange(len(units)), own][:, None]) / 2  # times the centres' distance
-        probes = [np.flatnonzero(row) for row in to_border <= REACH * apart[own]]
+        reach = FURTHEST * min(1.0, REACH / math.sqrt(units.shape[1]))
+        probes = [np.flatnonzero(row) for row in to_border <= reach * apart[own]]
         residuals = units - self.centres[own]
         codes = np.zeros((len(units), len(self.parts)), np.uint8)
         error = np.zeros(len(units))
@@ -109,22 +114,43 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
 
     n_links counts the other rows whose cosine is at least COSINE, component_id is the smallest id
     that links lead to, and kept tells whether it is the row's own.  Other columns are ignored.
-    Vectors that are null, zero or hold null or non-finite components, those without an id and those
-    of another length than most link with nothing.  Equal vectors are compared once.
+    Vectors that are null, zero or hold null or non-finite components and those without an id link with
+    nothing, nor do vectors of different lengths.  Equal vectors are compared once.
     """
-    spark = vectors.sparkSession
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
     able = usable(F.col("vector")) & F.col("id").isNotNull()
-    length = rows.where(able).groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    able = able & (F.size("vector") == (length["length"] if length else 0))
     rows = rows.select("id", "vector", F.when(able, F.xxhash64("vector")).alias("item"))
     distinct = (
         rows.where("item is not null").groupBy("item")
-        .agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("first_id")).checkpoint()
+        .agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("first_id"))
+        .withColumn("length", F.size("vector").cast("long")).checkpoint()
     )
-    total = distinct.count()
+    # One index serves lengths up to twice the smallest, with zeros behind the shorter vectors: a few indexes at most.
+    doubling = F.floor(F.log2("length"))
+    indexes = distinct.groupBy(doubling.alias("doubling")).agg(F.count("*").alias("total"), F.max("length").alias("width")).collect()
+    found = [
+        _index_links(distinct.where(doubling == i["doubling"]).withColumn(
+            "vector", F.concat("vector", F.array_repeat(F.lit(0.0), (F.lit(i["width"]) - F.col("length")).cast("int")))), i["total"])
+        for i in indexes
+    ]
+    found = reduce(DataFrame.union, found, vectors.sparkSession.createDataFrame([], "item long, other long, links long"))
+    links = found.where("other is null").groupBy("item").agg(F.sum("links").alias("links"))
+    groups = connected_components(found.where("other is not null").select("item", "other")).withColumnRenamed("node", "item")
+    firsts = distinct.select("item", "first_id", "copies")
+    smallest = groups.join(firsts, "item").groupBy("component").agg(F.min("first_id").alias("group_id"))
+    labels = firsts.join(groups.join(smallest, "component").select("item", "group_id"), "item", "left").join(links, "item", "left")
+    component = F.coalesce("group_id", "first_id", "id")
+    return rows.drop("vector").join(labels, "item", "left").select(
+        F.col("id").alias(id_column), F.coalesce(F.coalesce("links", F.lit(0)) + F.col("copies") - 1, F.lit(0)).alias("n_links"),
+        component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"),
+    )
+
+
+def _index_links(distinct: DataFrame, total: int) -> DataFrame:
+    """Links between distinct vectors, padded to one width: rows of item and other that join linked groups, and of item and links."""
+    spark = distinct.sparkSession
     drawn = distinct.where(F.pmod(F.hash("item"), F.lit(max(1, total))) < SAMPLE).select("vector").toPandas()["vector"]
-    sample = np.array(drawn.tolist() or [[1.0]], np.float64)
+    sample = np.array(drawn.tolist() or distinct.select("vector").first()["vector"], np.float64).reshape(max(1, len(drawn)), -1)
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     quantiser = spark.sparkContext.broadcast(ProductQuantiser.fit(sample, max(1, min(MOST_LISTS, total // LIST_SIZE))))
 
@@ -136,19 +162,19 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
                 units = found / np.linalg.norm(found, axis=1, keepdims=True)
                 own, codes, error, probes = quantiser.value.encode(units)
                 yield pa.RecordBatch.from_pydict({
-                    "item": part["item"], "copies": part["copies"], "unit": pa.array([u.tobytes() for u in units], pa.binary()),
+                    "item": part["item"], "length": part["length"], "copies": part["copies"], "unit": pa.array([u.tobytes() for u in units], pa.binary()),
                     "list": pa.array(own, pa.int64()), "codes": pa.array([c.tobytes() for c in codes], pa.binary()),
                     "error": pa.array(error), "probes": pa.array(probes, pa.list_(pa.int64())),
                 })
 
     coded = distinct.mapInArrow(
-        encode, "item long, copies long, unit binary, list long, codes binary, error double, probes array<long>"
+        encode, "item long, length long, copies long, unit binary, list long, codes binary, error double, probes array<long>"
     ).checkpoint()
     sizes = F.broadcast(coded.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks")))  # at most MOST_LISTS rows
     block, every = F.pmod(F.xxhash64("item"), F.col("blocks")), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     held = coded.join(sizes, "list").select("*", block.alias("entries"), F.explode(every).alias("queries"))
     asked = coded.withColumn("list", F.explode("probes")).join(sizes, "list").select("*", block.alias("queries"), F.explode(every).alias("entries"))
-    cell = F.xxhash64("list", "entries", "queries").alias("cell")
+    cell = F.xxhash64("list", "length", "entries", "queries").alias("cell")
     columns = ["list", "item", "copies", "unit"]
     met = held.select(cell, *columns, "codes", "error").union(asked.select(cell, *columns, F.lit(None).cast("binary"), F.lit(None).cast("double")))
 
@@ -183,17 +209,7 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
                     "links": pa.array(np.concatenate([np.zeros(len(joined), np.int64), links[linked]])),
                 })
 
-    found = met.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "item long, other long, links long").checkpoint()
-    links = found.where("other is null").groupBy("item").agg(F.sum("links").alias("links"))
-    groups = connected_components(found.where("other is not null").select("item", "other")).withColumnRenamed("node", "item")
-    firsts = distinct.select("item", "first_id", "copies")
-    smallest = groups.join(firsts, "item").groupBy("component").agg(F.min("first_id").alias("group_id"))
-    labels = firsts.join(groups.join(smallest, "component").select("item", "group_id"), "item", "left").join(links, "item", "left")
-    component = F.coalesce("group_id", "first_id", "id")
-    return rows.drop("vector").join(labels, "item", "left").select(
-        F.col("id").alias(id_column), F.coalesce(F.coalesce("links", F.lit(0)) + F.col("copies") - 1, F.lit(0)).alias("n_links"),
-        component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"),
-    )
+    return met.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "item long, other long, links long").checkpoint()
 
 
 def embedding_links(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,3 +47,32 @@ def test_empty_table_null_ids_and_repeated_rows(spark):
     rows = [(None, [1.0, 0.0]), (7, [1.0, 0.0]), (7, [1.0, 0.0]), (5, [0.0, 1.0]), (9, [2.0, 0.1])]
     found = vector_duplicates.link_vectors(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r["vec_id"] or 0, r["n_links"], r["component_id"] or 0) for r in found) == [(0, 0, 0), (5, 0, 5), (7, 2, 7), (7, 2, 7), (9, 2, 7)]
+
+
+def test_vectors_of_every_length_are_linked_among_themselves(spark):
+    rng = np.random.default_rng(1)
+    rows = []
+    for length, n in ((64, 300), (63, 8), (40, 3), (7, 2), (1, 2)):
+        base = rng.normal(size=length)
+        rows += [(len(rows) + k, (base + 0.01 * k).tolist()) for k in range(n)]
+    found = {r["vec_id"]: r["component_id"] for r in vector_duplicates.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    first = {}
+    for i, vector in rows:
+        cosine = np.dot(vector, rows[first.setdefault(len(vector), i)][1]) / np.linalg.norm(vector) / np.linalg.norm(rows[first[len(vector)]][1])
+        if cosine >= 0.9:
+            assert found[i] == first[len(vector)], (i, len(vector))
+    assert {found[first[n]] for n in first} == set(first.values())
+
+
+def test_recall_of_links_that_barely_reach_the_threshold(spark):
+    """Pairs with a cosine from 0.9 to 0.95 among 20,000 vectors in 40 lists."""
+    rng = np.random.default_rng(2)
+    base = rng.normal(size=(18_000, 64))
+    near = base[:2000] + rng.normal(size=(2000, 64)) * rng.uniform(0.33, 0.46, (2000, 1))
+    units = np.concatenate([base, near])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    linked = np.flatnonzero((units[:2000] * units[18_000:]).sum(axis=1) >= 0.9)
+    found = vector_duplicates.link_vectors(spark.createDataFrame(list(enumerate(units.tolist())), "vec_id long, embedding array<double>"))
+    components = {r["vec_id"]: r["component_id"] for r in found.collect()}
+    assert len(linked) > 1000
+    assert np.mean([components[18_000 + i] == components[i] for i in linked.tolist()]) >= 0.99
