@@ -37,20 +37,16 @@ DECODED_FIELDS = (
     ("note", "string"),
 )
 
-# Stands after the text when it is parsed, so that text after its first value is noticed.
-_END = "end of the text"
-
-
 def json_object(text: Column) -> Column:
     """The text parsed as a variant when all of it is one JSON object, else null.
 
     The JSON parser ignores what follows the first value.  The text is therefore parsed as the first
-    item of an array whose second item must be the end marker.
+    item of an array whose second item must be the text's own digest, which no text can hold itself.
     """
-    items = F.when(text.rlike(r"^\s*\{"), F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))))
+    items = F.when(text.rlike(r"^\s*\{"), F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]'))))
 
     def only_object(parsed: Column) -> Column:
-        ends = F.call_function("try_variant_get", parsed, F.lit("$[1]"), F.lit("string")) == _END
+        ends = F.call_function("try_variant_get", parsed, F.lit("$[1]"), F.lit("string")) == F.md5(text)
         return F.when(ends, F.call_function("variant_get", parsed, F.lit("$[0]"), F.lit("variant")))
 
     return F.get(F.transform(F.array(items), only_object), 0)  # the lambda lets the text be parsed once

@@ -7,8 +7,8 @@ other batches are never curated or quarantined; the line-level reports cover eve
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +24,8 @@ from lakekit.functions.events import (
 from lakekit.operators.quality import AcceptedValues, ForeignKey, InRange, NotNull, Unique, check_quality
 from lakekit.session import ensure_utc, new_run_dir
 from lakekit.sources.batches import finish_batches, land_batches, read_batches
-from lakekit.sources.lake import next_version, write_parquet
+from lakekit.sources.lake import committed_versions, next_version, write_parquet
+from lakekit.sources.partitions import merge_newest, open_table, steps_folder, written_once
 from lakekit.sources.tables import SCHEMAS, read_table
 
 LINE_KEY = ["batch_id", "file_name", "line_no"]
@@ -323,114 +324,35 @@ def rebuild_event_partitions(spark: SparkSession, tables_dir: str, curated_path:
 LINE_ORDER = ["received_at", "batch_id", "file_name", "line_no"]
 
 
-class IncrementalLoader:
-    """Lands committed batches run by run into a curated table versioned per event date.
+def load_new_batches(lines: DataFrame, batches: DataFrame, root: str, merge: Callable[[DataFrame, str], None]) -> None:
+    """Hand the lines of all committed batches not loaded yet to ``merge(lines, folder)``, then record the batches.
 
-    Version N lives in ``state_root/v=N``: ``events`` holds only the event-date partitions that
-    run N rewrote, ``dates`` maps every current event date to the version owning it, and
-    ``batches`` lists every batch id processed so far.  ``batches`` is written last and its
-    commit marker makes the version count, so a run stopped at any point leaves a folder the
-    next run ignores and redoes under the next free number.  A run reads the event-id column
-    of the stored table to find the copies it replaces, and rewrites only the dates that gain
-    or lose rows; untouched dates stay in the version that wrote them.  Nothing is written over
-    data being read.
+    ``merge`` must give the same result when it is repeated with the same folder.  A load that was
+    stopped is finished first, with the batches it had; newer ones follow in a load of their own.
     """
-
-    def __init__(self, spark: SparkSession, state_root: str):
-        self.spark = spark
-        self.root = state_root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _exists(self, path: str) -> bool:
-        return self._fs.exists(self._path(path))
-
-    def versions(self) -> list[int]:
-        if not self._exists(self.root):
-            return []
-        found = []
-        for status in self._fs.listStatus(self._path(self.root)):
-            name = status.getPath().getName()
-            if name.startswith("v=") and name[2:].isdigit() and self._exists(
-                    f"{self.root}/{name}/batches/_SUCCESS"):
-                found.append(int(name[2:]))
-        return sorted(found)
-
-    def _owners(self, version: int) -> dict[str, int]:
-        """Event date -> owning version (one row per date: table metadata, not data)."""
-        rows = self.spark.read.parquet(f"{self.root}/v={version}/dates").collect()
-        return {str(r.event_date): r.version for r in rows}
-
-    def _read(self, owners: dict[str, int]) -> DataFrame | None:
-        by_version: dict[int, list[str]] = {}
-        for day, version in owners.items():
-            by_version.setdefault(version, []).append(day)
-        parts = []
-        for version, days in sorted(by_version.items()):
-            base = f"{self.root}/v={version}/events"
-            parts.append(self.spark.read.option("basePath", base).parquet(
-                *[f"{base}/event_date={d}" for d in sorted(days)]))
-        if not parts:
-            return None
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
-
-    def current(self) -> DataFrame | None:
-        v = self.versions()
-        return self._read(self._owners(v[-1])) if v else None
-
-    def _written_days(self, folder: str) -> list[str]:
-        if not self._exists(folder):
-            return []
-        return [s.getPath().getName().split("=", 1)[1] for s in self._fs.listStatus(self._path(folder))
-                if s.isDirectory() and s.getPath().getName().startswith("event_date=")]
-
-    def run(self, lines: DataFrame, batches: DataFrame) -> DataFrame:
-        """Land the committed batches not processed yet and return the curated table."""
-        v = self.versions()
-        owners = self._owners(v[-1]) if v else {}
-        done = self.spark.read.parquet(f"{self.root}/v={v[-1]}/batches") if v else None
+    spark = lines.sparkSession
+    resumed = True
+    while resumed:
+        done = committed_versions(spark, f"{root}/loads")
+        number = done[-1] + 1 if done else 1
         todo = committed_batch_ids(batches)
-        if done is not None:
-            todo = todo.join(done, "batch_id", "left_anti")
-        decoded = decode_lines(lines.join(todo, "batch_id", "left_semi"))
-        incoming = choose_latest_rows(decoded.where(F.col("status") == "ok")).persist(StorageLevel.MEMORY_AND_DISK)
-        stored = self._read(owners)
-        try:
-            if stored is None:
-                affected = [str(r.event_date) for r in incoming.select("event_date").distinct().collect()]
-                rows = incoming
-            else:
-                order = F.struct(*LINE_ORDER)
-                keys = stored.select("event_id", F.col("event_date").alias("old_date"), order.alias("old"))
-                met = incoming.select("event_id", "event_date", order.alias("new")).join(keys, "event_id", "left")
-                wins = met.where(F.col("old").isNull() | (F.col("new") > F.col("old")))
-                days = wins.select("event_date").union(
-                    wins.where(F.col("old").isNotNull()).select(F.col("old_date").alias("event_date"))).distinct()
-                affected = [str(r.event_date) for r in days.collect()]
-                winners = incoming.join(wins.select("event_id"), "event_id", "left_semi")
-                touched = stored.where(F.col("event_date").isin(*[F.to_date(F.lit(d)) for d in affected]))
-                rows = newest_per_event(touched.unionByName(winners)) if affected else winners
-            number = (v[-1] if v else 0) + 1
-            while self._exists(f"{self.root}/v={number}"):
-                number += 1
-            target = f"{self.root}/v={number}"
-            if affected:
-                write_parquet(rows, f"{target}/events", partition_by=["event_date"], mode="errorifexists")
-            owners = {d: o for d, o in owners.items() if d not in set(affected)}
-            owners.update({d: number for d in self._written_days(f"{target}/events")})
-            self.spark.createDataFrame(sorted(owners.items()), "event_date string, version int").select(
-                F.to_date("event_date").alias("event_date"), "version").write.parquet(f"{target}/dates")
-            processed = todo if done is None else done.unionByName(todo)
-            write_parquet(processed.distinct(), f"{target}/batches", mode="errorifexists")
-        finally:
-            incoming.unpersist()
-        if not owners:
-            return incoming.select(*CURATED_COLUMNS).limit(0)
-        return self.current().select(*CURATED_COLUMNS)
+        if done:
+            loaded = spark.read.parquet(*[f"{root}/loads/v={n}" for n in done])
+            todo = todo.join(loaded, "batch_id", "left_anti")
+        with steps_folder(spark, f"{root}/steps/{number}") as folder:
+            resumed = bool(committed_versions(spark, f"{folder}/batches"))
+            ids = written_once(spark, f"{folder}/batches", lambda: todo)
+            if not ids.isEmpty():
+                merge(lines.join(ids, "batch_id", "left_semi"), folder)
+                ids.write.mode("append").parquet(f"{root}/loads/v={number}")
+
+
+def merge_lines(lines: DataFrame, root: str, folder: str) -> None:
+    """Decode lines and merge their events into the curated table, the newest copy of each event winning."""
+    spark = lines.sparkSession
+    decoded = decode_lines(lines).where(F.col("status") == "ok")
+    incoming = written_once(spark, f"{folder}/incoming", lambda: choose_latest_rows(decoded))
+    merge_newest(f"{root}/curated", incoming, "event_id", LINE_ORDER, "event_date", folder)
 
 
 def choose_latest_rows(decoded_ok: DataFrame) -> DataFrame:
@@ -446,12 +368,21 @@ def newest_per_event(rows: DataFrame) -> DataFrame:
     return rows.groupBy("event_id").agg(best).select("event_id", *[F.col(f"b.{c}").alias(c) for c in payload])
 
 
+def land_new_batches(lines: DataFrame, batches: DataFrame, root: str) -> DataFrame:
+    """Land the committed batches not landed yet and return the curated table.
+
+    Only the event dates that gain or lose rows are rewritten.
+    """
+    load_new_batches(lines, batches, root, lambda new, folder: merge_lines(new, root, folder))
+    schema = choose_latest_rows(decode_lines(lines)).schema
+    return open_table(lines.sparkSession, f"{root}/curated", schema, "event_date").select(*CURATED_COLUMNS)
+
+
 def incremental_landing_load(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
     """One scheduled run: land batches committed since the previous run into the curated table.
 
     The manifest is listed before the lines, so a batch that arrives in between waits for the next run.
     """
     ensure_utc(spark)
-    loader = IncrementalLoader(spark, state_root or new_run_dir(spark, "incremental"))
     batches = read_table(spark, tables_dir, "ingest_batches")
-    return loader.run(read_table(spark, tables_dir, "ingest_lines"), batches)
+    return land_new_batches(read_table(spark, tables_dir, "ingest_lines"), batches, state_root or new_run_dir(spark, "incremental"))

@@ -79,7 +79,8 @@ def counter_increase_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     series = counters.select("namespace", "pod", "metric", F.col("labels").getItem("code").alias("code"),
                              "ts", "value", "container", F.to_json(F.col("labels")).alias("__labels"))
     keys = ["namespace", "pod", "metric", "code"]
-    pairs = tm.counter_increases(series, keys, "ts", "value", seq=["value", "container", "__labels"])
+    # Containers, routes and instances count apart; only their increases are added up.
+    pairs = tm.counter_increases(series, [*keys, "container", "__labels"], "ts", "value", seq=["value"])
     return pairs.groupBy(*keys, F.date_trunc("hour", "ts").alias("hour")).agg(
         F.sum("increase").alias("increase"), F.count_if("reset").alias("resets"))
 

@@ -5,7 +5,7 @@ Records are aggregated per event id and tumbling window of record time as long a
 per (event id, window) the state keeps the fields and order key of the earliest record by
 (timestamp, topic, partition, offset), the copies and the first and last record time.  A
 window's state is dropped once the watermark on record time (horizon behind the newest record)
-passes its end, so state stays bounded.  Updates go to an update log; reading it merges the few
+passes its end, so state stays bounded.  The result table is partitioned by window; reading it merges the few
 windows of an event id (earliest record wins, copies add up), which is exact even for an event
 whose copies straddle a window boundary.
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lakekit.session import ensure_utc, new_run_dir
 from lakekit.sources.tables import stream_table
 from lakekit.streaming.jobs import decode_records
-from lakekit.streaming.sinks import read_update_log, run_to_update_log
+from lakekit.streaming.sinks import run_to_table
 
 ORDER = ["timestamp", "topic", "partition", "offset"]
 FIELDS = ["user_id", "event_type", "ts", "value"]
@@ -65,6 +65,4 @@ def dedupe_topic_events(spark: SparkSession, tables_dir: str, root: str | None =
     ensure_utc(spark)
     root = (root or new_run_dir(spark, "topic-dedupe")).rstrip("/")
     decoded = decode_records(stream_table(spark, tables_dir, "topic_records", files_per_trigger))
-    keys = ["event_id", "window_start"]
-    run_to_update_log(dedupe_events(decoded, horizon_hours), f"{root}/updates", f"{root}/checkpoint", keys)
-    return merge_windows(read_update_log(spark, f"{root}/updates", keys))
+    return merge_windows(run_to_table(dedupe_events(decoded, horizon_hours), root, ["event_id", "window_start"], F.to_date("window_start")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from lakekit.functions.events import with_decoded_event
 
 BASE = '"event_id": 1, "user_id": 2, "event_type": " Sign_Up ", "ts": "2026-11-01T10:00:00.5+01:00"'
@@ -45,3 +47,12 @@ def test_text_around_the_object_and_white_space(spark):
     rows = with_decoded_event(spark.createDataFrame(list(enumerate(bodies)), "i int, body string")).orderBy("i").collect()
     assert [r.status for r in rows] == ["ok", "ok", *["malformed"] * 4, "missing_field", "missing_field", "malformed"]
     assert rows[0].event_type == rows[1].event_type == "view"
+
+
+def test_nothing_may_follow_the_object(spark):
+    """Made-up lines that end the object early and try to pass for complete ones."""
+    good = '{"event_id": 1, "user_id": 2, "event_type": "view", "ts": "2026-11-02T00:00:00Z"}'
+    texts = [good, f" {good}\n", f'{good},"end"', f'{good},"end of the text"', f'{good},"end of the text"] junk', f"{good}]", f"{good} {{}}", f"{good},"]
+    texts.append(f'{good},"{hashlib.md5(good.encode()).hexdigest()}"]')
+    rows = with_decoded_event(spark.createDataFrame(list(enumerate(texts)), "i int, body string")).orderBy("i").collect()
+    assert [r["status"] for r in rows] == ["ok", "ok"] + ["malformed"] * 7

@@ -3,35 +3,70 @@
 from __future__ import annotations
 
 import time
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakekit.plans import landing
-from lakekit.plans.landing import CURATED_COLUMNS, IncrementalLoader, curated_events, land_api_batches, landing_row_accounting
+from lakekit.plans.landing import CURATED_COLUMNS, curated_events, land_api_batches, land_new_batches, landing_row_accounting
 from lakekit.session import shared_root
+from lakekit.sources import partitions
 from lakekit.sources.tables import read_table
 
 
 def test_runs_converge_to_full_landing(spark, sf001):
     lines = read_table(spark, sf001, "ingest_lines")
     batches = read_table(spark, sf001, "ingest_batches")
-    loader = IncrementalLoader(spark, f"{shared_root(spark)}/inc-{time.time_ns()}")
+    root = f"{shared_root(spark)}/inc-{time.time_ns()}"
     cuts = batches.agg(F.percentile_approx("committed_at", [0.3, 0.7]).alias("c")).first().c
 
     def committed_by(cut):
         return batches.withColumn("committed_at", F.when(F.col("committed_at") <= F.lit(cut), F.col("committed_at")))
 
-    first = loader.run(lines, committed_by(cuts[0]))
-    loader.run(lines, committed_by(cuts[0]))
-    # A stopped run leaves an uncommitted version folder behind.
-    spark.range(1).write.parquet(f"{loader.root}/v={loader.versions()[-1] + 1}/events")
-    loader.run(lines, committed_by(cuts[1]))
-    final = loader.run(lines, batches)
+    first = land_new_batches(lines, committed_by(cuts[0]), root).collect()
+    land_new_batches(lines, committed_by(cuts[0]), root)
+    land_new_batches(lines, committed_by(cuts[1]), root)
+    final = land_new_batches(lines, batches, root)
     expected = curated_events(spark, sf001).select(*CURATED_COLUMNS)
     assert final.count() == final.select("event_id").distinct().count()
     assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
-    partial = IncrementalLoader(spark, f"{loader.root}-fresh").run(lines, committed_by(cuts[0]))
-    assert sorted(first.collect()) == sorted(partial.collect())
+    partial = land_new_batches(lines, committed_by(cuts[0]), f"{root}-fresh")
+    assert sorted(first) == sorted(partial.collect())
+
+
+@pytest.mark.parametrize(("step", "call"), [("written_once", 2), ("written_once", 3), ("write_parquet", 1)])
+def test_a_run_stopped_at_any_step_is_finished_by_the_next(spark, tmp_path, monkeypatch, step, call):
+    """Stops right after a step: what changed is noted, new rows are staged, or dates are replaced."""
+    _tables(spark, tmp_path, [("a", n, n, n, 2 + n % 3) for n in range(9)], ["a"])
+    landing.incremental_landing_load(spark, str(tmp_path), f"{tmp_path}/state")
+    _tables(spark, tmp_path, [("b", n, 20 + n, n, 3 + n % 3) for n in range(5)], ["b"])
+    run, calls = getattr(partitions, step), []
+
+    def stopping(*args, **kwargs):
+        found = run(*args, **kwargs)
+        calls.append(1)
+        if len(calls) == call:
+            raise InterruptedError
+        return found
+
+    with monkeypatch.context() as patched:
+        patched.setattr(partitions, step, stopping)
+        with pytest.raises(InterruptedError):
+            landing.incremental_landing_load(spark, str(tmp_path), f"{tmp_path}/state")
+    found = landing.incremental_landing_load(spark, str(tmp_path), f"{tmp_path}/state").select("event_id", "event_date")
+    assert sorted(found.collect()) == sorted(curated_events(spark, str(tmp_path)).select("event_id", "event_date").collect())
+
+
+def test_only_dates_with_changes_are_rewritten(spark, tmp_path):
+    _tables(spark, tmp_path, [("a", n, n, n, 2 + n) for n in range(4)], ["a"])
+    landing.incremental_landing_load(spark, str(tmp_path), f"{tmp_path}/state")
+    before = {f: f.stat().st_mtime_ns for f in Path(tmp_path).glob("state/curated/*/*.parquet")}
+    _tables(spark, tmp_path, [("b", 1, 9, 3, 9)], ["b"])  # moves event 3 from day 5 to day 9
+    rows = landing.incremental_landing_load(spark, str(tmp_path), f"{tmp_path}/state").collect()
+    assert sorted((r.event_id, r.event_date.day) for r in rows) == [(0, 2), (1, 3), (2, 4), (3, 9)]
+    after = {f: f.stat().st_mtime_ns for f in Path(tmp_path).glob("state/curated/*/*.parquet")}
+    assert {f.parent.name[-2:] for f in before.keys() ^ after.keys()} == {"05", "09"}
 
 
 def _tables(spark, folder, lines, batches):
