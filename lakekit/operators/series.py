@@ -7,7 +7,8 @@ from the first ordering column, and stitch buckets together through a small per-
 
 * :func:`with_neighbour` - the previous (or next) row's values, also across bucket boundaries;
 * :func:`with_running_sum` - a running sum over the whole series, as bucket offset plus the
-  running sum inside the bucket.
+  running sum inside the bucket;
+* :func:`with_latest` - the latest value of some rows of the series at the time of every row.
 
 Series keys compare null-safely.  The ordering must be total within a series and the bucket
 must never decrease along it.
@@ -84,6 +85,25 @@ def with_running_sum(
         "__local", "__offset", "__v", "__bucket")
 
 
+def with_latest(df: DataFrame, keys: Sequence[str], ts: str, value: Column, bucket: Column, out: str,
+                strictly_before: bool = False) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among the series' rows up to this row's ``ts``, null values left out.
+
+    ``value`` must grow with ``ts``, as a struct that begins with it does, so that the greatest is the
+    latest.  Rows with an equal ``ts`` count too, unless ``strictly_before``.
+    """
+    keys = list(keys)
+    data = df.withColumn("__bucket", bucket).withColumn("__value", value)
+    part = [*keys, "__bucket"]
+    until = Window.partitionBy(*part).orderBy(F.unix_micros(ts)).rangeBetween(
+        Window.unboundedPreceding, -1 if strictly_before else Window.currentRow)
+    before = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = data.groupBy(*part).agg(F.max("__value").alias("__last")).select(*part, F.max("__last").over(before).alias("__earlier"))
+    local = data.withColumn(out, F.max("__value").over(until))
+    joined = _null_safe_join(local, earlier, part, "left")
+    return joined.withColumn(out, F.coalesce(F.col(out), F.col("__earlier"))).drop("__earlier", "__value", "__bucket")
+
+
 def day_bucket(ts: str) -> Column:
     return F.date_trunc("day", F.col(ts))
 

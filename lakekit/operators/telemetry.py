@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakekit.operators.series import hour_bucket, with_neighbour, with_running_sum
+from lakekit.operators.series import hour_bucket, with_latest, with_neighbour, with_running_sum
 
 SAMPLE_COLUMNS = ["ts", "namespace", "pod", "container", "metric", "labels", "value", "received_at"]
 
@@ -138,3 +138,42 @@ def phase_spells(log: DataFrame, keys: Sequence[str], ts: str, order: Sequence[s
     nxt = with_neighbour(log, keys, [ts, *order], [ts], hour_bucket(ts), out="__next", direction="next")
     seconds = (F.unix_micros(F.col(f"__next.{ts}")) - F.unix_micros(F.col(ts))) / F.lit(1_000_000.0)
     return nxt.where(F.col("__next").isNotNull()).select(*keys, phase, seconds.alias("seconds"))
+
+
+def with_report_in_force(rows: DataFrame, reports: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str],
+                         carry: Sequence[str], reported_at: str = "reported_at") -> DataFrame:
+    """Every row with ``carry`` of its entity's latest report at or before the row's ``ts``, and that report's time.
+
+    Among reports with equal ``ts`` the greatest by ``order`` is in force.  Rows older than the first
+    report have nulls.  Rows and reports are laid out together by time, so no range join is needed.
+    """
+    row, report = F.struct(*rows.columns), F.struct(ts, *order, *carry)
+    types = {name: frame.select(column.alias("c")).schema["c"].dataType for name, frame, column in (("row", rows, row), ("report", reports, report))}
+    together = rows.select(*keys, ts, row.alias("row"), F.lit(None).cast(types["report"]).alias("report")).union(
+        reports.select(*keys, ts, F.lit(None).cast(types["row"]), report))
+    found = with_latest(together, keys, ts, F.col("report"), hour_bucket(ts), "last").where(F.col("row").isNotNull())
+    return found.select("row.*", *[F.col(f"last.{c}").alias(c) for c in carry], F.col(f"last.{ts}").alias(reported_at))
+
+
+def peak_running(log: DataFrame, entity: str, ts: str, order: Sequence[str], group: str, running: Column) -> DataFrame:
+    """Per group and UTC day: ``peak``, the most entities running at one moment, and ``peak_at``, the first such moment.
+
+    An entity is in the state of its latest row.  Starts and ends are added up in order of time; a
+    change of nothing at every midnight carries the count over.  Days without a running entity give no row.
+    """
+    state = F.struct(F.col(group), F.coalesce(running, F.lit(False)).alias("running"))
+    states = log.groupBy(entity, ts).agg(F.max_by(state, F.struct(*order)).alias("state"))
+    changes = with_neighbour(states, [entity], [ts], ["state"], hour_bucket(ts), "before")
+    was = F.col("before.state")
+    steps = changes.select(ts, F.inline(F.array(
+        F.struct(F.col(f"state.{group}").alias(group), F.col("state.running").cast("long").alias("step")),
+        F.struct(was[group].alias(group), (-F.coalesce(was["running"], F.lit(False)).cast("long")).alias("step")),
+    ))).where("step != 0")
+    span = log.agg(F.date_trunc("day", F.min(ts)).alias("lo"), F.date_trunc("day", F.max(ts)).alias("hi")).where("lo is not null")
+    midnights = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias(ts))
+    grid = midnights.crossJoin(F.broadcast(log.select(group).distinct())).select(ts, group, F.lit(0).cast("long").alias("step"))
+    moments = steps.union(grid).groupBy(group, ts).agg(F.sum("step").alias("step"))
+    counted = with_running_sum(moments, [group], [ts], F.col("step"), hour_bucket(ts), "running")
+    best = F.max(F.struct("running", (-F.unix_micros(ts)).alias("early"))).alias("best")
+    return counted.groupBy(group, F.to_date(ts).alias("day")).agg(best).where("best.running > 0").select(
+        group, "day", F.col("best.running").alias("peak"), F.timestamp_micros(-F.col("best.early")).alias("peak_at"))

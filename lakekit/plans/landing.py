@@ -25,7 +25,7 @@ from lakekit.operators.quality import AcceptedValues, ForeignKey, InRange, NotNu
 from lakekit.session import ensure_utc, new_run_dir
 from lakekit.sources.batches import finish_batches, land_batches, read_batches
 from lakekit.sources.lake import committed_versions, next_version, write_parquet
-from lakekit.sources.partitions import merge_newest, open_table, steps_folder, written_once
+from lakekit.sources.partitions import merge_newest, open_table, run_next, written_once
 from lakekit.sources.tables import SCHEMAS, read_table
 
 LINE_KEY = ["batch_id", "file_name", "line_no"]
@@ -327,24 +327,16 @@ LINE_ORDER = ["received_at", "batch_id", "file_name", "line_no"]
 def load_new_batches(lines: DataFrame, batches: DataFrame, root: str, merge: Callable[[DataFrame, str], None]) -> None:
     """Hand the lines of all committed batches not loaded yet to ``merge(lines, folder)``, then record the batches.
 
-    ``merge`` must give the same result when it is repeated with the same folder.  A load that was
-    stopped is finished first, with the batches it had; newer ones follow in a load of their own.
+    See ``partitions.run_next`` for runs that are stopped.
     """
     spark = lines.sparkSession
-    resumed = True
-    while resumed:
-        done = committed_versions(spark, f"{root}/loads")
-        number = done[-1] + 1 if done else 1
-        todo = committed_batch_ids(batches)
-        if done:
-            loaded = spark.read.parquet(*[f"{root}/loads/v={n}" for n in done])
-            todo = todo.join(loaded, "batch_id", "left_anti")
-        with steps_folder(spark, f"{root}/steps/{number}") as folder:
-            resumed = bool(committed_versions(spark, f"{folder}/batches"))
-            ids = written_once(spark, f"{folder}/batches", lambda: todo)
-            if not ids.isEmpty():
-                merge(lines.join(ids, "batch_id", "left_semi"), folder)
-                ids.write.mode("append").parquet(f"{root}/loads/v={number}")
+
+    def todo() -> DataFrame:
+        done = [f"{root}/done/v={n}" for n in committed_versions(spark, f"{root}/done")]
+        committed = committed_batch_ids(batches)
+        return committed.join(spark.read.parquet(*done), "batch_id", "left_anti") if done else committed
+
+    run_next(spark, root, todo, lambda ids, folder: merge(lines.join(ids, "batch_id", "left_semi"), folder))
 
 
 def merge_lines(lines: DataFrame, root: str, folder: str) -> None:

@@ -256,3 +256,16 @@ def lag_breach_pod_failures(spark: SparkSession, tables_dir: str, lookback_minut
     return episodes.alias("e").join(counts.alias("c"), same, "left").select(
         *[F.col(f"e.{k}") for k in keys], *[F.coalesce(c, F.lit(0)).alias(c) for c in ("failures", "failed_pods", "own_failures")],
         "first_failure_ts")
+
+
+def pod_phase_at_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every metric sample with the phase its pod was in at that time, to read metrics together with failures."""
+    reports = read_table(spark, tables_dir, "pod_events")
+    return tm.with_report_in_force(_samples(spark, tables_dir), reports, ["namespace", "pod"], "ts", ["event_id"], ["pod_uid", "phase"])
+
+
+def peak_running_pods_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per namespace and day, the most pods running at once and when, for capacity planning."""
+    ensure_utc(spark)
+    events = read_table(spark, tables_dir, "pod_events")
+    return tm.peak_running(events, "pod_uid", "ts", ["event_id"], "namespace", F.col("phase") == "Running")

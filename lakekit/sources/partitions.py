@@ -39,6 +39,23 @@ def written_once(spark: SparkSession, folder: str, compute: Callable[[], DataFra
     return spark.read.parquet(f"{folder}/v={committed_versions(spark, folder)[0]}")
 
 
+def run_next(spark: SparkSession, root: str, task: Callable[[], DataFrame], work: Callable[[DataFrame, str], None]) -> None:
+    """Run ``work(rows of the task, folder)`` and record the task under ``root/done``.
+
+    A run that was stopped is finished first, with the task it had; then the new task follows.
+    ``work`` must give the same result when it is repeated with the same folder.
+    """
+    resumed = True
+    while resumed:
+        number = max(committed_versions(spark, f"{root}/done"), default=0) + 1
+        with steps_folder(spark, f"{root}/steps/{number}") as folder:
+            resumed = bool(committed_versions(spark, f"{folder}/task"))
+            rows = written_once(spark, f"{folder}/task", task)
+            if not rows.isEmpty():
+                work(rows, folder)
+                rows.write.mode("append").parquet(f"{root}/done/v={number}")
+
+
 def open_table(spark: SparkSession, path: str, schema, column: str) -> DataFrame:
     """The table at ``path``, partitioned by ``column``; it is created empty if missing."""
     spark.createDataFrame([], schema).write.mode("ignore").partitionBy(column).parquet(path)

@@ -57,3 +57,14 @@ def read_table(
     if columns:
         df = df.select(*columns)
     return df
+
+
+def register_table(spark: SparkSession, database: str, table: str, path: str, schema: str, partition_by: str) -> DataFrame:
+    """Make a partitioned Parquet folder that a job maintains known as a warehouse table, with its current partitions."""
+    ensure_database(spark, database)
+    name = qualified(database, table)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet PARTITIONED BY ({partition_by}) LOCATION '{path}'")
+    if spark.conf.get("spark.sql.hive.manageFilesourcePartitions") == "true":  # the catalog keeps a list of partitions
+        spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
