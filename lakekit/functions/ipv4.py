@@ -33,6 +33,11 @@ def ipv4_to_long(text: Column) -> Column:
     return F.when(is_valid_ipv4(text), value)
 
 
+def long_to_ipv4(value: Column) -> Column:
+    """The dotted-quad text of an address held in a bigint."""
+    return F.concat_ws(".", *[F.shiftright(value, shift).bitwiseAND(F.lit(255)).cast("string") for shift in (24, 16, 8, 0)])
+
+
 def prefix_mask(prefix: Column) -> Column:
     """The network mask of a prefix length as a bigint (0 for /0)."""
     return F.when(prefix == 0, F.lit(0)).otherwise(

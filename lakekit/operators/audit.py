@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.events import json_object
 from lakekit.functions.ipv4 import ipv4_to_long, is_valid_ipv4, parse_cidr
+from lakekit.operators.series import with_neighbour, with_running_sum
 from lakekit.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small, fits_broadcast
 
 
@@ -218,3 +219,27 @@ def audit_claims(tokens: DataFrame, owner: str, repository: str, claims_col: str
         .otherwise("accepted")
     )
     return fields.withColumn("verdict", verdict).drop("__obj")
+
+
+def covering_blocks(addresses: DataFrame, ip: str) -> DataFrame:
+    """Distinct addresses (bigint column ``ip``) with ``net`` and ``prefix`` of their block in the shortest cover.
+
+    The cover is the shortest list of networks that hold exactly these addresses.  Within a run of
+    adjacent addresses, the block of an address is the largest network around it that the run contains.
+    Runs are numbered in spans of 65,536 addresses, so no task sees them all.
+    """
+    span = F.shiftright(ip, 16)
+    before = with_neighbour(addresses, [], [ip], [ip], span, "__before")
+    begins = F.coalesce(F.col(f"__before.{ip}") != F.col(ip) - 1, F.lit(True))
+    numbered = with_running_sum(before, [], [ip], begins.cast("int"), span, "__run").drop("__before")
+    runs = numbered.groupBy("__run").agg(F.min(ip).alias("__lo"), F.max(ip).alias("__hi"))
+    joined = numbered.join(broadcast_if_small(runs), "__run")
+
+    def net(bits: Column) -> Column:
+        return F.call_function("shiftleft", F.call_function("shiftright", F.col(ip), bits), bits)
+
+    def inside(bits: Column) -> Column:
+        return (net(bits) >= F.col("__lo")) & (net(bits) + F.call_function("shiftleft", F.lit(1).cast("bigint"), bits) - 1 <= F.col("__hi"))
+
+    bits = F.array_max(F.filter(F.sequence(F.lit(0), F.lit(32)), inside))
+    return joined.withColumn("__bits", bits).select(*addresses.columns, net(F.col("__bits")).alias("net"), (32 - F.col("__bits")).alias("prefix"))

@@ -124,3 +124,33 @@ def assert_passed(results: DataFrame) -> None:
     if failed:
         detail = ", ".join(f"{r.check_name}={r.failed_rows}" for r in failed)
         raise AssertionError(f"data quality checks failed: {detail}")
+
+
+def value_sketches(rows: DataFrame, date: str, value: str, k: int = 1024) -> DataFrame:
+    """Per date the number of non-null values and a quantile sketch of them, which later days can merge."""
+    return rows.where(F.col(value).isNotNull()).groupBy(date).agg(
+        F.count(F.lit(1)).alias("day_values"), F.kll_sketch_agg_double(value, k).alias("sketch"))
+
+
+def value_drift(sketches: DataFrame, date: str, max_shift: float, days: int = 7, points: int = 250) -> DataFrame:
+    """Compare each date's values with those of the ``days`` before: day_values, base_values, shift and drifted.
+
+    ``shift`` is the largest difference between the two cumulative shares, looked up at evenly spaced
+    quantiles of both sides; it is off by at most 1 / points and the error of the sketches.  It is null
+    without earlier values.  Only sketches are read, one row a date.
+    """
+    later = F.explode(F.transform(F.sequence(F.lit(1), F.lit(days)), lambda d: F.date_add(date, d))).alias(date)
+    base = sketches.select(later, "day_values", "sketch").groupBy(date).agg(
+        F.sum("day_values").alias("base_values"), F.kll_merge_agg_double("sketch").alias("base"))
+    both = sketches.join(base, date, "left")
+    ranks = F.array(*[F.lit(i / points) for i in range(points + 1)])
+    both = both.select("*", F.kll_sketch_get_quantile_double("sketch", ranks).alias("own"), F.kll_sketch_get_quantile_double("base", ranks).alias("earlier"))
+
+    def share(quantiles: str, x: Column) -> Column:
+        """Share of values up to x: the highest rank whose quantile isn't above it."""
+        return F.greatest(F.size(F.filter(quantiles, lambda q: q <= x)) - 1, F.lit(0)) / points
+
+    apart = F.transform(F.concat("own", "earlier"), lambda x: F.abs(share("own", x) - share("earlier", x)))
+    found = both.withColumn("shift", F.when(F.col("base").isNotNull(), F.array_max(apart)))
+    return found.select(date, "day_values", F.coalesce("base_values", F.lit(0)).cast("bigint").alias("base_values"), "shift",
+                        F.coalesce(F.col("shift") > max_shift, F.lit(False)).alias("drifted"))

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakekit.functions.ipv4 import is_valid_ipv4
+from lakekit.functions.ipv4 import ipv4_to_long, is_valid_ipv4, long_to_ipv4
 from lakekit.operators.audit import classify_flows as classify
-from lakekit.operators.audit import flow_rule_matches, label_ip
+from lakekit.operators.audit import covering_blocks, flow_rule_matches, label_ip
 from lakekit.session import ensure_utc
 from lakekit.sources.tables import read_table
 
@@ -127,3 +127,33 @@ def firewall_rule_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("bytes_won", F.lit(0)).cast("bigint").alias("bytes_won"),
         "first_hit", "last_hit",
     )
+
+
+def traffic_subtotals(spark: SparkSession, tables_dir: str, lg_config_k: int = HLL_LG_K) -> DataFrame:
+    """Flows, packets, bytes and distinct sources by day, source range and protocol, with all subtotals.
+
+    Flows are added up once at the finest level; subtotals come from its rows.  Distinct sources are
+    mergeable sketches, so a source in several groups counts once in their subtotal.
+    """
+    ensure_utc(spark)
+    flows = read_table(spark, tables_dir, "flow_logs").select("start_time", "src_ip", "protocol", "packets", "bytes")
+    labelled = label_ip(flows, "src_ip", read_table(spark, tables_dir, "ip_ranges"))
+    dims = ["day", "range_name", "protocol"]
+    finest = labelled.groupBy(F.to_date("start_time").alias("day"), "range_name", F.lower(F.trim("protocol")).alias("protocol")).agg(
+        F.count(F.lit(1)).alias("flows"), F.sum("packets").alias("packets"), F.sum("bytes").alias("bytes"),
+        F.hll_sketch_agg(F.when(F.col("valid"), F.col("src_ip")), lg_config_k).alias("sketch"))
+    level = F.concat_ws("+", *[F.when(F.grouping(d) == 0, d) for d in dims])
+    return finest.cube(*dims).agg(
+        level.alias("level"), F.sum("flows").alias("flows"), F.sum("packets").alias("packets"), F.sum("bytes").alias("bytes"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0)).cast("double").alias("sources"),
+    ).select(F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"), *dims, "flows", "packets", "bytes", "sources")
+
+
+def unmatched_source_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shortest list of address blocks with exactly the sources of flows that no firewall rule matches."""
+    flows = read_table(spark, tables_dir, "flow_logs").select("src_ip", "protocol", "dst_port", "target_tags", "bytes")
+    unmatched = classify(flows, read_table(spark, tables_dir, "firewall_rules")).where(F.col("verdict") == "unmatched")
+    sources = unmatched.groupBy(ipv4_to_long(F.col("src_ip")).alias("ip")).agg(F.count(F.lit(1)).alias("flows"), F.sum("bytes").alias("bytes"))
+    blocks = covering_blocks(sources, "ip").groupBy("net", "prefix").agg(
+        F.count(F.lit(1)).alias("addresses"), F.sum("flows").alias("flows"), F.sum("bytes").alias("bytes"))
+    return blocks.select(F.concat_ws("/", long_to_ipv4(F.col("net")), "prefix").alias("cidr"), "addresses", "flows", "bytes")

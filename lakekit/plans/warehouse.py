@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.events import ACCEPTED_EVENT_TYPES
 from lakekit.operators.models import Model, run_dag, run_model
-from lakekit.operators.quality import NotNull, Unique, check_quality
+from lakekit.operators.quality import NotNull, Unique, check_quality, value_drift, value_sketches
 from lakekit.operators.series import hour_bucket, with_neighbour, with_running_sum
 from lakekit.plans.landing import CURATED_COLUMNS, curated_events
 from lakekit.session import ensure_utc, new_run_dir
+from lakekit.sources.lake import next_version, write_parquet
 from lakekit.sources.warehouse import (
     check_same_columns,
     ensure_database,
@@ -382,3 +383,13 @@ def contributor_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFr
         "cohort_week", "week_number", "contributors", "active", (F.col("active") / F.col("contributors")).alias("retention"))
     folder = new_run_dir(spark, "retention")
     return load_table(model, WAREHOUSE_DB, f"contributor_retention_{uuid.uuid4().hex[:12]}", f"{folder}/table", mode="overwrite")
+
+
+def value_drift_daily(spark: SparkSession, tables_dir: str, max_shift: float = 0.1, root: str | None = None) -> DataFrame:
+    """Event dates whose values are distributed differently from those of the seven days before.
+
+    Each date's sketch is kept in the lake, and dates are compared by their sketches alone.
+    """
+    sketches = value_sketches(curated_events(spark, tables_dir), "event_date", "value")
+    path = write_parquet(sketches, next_version(spark, root or new_run_dir(spark, "value-sketches")))
+    return value_drift(spark.read.parquet(path), "event_date", max_shift)
