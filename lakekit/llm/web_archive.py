@@ -3,7 +3,7 @@
 Pages with equal content are stored once: the first is a response record, the others are revisit
 records that refer to it.  The reader checks every record.  Where a check fails, it searches for the
 next compressed member or version line that starts a valid record, goes on from there, and reports
-the bytes in between as a gap.
+the bytes in between as a gap.  Within a member of several records, it searches the unpacked bytes.
 
 Files are read and written through pyarrow's file systems: local or mounted paths, hdfs, s3 and gs.
 """
@@ -28,11 +28,14 @@ from lakekit.session import new_run_dir
 VERSION = b"WARC/1.1"
 _MEMBER = b"\x1f\x8b\x08"
 _START = re.compile(rb"\x1f\x8b\x08|WARC/[0-9]")
+_VERSION_LINE = re.compile(rb"WARC/[0-9]")
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: A file is closed once it has this many bytes.
 FILE_BYTES = 64 << 20
 READ_BYTES = 1 << 20
+#: Compressed bytes that are unpacked at once.
+PIECE_BYTES = 1 << 16
 #: Contents shorter than this are stored every time.
 LEAST_SHARED_BYTES = 0
 
@@ -157,36 +160,76 @@ def _plain_record(window: _Window) -> tuple[dict[str, str], bytes, int]:
     return headers, block, start + length + 4
 
 
-class _Bytes:
-    """An unpacked member as a stream."""
+class _Member:
+    """The compressed member at the start of a window, unpacked as its records are read."""
 
-    def __init__(self, data: bytes):
-        self.data = data
+    def __init__(self, window: _Window):
+        self.window, self.unpack, self.used = window, zlib.decompressobj(wbits=31), 0
+        self.problem, self.found = "", False
 
     def read(self, size: int) -> bytes:
-        found, self.data = self.data, b""
-        return found
-
-
-def _member(window: _Window) -> tuple[list[tuple[dict[str, str], bytes]], int]:
-    """Records and length of the compressed member at the start of a window."""
-    unpack, at, parts = zlib.decompressobj(wbits=31), 0, []
-    while not unpack.eof:
-        window.fill(at + READ_BYTES)
-        if at >= len(window.data):
-            raise Damaged("the member is cut off")
-        piece = bytes(window.data[at : at + READ_BYTES])
+        """The next unpacked bytes; none at the end or where the member can't be unpacked further."""
+        while not self.unpack.eof and not self.problem:
+            piece = self.unpack.unconsumed_tail
+            if not piece:
+                if self.found and self.used > 2 * PIECE_BYTES:  # it is a member: only its last bytes may hide another's start
+                    self.window.skip(self.used - PIECE_BYTES)
+                    self.used = PIECE_BYTES
+                self.window.fill(self.used + PIECE_BYTES)
+                piece = bytes(self.window.data[self.used : self.used + PIECE_BYTES])
+                self.used += len(piece)
+            if not piece:
+                self.problem = "the member is cut off"
+                break
+            before = self.unpack.copy()
+            try:
+                if found := self.unpack.decompress(piece, PIECE_BYTES):
+                    return found
+            except zlib.error:
+                self.problem = "the member can't be unpacked"
+                return self._until_damage(before, piece)
+        return b""
+
+    @staticmethod
+    def _until_damage(unpack, piece: bytes) -> bytes:
+        """What can still be unpacked of a piece with damage in it, fed byte by byte."""
+        found = bytearray()
         try:
-            parts.append(unpack.decompress(piece))
-        except zlib.error as error:
-            raise Damaged("the member can't be unpacked") from error
-        at += len(piece)
-    inner, records = _Window(_Bytes(b"".join(parts))), []
-    while inner.fill(1):
-        headers, block, size = _plain_record(inner)
-        records.append((headers, block))
-        inner.skip(size)
-    return records, at - len(unpack.unused_data)
+            for i in range(len(piece)):
+                found += unpack.decompress(piece[i : i + 1])
+        except zlib.error:
+            pass
+        return bytes(found)
+
+    def records(self) -> Iterator[tuple[dict[str, str], bytes, int]]:
+        """Headers, block and unpacked length of all valid records, those behind damaged ones included."""
+        inner, damage = _Window(self), ""
+        while inner.fill(1):
+            try:
+                headers, block, size = _plain_record(inner)
+            except Damaged as error:
+                damage = damage or str(error)
+                _search(inner, _VERSION_LINE)
+                continue
+            self.found = True
+            yield headers, block, size
+            inner.skip(size)
+        self.problem = self.problem or damage
+
+    def end(self) -> int | None:
+        """Where the member ends in the window, if it could be unpacked to its end."""
+        return self.used - len(self.unpack.unused_data) if self.unpack.eof else None
+
+
+def _search(window: _Window, start: re.Pattern) -> None:
+    """Moves a window by one byte at least, to the next place where a record may start, or to the end."""
+    window.skip(1)
+    while not (found := start.search(window.data)):
+        window.skip(max(0, len(window.data) - 5))  # a start may lie across two reads
+        if not window.fill(len(window.data) + 1):
+            window.skip(len(window.data))
+            return
+    window.skip(found.start())
 
 
 def _payload(headers: dict[str, str], block: bytes) -> bytes | None:
@@ -199,37 +242,37 @@ def _payload(headers: dict[str, str], block: bytes) -> bytes | None:
 def read_records(stream) -> Iterator[tuple[int, int, dict[str, str] | None, bytes | str]]:
     """Yields offset, length, headers and block of all valid records of a stream, compressed or not.
 
-    A gap has no headers, and the reason of the first failed check in place of the block.
+    Offsets are those in the stream; records of one compressed member share its offset, and their length is
+    the unpacked one.  A record is handed over as soon as it is checked, so that memory holds one at a
+    time.  A gap has no headers, and the reason of the first failed check in place of the block.  A member
+    of which records were lost is a gap too, after those recovered from it.
     """
     window, gap, reason = _Window(stream), None, ""
     while window.fill(1):
         window.fill(8)
+        start, end, problem = window.at, None, "no record starts here"
+        member = _Member(window) if window.data.startswith(_MEMBER) else None
         try:
-            if window.data.startswith(_MEMBER):
-                records, size = _member(window)
-            elif window.data.startswith(b"WARC/"):
-                headers, block, size = _plain_record(window)
-                records = [(headers, block)]
-            else:
-                raise Damaged("no record starts here")
+            found = member.records() if member else [_plain_record(window)] if window.data.startswith(b"WARC/") else []
+            for headers, block, size in found:
+                if gap is not None:
+                    yield gap, start - gap, None, reason
+                    gap = None
+                yield start, size, headers, block
+                end, problem = size, ""
+            if member:
+                end, problem = member.end(), member.problem
         except Damaged as error:
-            if gap is None:
-                gap, reason = window.at, str(error)
-            window.skip(1)
-            while not (found := _START.search(window.data)):
-                window.skip(max(0, len(window.data) - 5))  # a start may lie across two reads
-                if not window.fill(len(window.data) + 1):
-                    window.skip(len(window.data))
-                    break
-            if found:
-                window.skip(found.start())
+            problem = str(error)
+        if problem and gap is None:
+            gap, reason = start, problem
+        if end is None:
+            _search(window, _START)
             continue
-        if gap is not None:
+        window.skip(end)
+        if problem:
             yield gap, window.at - gap, None, reason
             gap = None
-        for headers, block in records:
-            yield window.at, size, headers, block
-        window.skip(size)
     if gap is not None:
         yield gap, window.at - gap, None, reason
 
