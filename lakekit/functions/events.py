@@ -26,6 +26,9 @@ EXPECTED_EVENT_KEYS = ("event_id", "user_id", "event_type", "ts", "value", "prop
 
 ISO_8601_UTC_OR_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 
+# The last millisecond of the year 9999, counted from 1970.
+LAST_MILLISECOND = 253_402_300_799_999
+
 DECODED_FIELDS = (
     ("event_id", "bigint"),
     ("user_id", "bigint"),
@@ -65,21 +68,27 @@ def _get(path: str, spark_type: str) -> Column:
     return F.expr(f"variant_get(__obj, '{path}', '{spark_type}')")
 
 
-def with_decoded_event(df, text_col: str = "body", keep_object: bool = False):
-    """Append ``status`` and the decoded event columns, decoding ``text_col`` once per row."""
+def with_decoded_event(df, text_col: str = "body", keep_object: bool = False, epoch_millis: bool = False):
+    """Append ``status`` and the decoded event columns, decoding ``text_col`` once per row.
+
+    With ``epoch_millis``, a ts that is a JSON integer is read as milliseconds since 1970, up to the year 9999.
+    """
     # The parse runs inside a one-row generator.  Filters on the status or the decoded fields
     # then stay above it; otherwise the optimizer would copy the parse into every pushed-down
     # filter and parse each line twice, the second time before any repartition.
     obj = df.select("*", F.inline(F.array(F.struct(json_object(F.col(text_col)).alias("__obj")))))
     eid_t, uid_t, et_t, ts_t = _typ("$.event_id"), _typ("$.user_id"), _typ("$.event_type"), _typ("$.ts")
     ts_text = _get("$.ts", "string")
+    iso = F.when((ts_t == "STRING") & ts_text.rlike(ISO_8601_UTC_OR_OFFSET), F.expr(
+        "try_cast(variant_get(__obj, '$.ts', 'string') AS timestamp)"))
+    millis = F.when(ts_t == "BIGINT", _get("$.ts", "bigint"))
+    ts = F.coalesce(iso, F.when(millis.between(0, LAST_MILLISECOND), F.timestamp_millis(millis))) if epoch_millis else iso
     typed = obj.select(
         "*",
         (eid_t == "BIGINT").alias("__eid_ok"),
         (uid_t == "BIGINT").alias("__uid_ok"),
         (et_t == "STRING").alias("__et_ok"),
-        F.when((ts_t == "STRING") & ts_text.rlike(ISO_8601_UTC_OR_OFFSET), F.expr(
-            "try_cast(variant_get(__obj, '$.ts', 'string') AS timestamp)")).alias("__ts"),
+        ts.alias("__ts"),
     )
     status = (
         F.when(F.col("__obj").isNull(), F.lit("malformed"))

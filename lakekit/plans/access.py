@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lakekit.operators.audit import audit_access as resolve_access
 from lakekit.operators.audit import audit_claims, label_ip
 from lakekit.operators.quality import AcceptedValues, Condition, ForeignKey, NotNull, Unique, check_quality
-from lakekit.session import ensure_utc
+from lakekit.session import ensure_utc, new_run_dir
+from lakekit.sources.lake import land_text, read_zone
 from lakekit.sources.tables import read_table
 
 # The CI owner and repository whose tokens the platform trusts.
@@ -126,3 +127,17 @@ def access_calls_by_caller_range(spark: SparkSession, tables_dir: str) -> DataFr
         F.count_distinct("caller_ip").alias("callers"),
         F.count_if(F.col("status") == "PERMISSION_DENIED").alias("denied_calls"),
     )
+
+
+def landed_claims_by_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CI tokens per repository owner, from their raw claims in the landing zone.
+
+    Claims are landed as they came and scanned with a schema of the one field needed.  Lines that are no
+    JSON are kept by the scan and counted as unreadable, under no owner.
+    """
+    root = new_run_dir(spark, "claims")
+    land_text(read_table(spark, tables_dir, "ci_tokens").where(F.trim("claims") != "").select("claims"), root, "ci_claims", "all")
+    claims = read_zone(spark, root, "landing", "ci_claims", "repository_owner string")
+    readable = F.col("_corrupt_record").isNull()
+    return claims.groupBy(F.when(readable, F.col("repository_owner")).alias("repository_owner")).agg(
+        F.count(F.lit(1)).alias("tokens"), F.count_if(~readable).alias("unreadable"))

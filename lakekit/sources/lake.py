@@ -30,6 +30,13 @@ def land_batch(df: DataFrame, root: str, dataset: str, batch_id: str) -> str:
     return path
 
 
+def land_text(lines: DataFrame, root: str, dataset: str, batch_id: str) -> str:
+    """Write a column of raw text as one immutable landing batch, a line for each row."""
+    path = f"{zone_path(root, 'landing', dataset)}/batch_id={batch_id}"
+    lines.write.mode("errorifexists").text(path)
+    return path
+
+
 def read_zone(spark: SparkSession, root: str, zone: str, dataset: str, schema=None) -> DataFrame:
     """Scan a zone.  Landing needs a schema and keeps malformed lines in ``_corrupt_record``;
     batch folders without a ``_SUCCESS`` marker (uncommitted or failed writes) are skipped."""

@@ -68,16 +68,19 @@ def partition_values(rows: DataFrame, column: str) -> list:
 
 
 def change_partitions(spark: SparkSession, path: str, column: str, folder: str, touched: Callable[[], DataFrame],
-                      rows: Callable[[list], DataFrame]) -> None:
+                      rows: Callable[[list], DataFrame], write: Callable[[DataFrame], None] | None = None) -> None:
     """Replace the partitions in ``touched`` by ``rows(partitions)`` and leave all others as they are.
 
-    Partitions without new rows end empty.
+    Partitions without new rows end empty.  ``write`` may overwrite the partitions in another way than usual.
     """
     partitions = partition_values(written_once(spark, f"{folder}/partitions", touched), column)
     if not partitions:
         return
     fresh = written_once(spark, f"{folder}/rows", lambda: rows(partitions))
-    write_parquet(fresh, path, [column], mode="replace_partitions")
+    if write:
+        write(fresh)
+    else:
+        write_parquet(fresh, path, [column], mode="replace_partitions")
     for value in set(partitions) - set(partition_values(fresh, column)):
         fresh.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
 

@@ -40,7 +40,7 @@ def test_malformed_landing_lines_are_kept(spark):
     # Deliberately broken JSON lines, made up for the test.
     spark.createDataFrame([('{"event_id": 1, "note": "x"}',), ('{"event_id": ',)], "value string").coalesce(1) \
         .write.text(folder)
-    got = read_zone(spark, root, "landing", "events", SCHEMA + ", _corrupt_record string") \
+    got = read_zone(spark, root, "landing", "events", SCHEMA) \
         .select("event_id", "_corrupt_record").collect()
     assert sorted(((r.event_id, r._corrupt_record) for r in got), key=str) == [(1, None), (None, '{"event_id": ')]
 
