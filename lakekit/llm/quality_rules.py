@@ -19,12 +19,13 @@ from lakekit.llm.language_model import SPACES, KneserNeyModel, gram_codes, lengt
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
-#: A band reaches this many robust standard deviations of texts of equal length to either side of
-#: their median.
-BAND_WIDTH = 10.0
+#: A band reaches this many robust standard deviations of texts of equal length below and above their
+#: median.  Little lies below it: ordinary texts of 60 words or more stay within four deviations.
+WIDTH_BELOW, WIDTH_ABOVE = 6.0, 10.0
 #: Least reach of a band below and above the median, in log10 perplexity.  Above, it holds texts in
 #: another language than stated, which lie about 0.8 above it; random letters lie at least 1.05 above.
-LEAST_BELOW, LEAST_ABOVE = 0.1, 1.0
+#: Texts put together from a few stock phrases lie 0.1 or more below it.
+LEAST_BELOW, LEAST_ABOVE = 0.06, 1.0
 #: Texts from which a band is measured, or half of a language's texts if it has fewer than twice as
 #: many; lengths with fewer take the band of the next shorter ones.
 BAND_TEXTS = 20
@@ -113,7 +114,8 @@ class QualityModel:
         total, units = self.models[lang].text_log10(text)
         perplexity, bands = -total / units, self.bands[lang]
         middle, deviation = bands[min(length_class(n_words), len(bands) - 1)]
-        low, high = middle - max(BAND_WIDTH * deviation, LEAST_BELOW), middle + max(BAND_WIDTH * deviation, LEAST_ABOVE)
+        low = middle - min(max(WIDTH_BELOW * deviation, LEAST_BELOW), middle / 2)  # 0 is out of any text's reach
+        high = middle + max(WIDTH_ABOVE * deviation, LEAST_ABOVE)
         return *counts, failed, perplexity, low, high, not failed and low <= perplexity <= high
 
 
