@@ -30,7 +30,7 @@ LEAST_BELOW, LEAST_ABOVE = 0.06, 1.0
 #: many; lengths with fewer take the band of the next shorter ones.
 BAND_TEXTS = 20
 #: N-grams that one task counts before it passes them on.
-HELD_GRAMS = 1 << 22
+HELD_GRAMS = 1 << 20
 SYMBOLS_BYTES = b"#*$%&|<>"
 _MIX = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
 
