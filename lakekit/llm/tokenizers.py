@@ -66,12 +66,6 @@ class ByteVocabulary:
         encode = self.encoding.encode_ordinary
         return PerWord(lambda word: array("I", encode(word)).tobytes())
 
-    @cached_property
-    def tokens_of_word(self) -> PerWord:
-        """Number of tokens of a word."""
-        encode = self.encoding.encode_ordinary
-        return PerWord(lambda word: len(encode(word)))
-
     @cached_property
     def _special_pattern(self) -> re.Pattern:
         return re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
