@@ -24,32 +24,73 @@ RULES = (
     ("org", "/fr/", "allow"),
 )
 
-#: Made-up addresses that stand for sites to keep and to leave out.
+#: Addresses whose pages are text worth reading: reference works, science, news, authorities, manuals, hobbies.
+#: In both lists, two in five addresses are made up, on the reserved names example and test, so that these names decide nothing.
 WANTED = """
-www.morning-news.test/world/2024/election-results      blog.gardening-notes.test/en/roses
-docs.python-guide.test/library/strings.html            www.city-library.test/catalogue/item/552
-recipes.home-kitchen.test/soups/onion                  www.university-press.test/journals/physics
-m.weather-report.test/de/berlin                        history.old-maps.test/fr/paris/1850
-www.train-times.test/en/stations?page=2                blog.mountain-walks.test/es/rutas/12
-science.star-atlas.test/planets/mars                   www.chess-club.test/games/1972
-health.city-hospital.test/departments/eye              wiki.open-source.test/kernel/memory
-www.film-reviews.test/en/825                           travel.river-boats.test/it/roma
-music.choir-songs.test/scores/bach                     www.school-books.test/maths/grade5
-forum.bicycle-repair.test/threads/991                  www.parliament-records.test/debates/77
-northern.test/en/685   therand.test/fr/414   intherest.test/de/612   sationer.test/es/120
-blog.theresth.test/en/471   m.shatingly.test/en/25   www.redently.test/fr/88   ouringly.test/de/7
-stationhouse.test/en/9   blog.thatble.test/en/93   www.tionally.test/es/31   whitherto.test/en/5
+en.wikipedia.org/wiki/Photosynthesis          de.wikipedia.org/wiki/Berlin               fr.wikipedia.org/wiki/Paris
+es.wikipedia.org/wiki/Madrid                  en.wiktionary.org/wiki/language            en.wikisource.org/wiki/Main_Page
+www.gutenberg.org/ebooks/1342                 archive.org/details/texts                  www.britannica.com/science/gravity-physics
+arxiv.org/abs/1706.03762                      www.nature.com/articles/171737a0           www.science.org/journal/science
+pubmed.ncbi.nlm.nih.gov/13054692              journals.plos.org/plosone/browse           www.jstor.org/stable/2709413
+plato.stanford.edu/entries/kant/              ocw.mit.edu/courses/mathematics            www.ox.ac.uk/about
+www.cam.ac.uk/research/news                   www.ethz.ch/de/studium.html                www.sorbonne-universite.fr/
+www.bbc.co.uk/news/world                      www.theguardian.com/science                www.reuters.com/world/
+www.lemonde.fr/sciences/                      www.spiegel.de/wissenschaft/               elpais.com/ciencia/
+www.zeit.de/wissen/index                      www.nytimes.com/section/books              apnews.com/hub/weather
+www.tagesschau.de/ausland/                    www.liberation.fr/culture/                 www.elmundo.es/cultura.html
+docs.python.org/3/library/string.html         developer.mozilla.org/en-US/docs/Web       www.kernel.org/doc/html/latest
+www.postgresql.org/docs/current/sql.html      spark.apache.org/docs/latest/              gcc.gnu.org/onlinedocs/
+stackoverflow.com/questions/11227809          math.stackexchange.com/questions/71874     news.ycombinator.com/item?id=1
+www.w3.org/TR/html52/                         www.rfc-editor.org/rfc/rfc9110.html        doc.rust-lang.org/book/
+www.nasa.gov/missions                         www.esa.int/Science_Exploration            www.noaa.gov/weather
+www.who.int/health-topics/malaria             www.un.org/en/about-us                     europa.eu/european-union/index_en
+www.gov.uk/browse/education                   www.bundestag.de/dokumente                 www.service-public.fr/
+www.loc.gov/collections/                      www.bl.uk/collection-items                 www.bnf.fr/fr/collections
+www.louvre.fr/en/explore                      www.britishmuseum.org/collection           www.museodelprado.es/coleccion
+www.nationalgeographic.com/animals            www.smithsonianmag.com/history/            www.metoffice.gov.uk/weather
+www.allrecipes.com/recipe/23600               www.bbcgoodfood.com/recipes/onion-soup     www.chefkoch.de/rezepte/
+www.rhs.org.uk/plants/roses                   www.goodreads.com/book/show/1885           www.imdb.com/title/tt0017136
+www.openstreetmap.org/node/1                  www.bahn.de/fahrplan                       www.nationalrail.co.uk/stations/
+www.morning-news.example.com/en/world         blog.gardening-notes.example.com/en/roses  recipes.home-kitchen.example.com/soups
+www.city-library.example.com/en/catalogue     m.weather-report.example.com/de/berlin     history.old-maps.example.com/fr/paris
+www.university-press.example.com/journals     www.train-times.example.com/en/stations    blog.mountain-walks.example.com/es/rutas
+science.star-atlas.example.org/planets/mars   www.chess-club.example.org/en/games        health.city-hospital.example.org/eye
+wiki.open-source.example.org/en/kernel        www.film-reviews.example.net/en/825        travel.river-boats.example.net/it/roma
+music.choir-songs.example.net/scores/bach     www.school-books.example.net/maths         forum.bicycle-repair.example.net/en/991
+www.parliament-records.test/debates/77        www.village-museum.test/en/visit           www.bird-watching.test/de/arten
+letters.family-archive.test/1912              www.local-theatre.test/fr/programme        blog.woodwork-bench.test/en/joints
+www.river-ecology.example.com/en/fish         language-lessons.example.com/es/verbos     www.county-court.example.com/en/rulings
+astronomy-club.example.com/de/sterne          www.rural-health.example.com/en/clinics    poems-and-essays.example.com/fr/poemes
+www.bridge-engineering.example.com/en/steel   primary-school.example.com/en/homework     www.coastal-birds.example.com/de/77
+village-council.example.org/en/minutes        www.soil-science.example.org/en/papers     folk-tales.example.org/de/maerchen
+www.museum-of-glass.example.org/fr/salles     translators-guild.example.org/es/guia      www.railway-history.example.org/en/1845
+geology-notes.example.net/en/basalt           www.bread-baking.example.net/de/brot       choir-practice.example.net/fr/chants
+www.island-ferries.example.net/en/times       statistics-course.example.net/es/medias    www.orchard-keepers.test/en/apples
+novel-readers.test/en/reviews                 www.mountain-rescue.test/de/hinweise       physics-lectures.test/fr/cours
 """
+#: Known advertising, tracking, betting and adult hosts, and made-up addresses of spam and sham shops.
 UNWANTED = """
-www.cheap-meds.test/en/buy      pills-online.test/order/now        buy-cheap-pills.test/en/450
-m.spam-links.test/en/1          link-farm.test/de/99               www.spam-blog.test/fr/12
-casino-royal.test/en/slots      www.win-casino.test/es/bonus       online-casino.test/de/5
-free-spins.test/en/88           www.sports-bets.test/en/odds       best-bets.test/fr/7
-free-money.test/claim           www.free-gifts.test/en/win         win-prizes.test/es/33
-adult-videos.test/en/3          www.adult-chat.test/de/18          xxx-adult.test/fr/x
-ads-server.test/en/click        m.track-ads.test/es/9              click-track.test/en/pixel
-ad-tracker.test/de/75           www.banner-ads.test/en/6           cheap-loans.test/en/apply
-blog.cheap-watches.test/en/2    www.free-casino-bets.test/en/1     pills-farm.test/es/40
+ad.doubleclick.net/ddm/clk/1                    pagead2.googlesyndication.com/pagead/ads        www.googleadservices.com/pagead/aclk
+ib.adnxs.com/click                              ads.pubmatic.com/AdServer/js                    cdn.taboola.com/libtrc/
+widgets.outbrain.com/outbrain.js                static.criteo.net/js/ld/ld.js                   ads.yahoo.com/pixel
+sync.mathtag.com/sync/img                       b.scorecardresearch.com/beacon.js               ads.linkedin.com/collect
+securepubads.g.doubleclick.net/tag/js/gpt.js    tpc.googlesyndication.com/simgad/1              c.amazon-adsystem.com/aax2/apstag.js
+ads.rubiconproject.com/prebid/                  us-u.openx.net/w/1.0/                           tags.bluekai.com/site/
+pixel.quantserve.com/pixel                      dis.criteo.com/dis/                             ad.turn.com/r/cs
+match.adsrvr.org/track/cmf                      www.popads.net/pop.js                           static.ads-twitter.com/uwt.js
+www.partypoker.com/en/poker                     www.unibet.com/betting/sports                   www.betfair.com/sport/
+www.redtube.com/videos                          www.youporn.com/browse/                         bat.bing.com/bat.js
+adserver.example.com/en/banner/468x60           track.example.net/click?id=1                    www.banner-ads.example.org/en/show
+www.bet365.com/en/sports                        www.888casino.com/slots/                        www.pokerstars.com/poker/
+sports.williamhill.com/betting/                 www.casino.com/bonus                            online-casino.test/de/free-spins
+best-casino-bonus.example.com/en/slots          www.pornhub.com/categories                      www.xvideos.com/tags
+xhamster.com/videos                             adult-cams.example.net/fr/live                  xxx-videos.test/es/free
+buy-viagra-online.example.com/en/order          www.cheap-meds.example.org/en/pills             discount-pills.test/en/buy/now
+online-pharmacy-cheap.example.net/de/cialis     weight-loss-pills.example.com/fr/offer          cheap-replica-watches.test/es/rolex
+free-iphone-winner.example.com/en/claim         win-free-prizes.test/en/spin                    www.free-gift-cards.example.net/de/win
+get-rich-quick.example.org/fr/bitcoin           instant-payday-loans.example.com/es/apply       cheap-loans-online.test/en/apply
+buy-followers-cheap.example.net/en/instagram    seo-backlinks-cheap.example.com/de/buy          spam-links.example.org/fr/directory
+link-farm.test/es/links/page99                  download-free-cracks.example.com/en/keygen      warez-downloads.test/en/serial
 """
 
 FEATURES = 1 << 15
@@ -85,9 +126,14 @@ class UrlModel:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, score))))
 
 
-def train(labelled: DataFrame, rows: int = 10_000, steps: int = 400, rate: float = 2.0, decay: float = 1e-3) -> UrlModel:
-    """Fits the regression by gradient descent on at most ``rows`` labelled addresses (url, blocked)."""
+def train(labelled: DataFrame, rows: int = 10_000, steps: int = 2000, rate: float = 2.0, decay: float = 1e-4) -> UrlModel:
+    """Fits the regression by gradient descent on at most ``rows`` labelled addresses (url, blocked).
+
+    Without any, every address has an even chance, which blocks none.
+    """
     sample = labelled.select(*url_parts(F.col("url")), F.col("blocked").cast("double")).na.drop().limit(rows).collect()
+    if not sample:
+        return UrlModel(np.zeros(FEATURES, np.float32), 0.0)
     places = [features(r["host"], r["path"]) for r in sample]
     row = np.repeat(np.arange(len(places)), [len(p) for p in places])
     column, share = np.concatenate(places), np.repeat([1 / math.sqrt(len(p) or 1) for p in places], [len(p) for p in places])
@@ -137,7 +183,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: tuple[tuple[str, str, s
         score, f"page_id {page_id}, host string, path string, block_probability double"
     )
     rule = match_rule(F.col("host"), F.col("path"), rules)
-    learned = F.when(F.col("block_probability") >= 0.5, "block").otherwise("allow")
+    learned = F.when(F.col("block_probability") > 0.5, "block").otherwise("allow")
     return scored.withColumn("fits", rule).select(
         "page_id", "host", "path", "fits.rule", F.coalesce("fits.verdict", learned).alias("verdict"), "block_probability"
     )

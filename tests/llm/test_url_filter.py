@@ -46,3 +46,16 @@ def test_held_out_addresses_are_judged_well(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, expected string")
     found = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages, url_filter.train(url_filter.labelled_urls(spark))).collect()}
     assert sum(found[i] == expected for i, _, expected in rows) >= 9
+
+
+def test_empty_tables_repeated_rows_and_long_addresses(spark):
+    labels = url_filter.labelled_urls(spark)
+    untrained = url_filter.train(labels.where("false"))
+    model = url_filter.train(labels)
+    schema = "page_id long, url string, verdict int"
+    assert url_filter.judge_urls(spark.createDataFrame([], schema), model).count() == 0
+    long_url = "https://www.example.net/en/" + "casino-" * 50_000
+    pages = spark.createDataFrame([(1, long_url, 0), (2, "http://a.test/x", 0), (2, "http://a.test/x", 0), (None, None, None)], schema)
+    found = url_filter.judge_urls(pages, model).collect()
+    assert sorted((r["page_id"] or 0, len(r["path"])) for r in found) == [(0, 0), (1, 350_004), (2, 2), (2, 2)]
+    assert {r["verdict"] for r in url_filter.judge_urls(pages, untrained).collect()} == {"allow"}
