@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join a summary to its rows.  It grows with them, so it is never broadcast, however small Spark's estimate is."""
     renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
+                           *[c for c in right.columns if c not in keys]).hint("merge")
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys])
     joined = left.join(renamed, cond, how)
     return joined.drop(*[f"__r_{k}" for k in keys])

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakekit.functions.events import ACCEPTED_EVENT_TYPES
 from lakekit.operators.models import Model, run_dag, run_model
 from lakekit.operators.quality import NotNull, Unique, check_quality, value_drift, value_sketches
-from lakekit.operators.series import hour_bucket, with_neighbour, with_running_sum
+from lakekit.operators.series import hour_bucket
 from lakekit.plans.landing import CURATED_COLUMNS, curated_events
 from lakekit.session import ensure_utc, new_run_dir
 from lakekit.sources.lake import next_version, write_parquet
@@ -189,26 +189,30 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sessionize(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Split each user's events into sessions separated by more than ``gap_seconds``.
 
-    Windows run per (user, hour) so one very active user is spread over many tasks; the
-    previous event across an hour boundary and the session numbering come from small per-hour
-    summaries (see ``operators.series``).
+    Events are first joined into sessions within each hour of a user, so that one very active user is
+    spread over many tasks.  The few sessions of each hour are then joined across hours in the same way.
     """
-    ev = events.select("user_id", "ts", "event_type", "value", "event_id")
-    order = ["ts", "event_id"]
-    prev = with_neighbour(ev, ["user_id"], order, ["ts"], hour_bucket("ts"), out="__prev")
-    starts = prev.withColumn(
-        "__start",
-        F.col("__prev").isNull()
-        | (F.unix_micros(F.col("ts")) - F.unix_micros(F.col("__prev.ts")) > gap_seconds * 1_000_000),
-    )
-    numbered = with_running_sum(starts, ["user_id"], order, F.col("__start").cast("int"),
-                                hour_bucket("ts"), out="__session")
-    return numbered.groupBy("user_id", "__session").agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("event_type") == "submit").alias("submits"),
-        F.sum("value").alias("total_value"),
+    single = events.select(
+        "user_id", F.col("ts").alias("session_start"), F.col("ts").alias("session_end"), F.lit(1).alias("events"),
+        (F.col("event_type") == "submit").cast("int").alias("submits"), F.col("value").alias("total_value"))
+    hourly = _join_sessions(single, ["user_id", hour_bucket("session_start").alias("hour")], gap_seconds)
+    return _join_sessions(hourly.drop("hour"), ["user_id"], gap_seconds)
+
+
+def _join_sessions(parts: DataFrame, keys: list, gap_seconds: int) -> DataFrame:
+    """Join parts of sessions with the same keys that follow each other within ``gap_seconds``; parts don't overlap."""
+    data = parts.select(*keys, *[c for c in parts.columns if c != "user_id"])
+    keys = data.columns[:len(keys)]
+    order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    gap = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(order))
+    begins = data.withColumn("__begins", F.coalesce(gap > gap_seconds * 1_000_000, F.lit(True)).cast("int"))
+    numbered = begins.withColumn("__session", F.sum("__begins").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(*keys, "__session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("events").alias("events"),
+        F.coalesce(F.sum("submits"), F.lit(0)).alias("submits"),
+        F.sum("total_value").alias("total_value"),
     ).drop("__session")
 
 

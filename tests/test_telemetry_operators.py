@@ -85,6 +85,24 @@ def test_sessions_gap_of_exactly_thirty_minutes_continues(spark):
     assert got == [(1, T0, 2, 1, 1.0), (1, T0 + dt.timedelta(minutes=60, seconds=1), 2, 1, 2.0), (2, T0, 1, 0, None)]
 
 
+def test_series_and_sessions_broadcast_nothing_that_grows_with_the_rows(spark):
+    ev = [(i, i % 3, T0 + dt.timedelta(minutes=7 * i * (1 + i % 3)), "view", 1.0) for i in range(300)]
+    df = spark.createDataFrame(ev, "event_id long, user_id long, ts timestamp, event_type string, value double")
+
+    def plan(found):
+        return found._jdf.queryExecution().executedPlan().toString()
+
+    before = with_neighbour(df, ["user_id"], ["ts", "event_id"], ["ts"], hour_bucket("ts"))
+    assert "SortMergeJoin" in plan(before) and "Broadcast" not in plan(before)
+    assert "Join" not in plan(sessionize(df))
+    order = Window.partitionBy("user_id").orderBy("ts")
+    begins = F.coalesce(F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(order)) > 840_000_000, F.lit(True))
+    starts = df.withColumn("begins", begins).where("begins").select("user_id", "ts").collect()
+    found = sessionize(df, 840).collect()
+    assert sorted((r.user_id, r.session_start) for r in found) == sorted(map(tuple, starts))
+    assert sum(r.events for r in found) == len(ev)
+
+
 def test_arrival_delay_counts_repeats_once_at_first_arrival(spark, tmp_path):
     from lakekit.plans.telemetry import metric_arrival_delay
     from lakekit.sources.tables import SCHEMAS
