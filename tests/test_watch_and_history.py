@@ -59,7 +59,7 @@ def test_alarms_over_several_files_and_a_restart(spark, tmp_path):
     expected = sorted((pod, a, b) for pod, seen in times.items() for a, b in zip(seen, [*seen[1:], None]) if (b or 2101) - a > 600)
     for cut in (2, 4):
         _files(spark, f"{tmp_path}/metric_samples.parquet", [samples(rows) for rows in files[cut - 2 : cut]])
-        found = watch.silent_metric_alarms(spark, str(tmp_path), f"{tmp_path}/run").select(
+        found = watch.silent_metric_alarms(spark, str(tmp_path), f"{tmp_path}/run", files_per_trigger=1).select(
             "pod", (F.unix_seconds("last_seen") - 1_793_600_000).alias("a"), (F.unix_seconds("resumed_at") - 1_793_600_000).alias("b")).collect()
     assert sorted(map(tuple, found)) == expected
 
@@ -80,7 +80,7 @@ def test_gaps_between_feeds_over_several_files_and_a_restart(spark, tmp_path):
         _files(spark, f"{tmp_path}/topic_records.parquet", [rows(topic[i]).select(
             F.lit(None).cast("binary").alias("key"), body.cast("binary").alias("value"), F.lit("t").alias("topic"), F.lit(0).alias("partition"),
             F.col("hour").alias("offset"), at.alias("timestamp"), F.lit(0).alias("timestampType"))])
-        found = watch.feed_gaps_stream(spark, str(tmp_path), f"{tmp_path}/run")
+        found = watch.feed_gaps_stream(spark, str(tmp_path), f"{tmp_path}/run", files_per_trigger=1)
     hours = ((F.unix_seconds("first_arrival") - 1_793_600_000) / 3600).cast("int")
     assert sorted(map(tuple, found.select("event_id", "found_in", "arrivals", hours).collect())) == [
         (2, "landing", 2, 1), (3, "topic", 1, 41), (4, "landing", 1, 2), (4, "topic", 1, 51)]
