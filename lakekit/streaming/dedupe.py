@@ -59,7 +59,7 @@ def merge_windows(windows: DataFrame) -> DataFrame:
 
 
 def dedupe_topic_events(spark: SparkSession, tables_dir: str, root: str | None = None,
-                        files_per_trigger: int = 1, horizon_hours: int = 48) -> DataFrame:
+                        files_per_trigger: int | None = None, horizon_hours: int = 48) -> DataFrame:
     """Streamed topic events with redeliveries removed: one row per event id, from its first
     record, with the number of copies and the first and last record time."""
     ensure_utc(spark)
