@@ -24,12 +24,16 @@ from lakekit.plans.landing import (
 )
 from lakekit.session import ensure_utc, new_run_dir
 from lakekit.sources.lake import write_parquet
-from lakekit.sources.partitions import change_partitions, run_next, written_once
+from lakekit.sources.partitions import change_partitions, run_next, steps_folder, written_once
 from lakekit.sources.tables import read_table
 
 
 def names_user(text: Column, user_ids: Sequence[int]) -> Column:
-    """Whether the text is a JSON object whose user_id is one of the ids, as an integer or a string of its digits."""
+    """Whether the text is a JSON object whose user_id is one of the ids, as an integer or a string of its digits.
+
+    Only texts that spell such a member out, or hold escapes that may hide one, are parsed.
+    """
+    spelt_out = text.rlike(rf'"user_id"\s*:\s*"?-?({"|".join(str(i) for i in user_ids)})\b')
 
     def matches(found: Column) -> Column:
         value = F.call_function("variant_get", found, F.lit("$.user_id"), F.lit("variant"))
@@ -37,7 +41,7 @@ def names_user(text: Column, user_ids: Sequence[int]) -> Column:
         text_value = F.call_function("try_variant_get", found, F.lit("$.user_id"), F.lit("string"))
         return kind.isin("BIGINT", "STRING") & text_value.isin(*[str(i) for i in user_ids])
 
-    return F.coalesce(F.get(F.transform(F.array(json_object(text)), matches), 0), F.lit(False))
+    return F.coalesce(F.get(F.transform(F.array(F.when(spelt_out | text.contains("\\"), json_object(text))), matches), 0), F.lit(False))
 
 
 def build_lake(spark: SparkSession, tables_dir: str, root: str) -> None:
@@ -45,9 +49,10 @@ def build_lake(spark: SparkSession, tables_dir: str, root: str) -> None:
     batches = read_table(spark, tables_dir, "ingest_batches")
     received = F.to_date("received_at")
     write_parquet(read_table(spark, tables_dir, "ingest_lines").withColumn("received_date", received), f"{root}/landing", ["received_date"])
-    decoded = decode_lines(committed_lines(spark.read.parquet(f"{root}/landing"), batches))
-    write_parquet(quarantine_rows(decoded).withColumn("received_date", received), f"{root}/quarantine", ["received_date"])
-    write_parquet(choose_latest_rows(decoded.where(F.col("status") == "ok")), f"{root}/curated", ["event_date"])
+    with steps_folder(spark, f"{root}/steps/build") as folder:
+        decoded = written_once(spark, f"{folder}/decoded", lambda: decode_lines(committed_lines(spark.read.parquet(f"{root}/landing"), batches)))
+        write_parquet(quarantine_rows(decoded).withColumn("received_date", received), f"{root}/quarantine", ["received_date"])
+        write_parquet(choose_latest_rows(decoded.where(F.col("status") == "ok")), f"{root}/curated", ["event_date"])
     records = read_table(spark, tables_dir, "topic_records").withColumn("day", F.to_date("timestamp"))
     write_parquet(records, f"{root}/topic", ["day"])
 

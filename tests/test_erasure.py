@@ -80,3 +80,14 @@ def test_a_stopped_erasure_is_finished(spark, tables, monkeypatch, stop):
             erasure.erase_contributors(spark, tables, [1], root)
     erasure.erase_contributors(spark, tables, [500], root)  # another request also finishes the first
     assert contents(spark, root) == LEFT
+
+
+def test_users_are_found_however_their_id_is_written(spark):
+    """Made-up texts, some of them written with escapes."""
+    theirs = ['{"user_id": 1}', '{"user_id" :\t"2", "a": 3}', '{"a": [1], "user\\u005fid": 1}', '{"user_id": "\\u0031"}']
+    others = ['{"user_id": 12}', '{"user_id": 1.5}', '{"user_id": "1 "}', '{"a": {"user_id": 1}}', '{"user_id": 1', '{"note": "\\"user_id\\": 1"}', "", None]
+    texts = spark.createDataFrame([(t,) for t in theirs + others], "body string")
+    found = texts.select("body", erasure.names_user(F.col("body"), [1, 2]).alias("named")).collect()
+    assert [r.body for r in found if r.named] == theirs
+    parsed = texts.select(F.lit('{"user_id": 7}').alias("body")).select(erasure.names_user(F.col("body"), [1, 2]).alias("named"))
+    assert "RLIKE" in parsed._jdf.queryExecution().analyzed().toString()
