@@ -81,3 +81,26 @@ def test_mixer_learns_from_every_occurrence(monkeypatch):
         assert sum(step.values()) == pytest.approx(size, rel=0.02)
         total.update(step)
     assert total == pytest.approx(counts)
+
+
+def test_pieces_have_the_contexts_of_the_whole_text():
+    texts = [context_mixing._words(text) for text in (b"Of the wording a b  wording", b"", b"zero\x00byte to \xc3\xa4 the")]
+    pieces = context_mixing._junction_pieces(np.concatenate([context_mixing._junctions(texts[:2]), context_mixing._junctions(texts[2:])])).to_pylist()
+    data, hashes, _ = context_mixing._context_slots(pieces + [word for words in texts for word in words], whole=False)
+    expected = []
+    for words in texts:
+        text = context_mixing.START + b" " + b" ".join(words) + b" "
+        for i in range(4, len(text)):
+            contexts = [int.from_bytes(text[i - k : i], "little") + (k << 56) for k in range(5)]
+            expected.append((text[i], *context_mixing.mix(np.array(contexts, np.uint64)).tolist()))
+    assert sorted(zip(data.tolist(), *hashes[:5].tolist(), strict=True)) == sorted(expected)
+
+
+def test_the_order_of_words_matters(spark):
+    words = "grain harvest follows summer while winter brings snowfall".split()
+    texts = [" ".join(words)] * 60 + [" ".join(reversed(words))]
+    rows = [(i, text) for i, text in zip([*range(1, 61), None], texts, strict=True)]  # without an id, a text is held out
+    found = context_mixing.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    straight, shuffled = next(r for r in found if r["doc_id"] == 1), next(r for r in found if r["doc_id"] is None)
+    assert shuffled["base_score"] == pytest.approx(straight["base_score"])
+    assert shuffled["score"] < straight["score"] - 1
