@@ -20,7 +20,9 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from collections.abc import Iterable
 from copy import copy
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +51,7 @@ LEARNED_WORDS, LEARNING_STEPS, PASSES = 500, 120, 2
 FREQUENT_WORDS = 1 << 18
 #: Distinct words that one task counts before it passes them on, and that it scores at a time.
 HELD_WORDS, SCORED_WORDS = 500_000, 2_000
-#: Documents whose words are held to gather their junctions.
+#: Documents whose words are held to gather their junctions and to look them up.
 JOINED_TEXTS = 200
 #: Places for the scores of frequent junctions, and how many are looked up; others are scored where documents are read.
 KNOWN_PLACES, KNOWN_JUNCTIONS = 1 << 20, 1 << 19
@@ -106,6 +108,14 @@ def _known_places(numbers: np.ndarray) -> np.ndarray:
     return (mix(numbers.view(np.uint64)) % np.uint64(KNOWN_PLACES)).astype(np.int64)
 
 
+def _look_up_junctions(texts: list[list[bytes]], known: np.ndarray, known_scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Summed scores of the known junctions of each text, then the numbers of all others and the texts they stand in."""
+    numbers, text = _junctions(texts), np.repeat(np.arange(len(texts)), [len(words) for words in texts])
+    places = _known_places(numbers)
+    hit = known.take(places) == numbers
+    return np.bincount(text[hit], known_scores.take(places[hit]), len(texts)).astype(np.float64), numbers[~hit], text[~hit]
+
+
 def _context_slots(pieces: list[bytes], whole: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bytes of pieces with the spaces after them, a hash of each of their contexts, and the place of each byte's piece.
 
@@ -187,9 +197,8 @@ def _add_blocks(batches):
 class MixingModel:
     """Slots of all contexts, the mixer's weights and the map that refines its result."""
 
-    def __init__(self, blocks: list[tuple[int, bytes]]):
+    def __init__(self, blocks: Iterable[tuple[int, bytes | pa.Buffer]]):
         self.states = np.zeros(2 * SLOTS, "<u2")  # two bytes that lie together: odds and seen
-        self.odds, self.seen = self.states.view(np.int8)[::2], self.states.view(np.uint8)[1::2]
         for block, state in blocks:
             own = np.frombuffer(state, np.uint8).reshape(2, BLOCK)
             self.odds[block : block + BLOCK], self.seen[block : block + BLOCK] = own[0].view(np.int8), own[1]
@@ -198,6 +207,14 @@ class MixingModel:
         centres = 1 / (1 + np.exp(-(np.arange(65) - 32) / 4))
         self.refined = np.tile(centres, (LEVELS, 1)).astype(np.float32)
 
+    @property
+    def odds(self) -> np.ndarray:
+        return self.states.view(np.int8)[::2]
+
+    @property
+    def seen(self) -> np.ndarray:
+        return self.states.view(np.uint8)[1::2]
+
     def _mix(self, odds: np.ndarray, seen: np.ndarray | None = None, levels: np.ndarray | None = None):
         """Probability that each bit is 1, before and after refinement, with the cells that it came from.
 
@@ -242,24 +259,34 @@ class MixingModel:
             found += np.log10(np.clip(np.where(bit, p, 1 - p), 1e-6, 1))
         return np.bincount(word, found, len(words)).astype(np.float64)  # without bytes, it counts in integers
 
-    def junctions_log10(self, numbers: np.ndarray, words: list[int], known: np.ndarray, known_scores: np.ndarray) -> np.ndarray:
-        """Log10 probability of the first bytes of all words, for each text; words: how many each text has."""
-        text = np.repeat(np.arange(len(words)), np.array(words, np.int64))
-        places = _known_places(numbers)
-        hit = known.take(places) == numbers
-        found = np.bincount(text[hit], known_scores.take(places[hit]), len(words)).astype(np.float64)
-        numbers, text = numbers[~hit], text[~hit]
+    def junctions_log10(self, numbers: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+        """Log10 probability of the first bytes of some words, summed for each text; text: where each word stands."""
+        found = np.zeros(texts)
         order = np.argsort(numbers)
         numbers, text = numbers[order], text[order]
-        del order
         first = np.flatnonzero(np.diff(numbers, prepend=-1))
         for at in range(0, len(first), SCORED_WORDS):
             own = np.append(first[at : at + SCORED_WORDS + 1], len(numbers))[: SCORED_WORDS + 1]
             scores = self.log10(_junction_pieces(numbers[own[:-1]]).to_pylist())
-            found += np.bincount(text[own[0] : own[-1]], np.repeat(scores, np.diff(own)), len(words))
+            found += np.bincount(text[own[0] : own[-1]], np.repeat(scores, np.diff(own)), texts)
         return found
 
 
+class FrequentWords:
+    """Words that are looked up, with their scores.
+
+    They are collected and sent as columns; only the processes that look words up make a dict of them.
+    """
+
+    def __init__(self, scored: pa.Table):
+        self.words = scored["word"].combine_chunks()
+        self.base, self.score = scored["base"].to_numpy(), scored["score"].to_numpy()
+
+    @cached_property
+    def places(self) -> dict[bytes, int]:
+        return {w: i for i, w in enumerate(self.words.to_pylist())}
+
+
 def _words(data: bytes | None) -> list[bytes]:
     return [*(data or b"").lower().split(), END]
 
@@ -354,7 +381,9 @@ def train(words: DataFrame, levels: dict[int, int]) -> MixingModel:
     spark, seen = words.sparkSession, words.where("n > 0")
     least = _least_count(levels, SLOTS // 16)
     blocks = seen.mapInArrow(_count_bits(least), "block long, counts binary").repartition("block").mapInArrow(_add_blocks, "block long, state binary")
-    model = MixingModel([(r["block"], bytes(r["state"])) for r in blocks.collect()])
+    found = blocks.toArrow()
+    model = MixingModel((block, state.as_buffer()) for block, state in zip(found["block"].to_pylist(), found["state"], strict=True))
+    del found
     mean = seen.agg(F.avg("n")).first()[0]
     shared = spark.sparkContext.broadcast(model)
     for _ in range(PASSES if mean else 0):
@@ -364,6 +393,7 @@ def train(words: DataFrame, levels: dict[int, int]) -> MixingModel:
             np.tensordot(share, [np.frombuffer(r[name], np.float32) for r in learned], 1).astype(np.float32).reshape(old.shape)
             for name, old in (("weights", model.weights), ("refined", model.refined))
         )
+    shared.destroy()
     return model
 
 
@@ -409,32 +439,39 @@ def score_documents(documents: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), part["n"], pa.array(model.value.log10(own))], ["number", "n", "score"])
 
     least = _least_count({r["level"]: r["words"] for r in both if r["junction"]}, KNOWN_JUNCTIONS)
-    often = junctions.where(F.col("n") >= least).mapInArrow(score_junctions, "number long, n long, score double").toPandas().sort_values("n")
+    often = junctions.where(F.col("n") >= least).mapInArrow(score_junctions, "number long, n long, score double").toArrow()
     known, known_scores = np.full(KNOWN_PLACES, -1), np.zeros(KNOWN_PLACES)
-    places = _known_places(often["number"].to_numpy(np.int64))  # where two meet, the more frequent one stays
-    known[places], known_scores[places] = often["number"], often["score"]
+    order = np.argsort(often["n"].to_numpy())
+    numbers = often["number"].to_numpy()[order]
+    places = _known_places(numbers)  # where two meet, the more frequent one stays
+    known[places], known_scores[places] = numbers, often["score"].to_numpy()[order]
     looked_up = spark.sparkContext.broadcast((known, known_scores))
 
     words.mapInArrow(score, "word binary, n long, base double, score double").write.parquet(f"{folder}/scores")
     scored = spark.read.parquet(f"{folder}/scores")
-    top = scored.where(F.col("n") >= _least_count(levels, FREQUENT_WORDS)).where("n > 0").toPandas()
-    frequent = spark.sparkContext.broadcast(({bytes(w): i for i, w in enumerate(top["word"])}, top["base"].to_numpy(), top["score"].to_numpy()))
+    top = scored.where(F.col("n") >= _least_count(levels, FREQUENT_WORDS)).where("n > 0").select("word", "base", "score")
+    frequent = spark.sparkContext.broadcast(FrequentWords(top.toArrow()))
     doc_id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def read(batches):
         """Sums over the junctions and frequent words of each document, and a row for each of its other words."""
-        places, base, score = frequent.value
+        places, base, score = frequent.value.places, frequent.value.base, frequent.value.score
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            numbers, held, heads = [], [], []
+            if not batch.num_rows:
+                continue
+            joined, numbers, text, held, heads = [], [], [], [], []
             found = {name: [] for name in ("row", "word", "times", "doc_id", "tokens", "bytes", "known", "base", "score")}
             for doc_id, data in zip(batch["doc_id"].to_pylist(), batch["data"], strict=True):
                 words = _words(data.as_py())
                 held.append(words)
-                if len(held) == JOINED_TEXTS:
-                    numbers.append(_junctions(held))
-                    held = []
                 heads.append(len(found["row"]))
+                if len(held) == JOINED_TEXTS or len(heads) == batch.num_rows:
+                    sums, others, places_of_others = _look_up_junctions(held, *looked_up.value)
+                    joined.append(sums)
+                    numbers.append(others)
+                    text.append(places_of_others + len(heads) - len(held))
+                    held = []
                 counts = Counter(words)
                 at = [places.get(w, -1) for w in counts]
                 times = np.fromiter(counts.values(), np.int64, len(counts))
@@ -452,10 +489,9 @@ def score_documents(documents: DataFrame) -> DataFrame:
                 found["base"] += [float(times[own] @ base[at[own]]), *more]
                 found["score"] += [float(times[own] @ score[at[own]]), *more]
                 row += 1
-            numbers = np.concatenate([*numbers, _junctions(held)])
-            tokens = [found["tokens"][i] for i in heads]
-            for i, joined in zip(heads, model.value.junctions_log10(numbers, tokens, *looked_up.value).tolist(), strict=True):
-                found["score"][i] += joined
+            rest = model.value.junctions_log10(np.concatenate(numbers), np.concatenate(text), len(heads))
+            for i, total in zip(heads, (np.concatenate(joined) + rest).tolist(), strict=True):
+                found["score"][i] += total
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(found.values(), [pa.int64(), pa.binary(), pa.int64(), batch["doc_id"].type, *[pa.int64()] * 3, *[pa.float64()] * 2], strict=True)], list(found))
 
     parts = texts.mapInArrow(

@@ -1,6 +1,7 @@
 """Language-model scores: exact word statistics, and better predictions of held-out texts."""
 
 import math
+import pickle
 import re
 import zlib
 from collections import Counter
@@ -104,3 +105,12 @@ def test_the_order_of_words_matters(spark):
     straight, shuffled = next(r for r in found if r["doc_id"] == 1), next(r for r in found if r["doc_id"] is None)
     assert shuffled["base_score"] == pytest.approx(straight["base_score"])
     assert shuffled["score"] < straight["score"] - 1
+
+
+def test_what_is_sent_to_workers_holds_everything_once():
+    model = context_mixing.MixingModel([])
+    assert len(pickle.dumps(model)) < 1.1 * model.states.nbytes
+    words = pa.table({"word": [f"w{i}".encode() for i in range(10_000)], "base": np.zeros(10_000), "score": np.ones(10_000)})
+    frequent = pickle.loads(pickle.dumps(context_mixing.FrequentWords(words)))
+    assert frequent.places[b"w77"] == 77
+    assert len(pickle.dumps(context_mixing.FrequentWords(words))) < 1.1 * words.nbytes
