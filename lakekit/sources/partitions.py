@@ -94,19 +94,21 @@ def merge_newest(path: str, incoming: DataFrame, key: str, order: Sequence[str],
     """
     spark = incoming.sparkSession
     stored = open_table(spark, path, incoming.schema, column)
+    kept, rank = F.struct(column, *carry), F.struct(*order)
 
-    def changed() -> DataFrame:
-        kept, rank = F.struct(column, *carry), F.struct(*order)
-        known = stored.join(broadcast_if_small(incoming.select(key)), key, "left_semi").select(
-            key, kept.alias("old"), rank.alias("old_rank"))
-        met = incoming.select(key, kept.alias("new"), rank.alias("rank")).join(known, key, "left")
-        return met.where(F.col("old_rank").isNull() | (F.col("rank") > F.col("old_rank"))).select(key, "new", "old")
+    def compared() -> DataFrame:
+        known = stored.select(key, kept.alias("old"), rank.alias("old_rank"))
+        both = known.join(broadcast_if_small(incoming.select(key, rank.alias("rank"))), key)
+        return both.select(key, "old", (F.col("rank") > F.col("old_rank")).alias("newer"))
 
-    changes = written_once(spark, f"{folder}/changes", changed)
+    # Most keys are new.  Joins with the few that were stored before leave the whole rows where they are.
+    met = broadcast_if_small(written_once(spark, f"{folder}/met", compared))
+    changes = incoming.select(key, kept.alias("new")).join(met, key, "left").where(
+        F.coalesce("newer", F.lit(True))).select(key, "new", "old")
 
     def rows(partitions: list) -> DataFrame:
-        kept = stored.where(F.col(column).isin(partitions)).join(changes.select(key), key, "left_anti")
-        return kept.unionByName(incoming.join(changes.select(key), key, "left_semi"))
+        unchanged = stored.where(F.col(column).isin(partitions)).join(met.where("newer").select(key), key, "left_anti")
+        return unchanged.unionByName(incoming.join(met.where("NOT newer").select(key), key, "left_anti"))
 
     both = changes.select(F.explode(F.array(f"new.{column}", f"old.{column}")).alias(column))
     change_partitions(spark, path, column, folder, lambda: both.distinct(), rows)

@@ -56,3 +56,9 @@ def test_nothing_may_follow_the_object(spark):
     texts.append(f'{good},"{hashlib.md5(good.encode()).hexdigest()}"]')
     rows = with_decoded_event(spark.createDataFrame(list(enumerate(texts)), "i int, body string")).orderBy("i").collect()
     assert [r["status"] for r in rows] == ["ok", "ok"] + ["malformed"] * 7
+
+
+def test_a_filter_on_the_status_repeats_no_lookup(spark):
+    rows = with_decoded_event(spark.createDataFrame([("{}",)], "body string")).where("status = 'ok'")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f".{field}, ") for field in ("event_id", "user_id", "event_type", "ts", "value")] == [1] * 5

@@ -69,6 +69,21 @@ def test_only_dates_with_changes_are_rewritten(spark, tmp_path):
     assert {f.parent.name[-2:] for f in before.keys() ^ after.keys()} == {"05", "09"}
 
 
+def test_merging_new_rows_shuffles_only_keys(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(partitions, "change_partitions", lambda *args: plans.append(
+        args[5]([0])._jdf.queryExecution().sparkPlan().toString()))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        incoming = spark.range(5).selectExpr("id", "id AS rank", "0 AS part")
+        partitions.merge_newest(f"{tmp_path}/table", incoming, "id", ["rank"], "part", f"{tmp_path}/step")
+    finally:
+        spark.conf.set(setting, before)
+    assert "SortMergeJoin" not in plans[0] and "ShuffledHashJoin" not in plans[0]
+
+
 def _tables(spark, folder, lines, batches):
     """Small made-up landing tables; a line is (batch, line number, received minute, event id, event day)."""
     body = '{"event_id": %d, "user_id": 1, "event_type": "view", "ts": "2026-11-%02dT00:00:00Z"}'
